@@ -1,0 +1,49 @@
+"""Bounded-memory frequency summaries for feeds too large to count exactly."""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def frequent_items(df: DataFrame, item_col: str, max_error: float, est_col: str = "est") -> DataFrame:
+    """Underestimated counts of frequent values of ``item_col``.
+
+    Each task folds its rows into a Misra-Gries summary of at most
+    ``ceil(1 / max_error)`` counters, in bounded memory however large its
+    partition is; the summaries are merged by summing.  Every estimate lies in
+    ``[true - max_error * N, true]`` for N input rows, and every value with a
+    true count above ``max_error * N`` is present.
+    """
+    counters = int(math.ceil(1.0 / max_error))
+    item_type = df.schema[item_col].dataType
+    out_schema = T.StructType([T.StructField(item_col, item_type), T.StructField(est_col, T.LongType())])
+
+    # Helpers are defined inside so the task closure is self-contained and
+    # executors need only pandas, not this package.
+    def shrink(counts: pd.Series) -> pd.Series:
+        """Misra-Gries step: subtract the (counters+1)-th largest count, keep positives."""
+        if len(counts) <= counters:
+            return counts
+        cut = counts.nlargest(counters + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            values = pdf[item_col].dropna()
+            if values.empty:
+                continue
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 4 * counters:
+                counts = shrink(counts)
+        counts = shrink(counts)
+        yield pd.DataFrame({item_col: counts.index.to_list(), est_col: counts.to_numpy(dtype="int64")})
+
+    summaries = df.select(item_col).mapInPandas(summarise, out_schema)
+    return summaries.groupBy(item_col).agg(F.sum(est_col).cast("bigint").alias(est_col))
