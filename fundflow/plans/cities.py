@@ -188,3 +188,97 @@ def orphan_ledger_users(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     known = profiles.select("user_id").distinct()
     return per_user.join(known, "user_id", "left_anti").orderBy("user_id")
+
+
+# Reference SQL (DuckDB) over views named like the tables.  The join is the
+# plain row-level inner join; the plans above reach the same numbers after
+# pre-aggregating the ledger per user.  Half-up rounding is done in integers.
+
+CITY_DAILY_FLOW_SQL = """
+SELECT p.city_id, l.report_date,
+       CAST(SUM(COALESCE(l.total_purchase_amt, 0)) AS BIGINT) AS total_purchase,
+       CAST(SUM(COALESCE(l.total_redeem_amt, 0)) AS BIGINT) AS total_redeem
+FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
+CITY_WEEKDAY_AVG_FLOW_SQL = """
+WITH d AS (
+  SELECT p.city_id, l.report_date,
+         SUM(COALESCE(l.total_purchase_amt, 0)) AS tp, SUM(COALESCE(l.total_redeem_amt, 0)) AS tr
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id GROUP BY 1, 2)
+SELECT city_id, dayname(report_date) AS weekday,
+       CAST((SUM(tp) - SUM(tp) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_purchase,
+       CAST((SUM(tr) - SUM(tr) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_redeem
+FROM d GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
+CITY_AVG_BALANCE_SQL = """
+WITH j AS (
+  SELECT p.city_id, SUM(l.balance) AS s, COUNT(l.balance) AS n
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id
+  WHERE l.report_date = DATE '2014-03-01' GROUP BY p.city_id)
+SELECT city_id,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100.0 END AS avg_balance
+FROM j ORDER BY avg_balance DESC NULLS LAST, city_id NULLS FIRST
+"""
+
+CITY_AVG_BALANCE_BY_DAY_SQL = """
+WITH j AS (
+  SELECT l.report_date, p.city_id, SUM(l.balance) AS s, COUNT(l.balance) AS n
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id GROUP BY 1, 2)
+SELECT report_date, city_id,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100.0 END AS avg_balance
+FROM j ORDER BY report_date, city_id NULLS FIRST
+"""
+
+USER_CITY_MONTH_FLOW_SQL = """
+SELECT CAST(date_trunc('month', l.report_date) AS DATE) AS month_start, p.city_id, l.user_id,
+       CAST(SUM(l.total_purchase_amt + l.total_redeem_amt) AS BIGINT) AS total_flow
+FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id
+GROUP BY 1, 2, 3 ORDER BY 1, 2 NULLS FIRST, 3
+"""
+
+CITY_TOP_USERS_SQL = """
+WITH f AS (
+  SELECT p.city_id, l.user_id, CAST(SUM(l.total_purchase_amt + l.total_redeem_amt) AS BIGINT) AS total_flow
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id
+  WHERE l.report_date >= DATE '2014-08-01' AND l.report_date < DATE '2014-09-01'
+  GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY city_id ORDER BY total_flow DESC NULLS LAST, user_id) AS rk FROM f)
+SELECT city_id, user_id, total_flow FROM r WHERE rk <= 3 ORDER BY city_id NULLS FIRST, rk
+"""
+
+CITY_TOP_USERS_MONTHLY_SQL = """
+WITH f AS (
+  SELECT CAST(date_trunc('month', l.report_date) AS DATE) AS month_start, p.city_id, l.user_id,
+         CAST(SUM(l.total_purchase_amt + l.total_redeem_amt) AS BIGINT) AS total_flow
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id GROUP BY 1, 2, 3),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY month_start, city_id
+                                   ORDER BY total_flow DESC NULLS LAST, user_id) AS rank FROM f)
+SELECT month_start, city_id, rank, user_id, total_flow FROM r WHERE rank <= 3
+ORDER BY month_start, city_id NULLS FIRST, rank
+"""
+
+CITY_MONTHLY_ACTIVE_USERS_SQL = """
+WITH a AS (
+  SELECT user_id FROM fund_ledger
+  WHERE report_date >= DATE '2014-08-01' AND report_date < DATE '2014-09-01'
+  GROUP BY user_id HAVING COUNT(DISTINCT report_date) >= 5),
+c AS (SELECT DISTINCT user_id, city_id FROM user_profiles)
+SELECT c.city_id, COUNT(*) AS active_users FROM a JOIN c USING (user_id)
+GROUP BY c.city_id ORDER BY c.city_id NULLS FIRST
+"""
+
+PROFILE_CONFLICTS_SQL = """
+SELECT user_id, COUNT(*) AS n_rows, COUNT(DISTINCT city_id) AS n_cities
+FROM user_profiles GROUP BY user_id HAVING COUNT(*) > 1 ORDER BY user_id
+"""
+
+ORPHAN_LEDGER_USERS_SQL = """
+SELECT user_id, COUNT(*) AS n_rows,
+       CAST(SUM(COALESCE(total_purchase_amt, 0)) AS BIGINT) AS total_purchase,
+       CAST(SUM(COALESCE(total_redeem_amt, 0)) AS BIGINT) AS total_redeem
+FROM fund_ledger WHERE user_id NOT IN (SELECT user_id FROM user_profiles)
+GROUP BY user_id ORDER BY user_id
+"""

@@ -103,3 +103,68 @@ def forecast_backtest(daily: DataFrame, min_history: int = 60) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_days"), F.avg("err").alias("mae"))
         .orderBy("month_start", "measure")
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables, using the
+# engine's own least-squares aggregates.
+
+_DAILY_X = """
+d AS (
+  SELECT report_date, datediff('day', DATE '1970-01-01', report_date) AS x,
+         CAST(SUM(COALESCE(total_purchase_amt, 0)) AS DOUBLE) AS tp,
+         CAST(SUM(COALESCE(total_redeem_amt, 0)) AS DOUBLE) AS tr
+  FROM fund_ledger GROUP BY report_date)
+"""
+
+FLOW_TREND_MODEL_SQL = (
+    "WITH " + _DAILY_X
+    + """SELECT 'total_purchase' AS measure, COUNT(*) AS n_days, regr_slope(tp, x) AS slope, regr_intercept(tp, x) AS intercept FROM d
+UNION ALL
+SELECT 'total_redeem', COUNT(*), regr_slope(tr, x), regr_intercept(tr, x) FROM d
+ORDER BY measure"""
+)
+
+FLOW_FORECAST_SQL = (
+    "WITH " + _DAILY_X
+    + """, m AS (SELECT regr_slope(tp, x) AS sp, regr_intercept(tp, x) AS ip,
+                  regr_slope(tr, x) AS sr, regr_intercept(tr, x) AS ir FROM d),
+g AS (SELECT CAST(s AS DATE) AS report_date FROM generate_series(DATE '2014-09-01', DATE '2014-09-30', INTERVAL 1 DAY) t(s))
+SELECT g.report_date,
+       CAST(trunc(ip + sp * datediff('day', DATE '1970-01-01', g.report_date)) AS BIGINT) AS total_purchase,
+       CAST(trunc(ir + sr * datediff('day', DATE '1970-01-01', g.report_date)) AS BIGINT) AS total_redeem
+FROM g, m ORDER BY 1"""
+)
+
+FLOW_FORECAST_BY_CITY_SQL = """
+WITH d AS (
+  SELECT p.city_id, l.report_date, datediff('day', DATE '1970-01-01', l.report_date) AS x,
+         CAST(SUM(COALESCE(l.total_purchase_amt, 0)) AS DOUBLE) AS tp,
+         CAST(SUM(COALESCE(l.total_redeem_amt, 0)) AS DOUBLE) AS tr
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id GROUP BY 1, 2),
+m AS (SELECT city_id, regr_slope(tp, x) AS sp, regr_intercept(tp, x) AS ip,
+             regr_slope(tr, x) AS sr, regr_intercept(tr, x) AS ir FROM d GROUP BY city_id),
+g AS (SELECT CAST(s AS DATE) AS report_date FROM generate_series(DATE '2014-09-01', DATE '2014-09-30', INTERVAL 1 DAY) t(s))
+SELECT m.city_id, g.report_date,
+       CAST(trunc(ip + sp * datediff('day', DATE '1970-01-01', g.report_date)) AS BIGINT) AS total_purchase,
+       CAST(trunc(ir + sr * datediff('day', DATE '1970-01-01', g.report_date)) AS BIGINT) AS total_redeem
+FROM m, g ORDER BY 1 NULLS FIRST, 2
+"""
+
+FORECAST_BACKTEST_SQL = (
+    "WITH " + _DAILY_X
+    + """, dm AS (SELECT *, CAST(date_trunc('month', report_date) AS DATE) AS month_start FROM d),
+months AS (SELECT DISTINCT month_start FROM dm),
+fits AS (
+  SELECT m.month_start, regr_slope(h.tp, h.x) AS sp, regr_intercept(h.tp, h.x) AS ip,
+         regr_slope(h.tr, h.x) AS sr, regr_intercept(h.tr, h.x) AS ir
+  FROM months m JOIN dm h ON h.report_date < m.month_start
+  GROUP BY m.month_start HAVING COUNT(*) >= 60)
+SELECT f.month_start, 'total_purchase' AS measure, COUNT(*) AS n_days,
+       AVG(abs(CAST(trunc(f.ip + f.sp * t.x) AS BIGINT) - CAST(t.tp AS BIGINT))) AS mae
+FROM fits f JOIN dm t ON t.month_start = f.month_start GROUP BY 1, 2
+UNION ALL
+SELECT f.month_start, 'total_redeem', COUNT(*),
+       AVG(abs(CAST(trunc(f.ir + f.sr * t.x) AS BIGINT) - CAST(t.tr AS BIGINT)))
+FROM fits f JOIN dm t ON t.month_start = f.month_start GROUP BY 1, 2
+ORDER BY 1, 2"""
+)

@@ -102,3 +102,78 @@ def daily_flow_from_lines(lines: DataFrame, outflow: str = "total_redeem_amt", o
         F.sum("total_purchase_amt").cast("bigint").alias("total_purchase"),
         F.sum(outflow).cast("bigint").alias(outflow_name),
     )
+
+
+# Reference SQL (DuckDB) over a view named ``ledger_lines``.
+
+_CLASSIFIED_LINES = """
+s AS (SELECT line_id, file_name, line_no, line, string_split(line, ',') AS f FROM ledger_lines),
+c AS (
+  SELECT *,
+    CASE
+      WHEN f[1] = 'user_id' THEN 'header'
+      WHEN len(f) < 10 THEN 'short'
+      WHEN NOT regexp_full_match(f[1], ' *-?[0-9]{1,18} *') THEN 'bad_user_id'
+      WHEN NOT regexp_full_match(f[2], '[0-9]{8}') OR try_strptime(f[2], '%Y%m%d') IS NULL THEN 'bad_date'
+      WHEN len(list_filter(f[3:10], lambda v: NOT (v = '' OR regexp_full_match(v, ' *-?[0-9]{1,18} *')))) > 0 THEN 'bad_amount'
+      ELSE 'accepted'
+    END AS status
+  FROM s),
+a AS (
+  SELECT line_id, file_name, TRY_CAST(trim(f[1]) AS BIGINT) AS user_id,
+         CAST(try_strptime(f[2], '%Y%m%d') AS DATE) AS report_date,
+         CASE WHEN f[3] = '' THEN 0 ELSE TRY_CAST(trim(f[3]) AS BIGINT) END AS balance,
+         CASE WHEN f[4] = '' THEN 0 ELSE TRY_CAST(trim(f[4]) AS BIGINT) END AS aux3_amt,
+         CASE WHEN f[5] = '' THEN 0 ELSE TRY_CAST(trim(f[5]) AS BIGINT) END AS total_purchase_amt,
+         CASE WHEN f[6] = '' THEN 0 ELSE TRY_CAST(trim(f[6]) AS BIGINT) END AS direct_purchase_amt,
+         CASE WHEN f[7] = '' THEN 0 ELSE TRY_CAST(trim(f[7]) AS BIGINT) END AS aux6_amt,
+         CASE WHEN f[8] = '' THEN 0 ELSE TRY_CAST(trim(f[8]) AS BIGINT) END AS aux7_amt,
+         CASE WHEN f[9] = '' THEN 0 ELSE TRY_CAST(trim(f[9]) AS BIGINT) END AS total_redeem_amt,
+         CASE WHEN f[10] = '' THEN 0 ELSE TRY_CAST(trim(f[10]) AS BIGINT) END AS alt_outflow_amt
+  FROM c WHERE status = 'accepted')
+"""
+
+LEDGER_INGEST_SQL = "WITH " + _CLASSIFIED_LINES + "SELECT * FROM a ORDER BY line_id"
+
+LEDGER_REJECTS_SQL = (
+    "WITH " + _CLASSIFIED_LINES
+    + "SELECT line_id, file_name, line_no, line, status AS reason FROM c "
+    + "WHERE status NOT IN ('header', 'accepted') ORDER BY line_id"
+)
+
+LEDGER_INGEST_SUMMARY_SQL = (
+    "WITH " + _CLASSIFIED_LINES
+    + """SELECT c.file_name, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE status = 'header') AS n_headers,
+       COUNT(*) FILTER (WHERE status = 'accepted') AS n_accepted,
+       COUNT(*) FILTER (WHERE status = 'short') AS n_short,
+       COUNT(*) FILTER (WHERE status = 'bad_user_id') AS n_bad_user_id,
+       COUNT(*) FILTER (WHERE status = 'bad_date') AS n_bad_date,
+       COUNT(*) FILTER (WHERE status = 'bad_amount') AS n_bad_amount,
+       MIN(CASE WHEN status = 'accepted' THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END) AS min_report_date,
+       MAX(CASE WHEN status = 'accepted' THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END) AS max_report_date
+FROM c GROUP BY c.file_name ORDER BY c.file_name"""
+)
+
+DAILY_FLOW_FROM_LINES_SQL = (
+    "WITH " + _CLASSIFIED_LINES
+    + """SELECT report_date, CAST(SUM(total_purchase_amt) AS BIGINT) AS total_purchase,
+       CAST(SUM(total_redeem_amt) AS BIGINT) AS total_redeem
+FROM a GROUP BY report_date ORDER BY report_date"""
+)
+
+DAILY_FLOW_ALT_OUTFLOW_SQL = (
+    "WITH " + _CLASSIFIED_LINES
+    + """SELECT report_date, CAST(SUM(total_purchase_amt) AS BIGINT) AS total_purchase,
+       CAST(SUM(alt_outflow_amt) AS BIGINT) AS total_outflow
+FROM a GROUP BY report_date ORDER BY report_date"""
+)
+
+WEEKDAY_AVG_FLOW_FROM_LINES_SQL = (
+    "WITH " + _CLASSIFIED_LINES
+    + """, d AS (SELECT report_date, SUM(total_purchase_amt) AS tp, SUM(total_redeem_amt) AS tr FROM a GROUP BY report_date)
+SELECT dayname(report_date) AS weekday,
+       CAST((SUM(tp) - SUM(tp) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_purchase,
+       CAST((SUM(tr) - SUM(tr) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_redeem
+FROM d GROUP BY 1 ORDER BY 1"""
+)

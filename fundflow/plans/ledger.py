@@ -118,3 +118,59 @@ def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:
         .filter(F.col("n_rows") >= 2)
         .orderBy(F.desc("n_rows"), "user_id", "report_date")
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables, restating each
+# analysis independently of the plans above; the tests compare the two.
+
+DAILY_FLOW_SQL = """
+SELECT report_date,
+       CAST(SUM(COALESCE(total_purchase_amt, 0)) AS BIGINT) AS total_purchase,
+       CAST(SUM(COALESCE(total_redeem_amt, 0)) AS BIGINT) AS total_redeem
+FROM fund_ledger GROUP BY report_date ORDER BY report_date
+"""
+
+DAILY_NET_FLOW_SQL = """
+WITH d AS (
+  SELECT report_date,
+         CAST(SUM(COALESCE(total_purchase_amt, 0)) - SUM(COALESCE(total_redeem_amt, 0)) AS BIGINT) AS net_flow
+  FROM fund_ledger GROUP BY report_date)
+SELECT report_date, net_flow,
+       CAST(SUM(net_flow) OVER (ORDER BY report_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_net_flow
+FROM d ORDER BY report_date
+"""
+
+MONTHLY_FLOW_SQL = """
+SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start,
+       CAST(SUM(COALESCE(total_purchase_amt, 0)) AS BIGINT) AS total_purchase,
+       CAST(SUM(COALESCE(total_redeem_amt, 0)) AS BIGINT) AS total_redeem,
+       COUNT(DISTINCT user_id) AS n_users
+FROM fund_ledger GROUP BY 1 ORDER BY 1
+"""
+
+CALENDAR_GAPS_SQL = """
+SELECT CAST(d AS DATE) AS report_date
+FROM generate_series(DATE '2013-07-01', DATE '2014-08-31', INTERVAL 1 DAY) AS s(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT report_date FROM fund_ledger)
+ORDER BY 1
+"""
+
+LEDGER_LOAD_LAG_SQL = """
+SELECT CAST(CAST(loaded_at AS DATE) - report_date AS INTEGER) AS lag_days,
+       COUNT(*) AS n_rows,
+       CAST(SUM(COALESCE(total_purchase_amt, 0)) AS BIGINT) AS total_purchase
+FROM fund_ledger GROUP BY 1 ORDER BY 1
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT report_date, COUNT(DISTINCT user_id) AS n_users, COUNT(*) AS n_rows
+FROM fund_ledger GROUP BY report_date ORDER BY report_date
+"""
+
+LEDGER_DUPLICATE_KEYS_SQL = """
+SELECT user_id, report_date, COUNT(*) AS n_rows,
+       COUNT(DISTINCT (user_id, report_date, balance, aux3_amt, total_purchase_amt, direct_purchase_amt,
+                       aux6_amt, aux7_amt, total_redeem_amt, alt_outflow_amt, loaded_at)) AS n_versions
+FROM fund_ledger GROUP BY user_id, report_date HAVING COUNT(*) >= 2
+ORDER BY n_rows DESC, user_id, report_date
+"""

@@ -173,3 +173,97 @@ def approx_top_words(headlines: DataFrame, stop_words: DataFrame, k: int = 100,
     est = frequent_items(word_rows(headlines, stop_words, TEXT_FIELDS), "word", max_error, est_col="est_occurrences")
     top = top_k(est, [F.desc("est_occurrences"), F.asc("word")], k)
     return top.select("rank", "word", "est_occurrences").orderBy("rank")
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+
+_STOP_AND_TOKENS = r"""
+stop AS (
+  SELECT DISTINCT lower(regexp_replace(word, '^[ \t]+|[ \t]+$', '', 'g')) AS word FROM stop_words
+  WHERE lower(regexp_replace(word, '^[ \t]+|[ \t]+$', '', 'g')) <> ''),
+stops AS (SELECT list(word) AS ws FROM stop),
+kept AS (
+  SELECT h.headline_id, h.stock, f.field,
+         list_filter(regexp_split_to_array(lower(f.txt), '[^A-Za-z0-9_]+'),
+                     lambda w: length(w) >= 2 AND NOT regexp_matches(w, '[0-9]') AND NOT list_contains(s.ws, w)) AS k
+  FROM news_headlines h,
+       LATERAL (VALUES ('headline', h.headline), ('published', h.published), ('stock', h.stock)) AS f(field, txt),
+       stops s
+  WHERE f.txt IS NOT NULL)
+"""
+
+STOP_WORD_LIST_SQL = "WITH " + _STOP_AND_TOKENS + "SELECT word FROM stop ORDER BY word"
+
+TICKER_MENTION_RANK_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, stock) AS rank, stock, COUNT(*) AS mentions
+FROM news_headlines WHERE stock IS NOT NULL AND stock <> ''
+GROUP BY stock ORDER BY rank
+"""
+
+TICKER_MENTIONS_SQL = """
+SELECT stock, COUNT(*) AS mentions FROM news_headlines WHERE stock IS NOT NULL AND stock <> ''
+GROUP BY stock ORDER BY stock
+"""
+
+HEADLINE_TOP_WORDS_SQL = (
+    "WITH " + _STOP_AND_TOKENS
+    + """, t AS (SELECT unnest(k) AS word FROM kept)
+SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, word) AS rank, word, COUNT(*) AS occurrences
+FROM t GROUP BY word ORDER BY rank LIMIT 100"""
+)
+
+HEADLINE_WORD_COUNTS_SQL = (
+    "WITH " + _STOP_AND_TOKENS
+    + """, t AS (SELECT unnest(k) AS word FROM kept)
+SELECT word, COUNT(*) AS occurrences FROM t GROUP BY word ORDER BY occurrences DESC, word"""
+)
+
+HEADLINE_TOKEN_ROWS_SQL = (
+    "WITH " + _STOP_AND_TOKENS
+    + """SELECT headline_id, field, CAST(unnest(generate_series(1, len(k))) AS INTEGER) AS position, unnest(k) AS word
+FROM kept WHERE len(k) > 0"""
+)
+
+TICKER_DAILY_MENTIONS_SQL = """
+SELECT stock, CAST(try_strptime(substr(published, 1, 10), '%Y-%m-%d') AS DATE) AS publish_date, COUNT(*) AS mentions
+FROM news_headlines
+WHERE stock IS NOT NULL AND stock <> '' AND published IS NOT NULL
+  AND try_strptime(substr(published, 1, 10), '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+TICKER_MONTHLY_TOP_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', CAST(try_strptime(substr(published, 1, 10), '%Y-%m-%d') AS DATE)) AS DATE) AS month_start,
+         stock, COUNT(*) AS mentions
+  FROM news_headlines
+  WHERE stock IS NOT NULL AND stock <> '' AND published IS NOT NULL
+    AND try_strptime(substr(published, 1, 10), '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY month_start ORDER BY mentions DESC, stock) AS rank FROM m)
+SELECT month_start, rank, stock, mentions FROM r WHERE rank <= 10 ORDER BY month_start, rank
+"""
+
+TICKER_TOP_WORDS_SQL = (
+    "WITH " + _STOP_AND_TOKENS
+    + """, t AS (SELECT stock, unnest(k) AS word FROM kept WHERE field = 'headline' AND stock IS NOT NULL AND stock <> ''),
+c AS (SELECT stock, word, COUNT(*) AS occurrences FROM t GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY stock ORDER BY occurrences DESC, word) AS rank FROM c)
+SELECT stock, rank, word, occurrences FROM r WHERE rank <= 5 ORDER BY stock, rank"""
+)
+
+WORD_HEADLINE_FREQUENCY_SQL = (
+    "WITH " + _STOP_AND_TOKENS
+    + """, t AS (SELECT headline_id, unnest(k) AS word FROM kept WHERE field = 'headline'),
+c AS (SELECT word, COUNT(DISTINCT headline_id) AS n_headlines, COUNT(*) AS occurrences FROM t GROUP BY word)
+SELECT ROW_NUMBER() OVER (ORDER BY n_headlines DESC, occurrences DESC, word) AS rank, word, n_headlines, occurrences
+FROM c ORDER BY rank LIMIT 100"""
+)
+
+DUPLICATE_HEADLINES_SQL = """
+SELECT headline, COUNT(DISTINCT headline_id) AS n_ids,
+       COUNT(DISTINCT CASE WHEN stock <> '' THEN stock END) AS n_stocks
+FROM news_headlines WHERE headline IS NOT NULL AND headline <> ''
+GROUP BY headline HAVING COUNT(DISTINCT headline_id) >= 2
+ORDER BY n_ids DESC, headline
+"""

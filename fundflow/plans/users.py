@@ -158,3 +158,82 @@ def monthly_distinct_users_approx(ledger: DataFrame, rsd: float = 0.01) -> DataF
         .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
         .orderBy("month_start")
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+
+USER_ACTIVE_DAYS_SQL = """
+SELECT user_id, COUNT(*) AS active_days FROM fund_ledger
+WHERE COALESCE(direct_purchase_amt, 0) > 0 OR COALESCE(total_redeem_amt, 0) > 0
+GROUP BY user_id ORDER BY active_days DESC, user_id
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = """
+SELECT COUNT(*) AS active_users FROM (
+  SELECT user_id FROM fund_ledger
+  WHERE report_date >= DATE '2014-08-01' AND report_date < DATE '2014-09-01'
+  GROUP BY user_id HAVING COUNT(DISTINCT report_date) >= 5)
+"""
+
+MONTHLY_ACTIVE_USERS_BY_MONTH_SQL = """
+SELECT month_start, CAST(SUM(CASE WHEN days >= 5 THEN 1 ELSE 0 END) AS BIGINT) AS active_users FROM (
+  SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start, user_id,
+         COUNT(DISTINCT report_date) AS days
+  FROM fund_ledger GROUP BY 1, 2)
+GROUP BY month_start ORDER BY month_start
+"""
+
+USER_MONTHLY_ACTIVE_DAYS_SQL = """
+SELECT user_id, CAST(date_trunc('month', report_date) AS DATE) AS month_start,
+       COUNT(DISTINCT report_date) AS active_days, COUNT(*) AS n_rows
+FROM fund_ledger GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+USER_ACTIVITY_SPAN_SQL = """
+SELECT user_id, MIN(report_date) AS first_date, MAX(report_date) AS last_date,
+       COUNT(DISTINCT report_date) AS n_dates, COUNT(*) AS n_rows
+FROM fund_ledger GROUP BY user_id ORDER BY user_id
+"""
+
+DAILY_NEW_USERS_SQL = """
+WITH f AS (SELECT user_id, MIN(report_date) AS report_date FROM fund_ledger GROUP BY user_id),
+     n AS (SELECT report_date, COUNT(*) AS n_new FROM f GROUP BY report_date)
+SELECT report_date, n_new,
+       CAST(SUM(n_new) OVER (ORDER BY report_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_users
+FROM n ORDER BY report_date
+"""
+
+MONTHLY_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', report_date) AS DATE) AS activity_month FROM fund_ledger),
+     c AS (SELECT user_id, MIN(activity_month) AS cohort_month FROM m GROUP BY user_id),
+     s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, m.activity_month,
+       CAST((year(m.activity_month) * 12 + month(m.activity_month))
+            - (year(c.cohort_month) * 12 + month(c.cohort_month)) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS n_users
+FROM m JOIN c USING (user_id) JOIN s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 2
+"""
+
+USER_BALANCE_LATEST_SQL = """
+SELECT user_id, report_date AS last_date, balance, loaded_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
+           ORDER BY report_date DESC, loaded_at DESC, balance DESC NULLS LAST) AS rn
+  FROM fund_ledger)
+WHERE rn = 1 ORDER BY user_id
+"""
+
+USER_FLOW_RANK_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY total_flow DESC, user_id) AS rank, user_id, total_flow FROM (
+  SELECT user_id, CAST(SUM(COALESCE(total_purchase_amt, 0) + COALESCE(total_redeem_amt, 0)) AS BIGINT) AS total_flow
+  FROM fund_ledger GROUP BY user_id)
+ORDER BY rank
+"""
+
+TOP_USERS_BY_FLOW_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY total_flow DESC NULLS LAST, user_id) AS rank, user_id, total_flow FROM (
+  SELECT user_id, CAST(SUM(total_purchase_amt + total_redeem_amt) AS BIGINT) AS total_flow
+  FROM fund_ledger WHERE report_date >= DATE '2014-08-01' AND report_date < DATE '2014-09-01'
+  GROUP BY user_id)
+ORDER BY rank LIMIT 10
+"""

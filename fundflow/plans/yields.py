@@ -131,3 +131,68 @@ def daily_yield_flow_correlation(daily: DataFrame, yields: DataFrame) -> DataFra
     )
     fits = _fit_pairs(_pairs(paired, "report_date"))
     return fits.select("yield_metric", "flow_metric", "n", "pearson_r").orderBy("yield_metric", "flow_metric")
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+
+_WEEKDAY_FLOW_CTE = """
+daily AS (
+  SELECT report_date, SUM(COALESCE(total_purchase_amt, 0)) AS tp, SUM(COALESCE(total_redeem_amt, 0)) AS tr
+  FROM fund_ledger GROUP BY report_date),
+wf AS (
+  SELECT dayname(report_date) AS weekday,
+         CAST((SUM(tp) - SUM(tp) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_purchase,
+         CAST((SUM(tr) - SUM(tr) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_redeem
+  FROM daily GROUP BY 1),
+wy AS (
+  SELECT dayname(report_date) AS weekday, AVG(daily_yield) AS avg_daily_yield, AVG(yield_7d) AS avg_yield_7d
+  FROM fund_yields WHERE daily_yield IS NOT NULL AND yield_7d IS NOT NULL GROUP BY 1),
+prof AS (SELECT * FROM wy JOIN wf USING (weekday))
+"""
+
+WEEKDAY_AVG_FLOW_SQL = "WITH " + _WEEKDAY_FLOW_CTE + "SELECT weekday, avg_purchase, avg_redeem FROM wf ORDER BY weekday"
+
+WEEKDAY_AVG_YIELD_SQL = "WITH " + _WEEKDAY_FLOW_CTE + "SELECT weekday, avg_daily_yield, avg_yield_7d FROM wy ORDER BY weekday"
+
+WEEKDAY_YIELD_FLOW_PROFILE_SQL = (
+    "WITH " + _WEEKDAY_FLOW_CTE
+    + "SELECT weekday, avg_daily_yield, avg_yield_7d, avg_purchase, avg_redeem FROM prof ORDER BY weekday"
+)
+
+YIELD_REJECTS_SQL = """
+SELECT report_date, daily_yield, yield_7d FROM fund_yields
+WHERE daily_yield IS NULL OR yield_7d IS NULL ORDER BY report_date
+"""
+
+_PAIRS = """
+pairs AS (
+  SELECT 'daily_yield' AS yield_metric, 'purchase' AS flow_metric, avg_daily_yield AS x, CAST(avg_purchase AS DOUBLE) AS y FROM prof
+  UNION ALL SELECT 'daily_yield', 'redeem', avg_daily_yield, CAST(avg_redeem AS DOUBLE) FROM prof
+  UNION ALL SELECT 'yield_7d', 'purchase', avg_yield_7d, CAST(avg_purchase AS DOUBLE) FROM prof
+  UNION ALL SELECT 'yield_7d', 'redeem', avg_yield_7d, CAST(avg_redeem AS DOUBLE) FROM prof)
+"""
+
+YIELD_FLOW_CORRELATION_SQL = (
+    "WITH " + _WEEKDAY_FLOW_CTE + ", " + _PAIRS
+    + """SELECT yield_metric, flow_metric, COUNT(*) AS n,
+       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS pearson_r
+FROM pairs GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+DAILY_YIELD_FLOW_CORRELATION_SQL = """
+WITH d AS (
+  SELECT report_date, SUM(COALESCE(total_purchase_amt, 0)) AS tp, SUM(COALESCE(total_redeem_amt, 0)) AS tr
+  FROM fund_ledger GROUP BY report_date),
+y AS (
+  SELECT report_date, AVG(daily_yield) AS dy, AVG(yield_7d) AS y7 FROM fund_yields
+  WHERE daily_yield IS NOT NULL AND yield_7d IS NOT NULL GROUP BY report_date),
+p AS (SELECT * FROM d JOIN y USING (report_date)),
+pairs AS (
+  SELECT 'daily_yield' AS yield_metric, 'purchase' AS flow_metric, dy AS x, CAST(tp AS DOUBLE) AS y FROM p
+  UNION ALL SELECT 'daily_yield', 'redeem', dy, CAST(tr AS DOUBLE) FROM p
+  UNION ALL SELECT 'yield_7d', 'purchase', y7, CAST(tp AS DOUBLE) FROM p
+  UNION ALL SELECT 'yield_7d', 'redeem', y7, CAST(tr AS DOUBLE) FROM p)
+SELECT yield_metric, flow_metric, COUNT(*) AS n,
+       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS pearson_r
+FROM pairs GROUP BY 1, 2 ORDER BY 1, 2
+"""
