@@ -98,14 +98,15 @@ def user_city_month_flow(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-_FLOW_ORDER = [F.desc_nulls_last("total_flow"), F.asc("user_id")]
+def _flow_order() -> list:
+    return [F.desc_nulls_last("total_flow"), F.asc("user_id")]
 
 
 def city_top_users_ranked(ledger: DataFrame, profiles: DataFrame, month: str = "2014-08", n: int = 3) -> DataFrame:
     """city_id, rank, user_id, total_flow: each city's first ``n`` users of the month."""
     in_range = ledger.filter(in_month("report_date", month))
     flows = _city_month_flow(in_range, profiles)
-    return top_n_per_group(flows, ["city_id"], _FLOW_ORDER, n).select("city_id", "rank", "user_id", "total_flow")
+    return top_n_per_group(flows, ["city_id"], _flow_order(), n).select("city_id", "rank", "user_id", "total_flow")
 
 
 def city_top_users(ledger: DataFrame, profiles: DataFrame, month: str = "2014-08", n: int = 3) -> DataFrame:
@@ -116,7 +117,7 @@ def city_top_users(ledger: DataFrame, profiles: DataFrame, month: str = "2014-08
 
 def city_top_users_monthly(ledger: DataFrame, profiles: DataFrame, n: int = 3) -> DataFrame:
     """``city_top_users`` for every month of the ledger, with the rank."""
-    top = top_n_per_group(_city_month_flow(ledger, profiles), ["month_start", "city_id"], _FLOW_ORDER, n)
+    top = top_n_per_group(_city_month_flow(ledger, profiles), ["month_start", "city_id"], _flow_order(), n)
     return top.select("month_start", "city_id", "rank", "user_id", "total_flow").orderBy(
         "month_start", F.asc_nulls_first("city_id"), "rank"
     )
