@@ -30,8 +30,8 @@ def kept_tokens(c: Column | str, stop_words: list[str]) -> Column:
     ``stop_words`` is the normalised, size-checked stop list (see
     ``fundflow.plans.news.stop_set``); it travels inside the plan to every task.
     """
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    return F.filter(raw_tokens(c), lambda w: is_candidate_word(w) & ~F.array_contains(stop, w))
+    # A literal IN list of more than a few values is evaluated with a hash set.
+    return F.filter(raw_tokens(c), lambda w: is_candidate_word(w) & ~w.isin(stop_words))
 
 
 def strip_blanks(c: Column | str) -> Column:

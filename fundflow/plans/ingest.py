@@ -12,43 +12,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import parse_compact_date
-from fundflow.functions.numbers import is_integer, parse_integer
-from fundflow.schemas import LEDGER_AMOUNTS, LEDGER_FIELDS
+from fundflow.functions.numbers import parse_integer
+from fundflow.schemas import LEDGER_AMOUNTS
 from fundflow.sources.text import split_fields
 
 #: Reject reasons, in the order the checks are applied.
 REASONS = ["short", "bad_user_id", "bad_date", "bad_amount"]
 
 
+#: An integer field (see ``fundflow.functions.numbers.INTEGER_FIELD``), unanchored.
+_INT = " *-?[0-9]{1,18} *"
+
+# Checks on the raw line, each a single anchored pattern, so that deciding a
+# line's fate never splits it; only accepted lines are split into fields.
+_HEADER = "^user_id(,|$)"
+_AT_LEAST_TEN_FIELDS = "^([^,]*,){9}"
+_USER_ID = f"^{_INT},"
+_DATE_FIELD = "^[^,]*,[0-9]{8}(,|$)"
+_AMOUNTS = f"^[^,]*,[^,]*(,({_INT})?){{8}}(,|$)"
+
+
+def _second_field(line):
+    return F.substring_index(F.substring_index(line, ",", 2), ",", -1)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (header, accepted, rejected), ``reason`` and the typed fields."""
-    staged = lines.withColumn("_f", split_fields(F.col("line")))
+    line = F.col("line")
+    real_date = line.rlike(_DATE_FIELD) & F.try_to_date(_second_field(line), "yyyyMMdd").isNotNull()
+    reason = (
+        F.when(~line.rlike(_AT_LEAST_TEN_FIELDS), "short")
+        .when(~line.rlike(_USER_ID), "bad_user_id")
+        .when(~real_date, "bad_date")
+        .when(~line.rlike(_AMOUNTS), "bad_amount")
+    )
+    header = line.rlike(_HEADER)
+    staged = lines.select(
+        *lines.columns,
+        F.when(header, "header").when(reason.isNull(), "accepted").otherwise("rejected").alias("kind"),
+        F.when(~header, reason).alias("reason"),
+    )
+    fields = split_fields(line)
 
     def field(i: int):
-        return F.get(F.col("_f"), i)
+        return F.get(fields, i)
 
-    amounts_ok = F.lit(True)
-    for i in range(2, LEDGER_FIELDS):
-        amounts_ok = amounts_ok & ((field(i) == "") | is_integer(field(i)))
-    report_date = parse_compact_date(field(1))
-    reason = (
-        F.when(F.size("_f") < LEDGER_FIELDS, "short")
-        .when(~is_integer(field(0)), "bad_user_id")
-        .when(report_date.isNull(), "bad_date")
-        .when(~amounts_ok, "bad_amount")
-    )
-    header = field(0) == "user_id"
     typed = [
         F.when(field(i + 2) == "", F.lit(0).cast("bigint")).otherwise(parse_integer(field(i + 2))).alias(name)
         for i, name in enumerate(LEDGER_AMOUNTS)
     ]
+    # The typed fields are only meaningful on accepted lines; they are not
+    # gated on ``kind`` so the checks above are not repeated per column.
     return staged.select(
-        *lines.columns,
-        F.when(header, "header").when(reason.isNull(), "accepted").otherwise("rejected").alias("kind"),
-        F.when(~header, reason).alias("reason"),
+        *staged.columns,
         parse_integer(field(0)).alias("user_id"),
-        report_date.alias("report_date"),
+        F.try_to_date(field(1), "yyyyMMdd").alias("report_date"),
         *typed,
     )
 

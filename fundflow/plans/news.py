@@ -56,19 +56,16 @@ def ticker_mention_rank(headlines: DataFrame) -> DataFrame:
 def word_rows(headlines: DataFrame, stop_words: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per kept token: the ``keep`` columns plus ``field`` and ``word``."""
     keep = keep or []
-    stops = stop_set(stop_words)
-    per_field = [
-        F.struct(F.lit(f).alias("field"), (kept_tokens(f, stops) if stops is not None else raw_tokens(f)).alias("tokens"))
-        for f in fields
-    ]
-    exploded = (
+    per_field = [F.struct(F.lit(f).alias("field"), raw_tokens(f).alias("tokens")) for f in fields]
+    tokens = (
         headlines.select(*keep, F.explode(F.array(*per_field)).alias("_f"))
         .select(*keep, "_f.field", F.explode("_f.tokens").alias("word"))
+        .filter(is_candidate_word(F.col("word")))
     )
+    stops = stop_set(stop_words)
     if stops is not None:
-        return exploded
-    candidates = exploded.filter(is_candidate_word(F.col("word")))
-    return candidates.join(broadcast_if_small(stop_word_list(stop_words)), "word", "left_anti")
+        return tokens.filter(~F.col("word").isin(stops))
+    return tokens.join(broadcast_if_small(stop_word_list(stop_words)), "word", "left_anti")
 
 
 def headline_token_rows(headlines: DataFrame, stop_words: DataFrame) -> DataFrame:
