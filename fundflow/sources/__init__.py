@@ -1,11 +1,12 @@
 """Readers and writers: the project tables, raw text layouts and report sinks."""
 
-from fundflow.sources.tables import read_table, stream_table, table_path
+from fundflow.sources.tables import read_table, register_tables, stream_table, table_path
 from fundflow.sources.text import read_keyed_text, read_positional, read_stop_words
 from fundflow.sources.sinks import write_csv, write_keyed_text, write_lines
 
 __all__ = [
     "read_table",
+    "register_tables",
     "stream_table",
     "table_path",
     "read_keyed_text",

@@ -47,3 +47,12 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(pattern)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose the project tables to ``spark.sql`` as temporary views named like the tables."""
+    registered = []
+    for name in names or list(TABLES):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
