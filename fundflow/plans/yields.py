@@ -79,6 +79,7 @@ def _fit_pairs(pairs: DataFrame) -> DataFrame:
         F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")).alias("slope"),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("mean_y"),
+        F.var_samp("y").alias("var_y"),
     )
     # Four fixed metric pairs, so every pair is reported even on empty input.
     grid = _metric_grid(pairs.sparkSession)
@@ -113,7 +114,11 @@ def yield_flow_regression(profile: DataFrame) -> DataFrame:
         "n",
         "slope",
         (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"),
-        F.when(F.col("slope").isNotNull(), F.col("pearson_r") * F.col("pearson_r")).alias("r2"),
+        # A constant flow is fitted exactly by the horizontal line: r2 = 1.
+        F.when(F.col("slope").isNull(), None)
+        .when(F.col("var_y") == 0, 1.0)
+        .otherwise(F.col("pearson_r") * F.col("pearson_r"))
+        .alias("r2"),
         correlation_p_value(F.col("pearson_r"), F.col("n")).alias("p_value"),
     ).orderBy("yield_metric", "flow_metric")
 

@@ -230,3 +230,20 @@ def test_monthly_retention_and_new_users(spark):
     ]
     new = rows(users.daily_new_users(T.ledger(spark)))
     assert new == [(D("20140301"), 5, 5), (D("20140804"), 1, 6)]
+
+
+def test_regression_on_constant_and_short_profiles(spark):
+    profile = spark.createDataFrame(
+        [("Monday", 1.0, 4.0, 10, 5), ("Tuesday", 2.0, 4.0, 20, 5), ("Wednesday", 3.0, 4.0, 40, 5)],
+        "weekday string, avg_daily_yield double, avg_yield_7d double, avg_purchase bigint, avg_redeem bigint",
+    )
+    got = {(r.yield_metric, r.flow_metric): r for r in yields.yield_flow_regression(profile).collect()}
+    fit = got[("daily_yield", "purchase")]
+    assert math.isclose(fit.slope, 15.0) and math.isclose(fit.intercept, -6.666666666666667)
+    assert math.isclose(fit.r2, np.corrcoef([1, 2, 3], [10, 20, 40])[0, 1] ** 2)
+    flat = got[("daily_yield", "redeem")]
+    assert flat.slope == 0.0 and flat.r2 == 1.0 and flat.p_value is None
+    constant_yield = got[("yield_7d", "purchase")]
+    assert constant_yield.slope is None and constant_yield.intercept is None and constant_yield.r2 is None
+    short = yields.yield_flow_correlation(profile.limit(1)).collect()
+    assert len(short) == 4 and all(r.n == 1 and r.pearson_r is None for r in short)
