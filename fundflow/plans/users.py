@@ -88,21 +88,18 @@ def monthly_retention(ledger: DataFrame) -> DataFrame:
     months = ledger.select("user_id", month_start("report_date").alias("activity_month")).distinct()
     per_user = Window.partitionBy("user_id")
     with_cohort = months.withColumn("cohort_month", F.min("activity_month").over(per_user))
-    sizes = with_cohort.filter(F.col("activity_month") == F.col("cohort_month")).groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
     active = with_cohort.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("n_users"))
-    return (
-        active.join(sizes, "cohort_month")
-        .select(
-            "cohort_month",
-            "activity_month",
-            (month_index("activity_month") - month_index("cohort_month")).cast("int").alias("months_since"),
-            "cohort_size",
-            "n_users",
-        )
-        .orderBy("cohort_month", "activity_month")
-    )
+    # Every cohort user is active in the cohort's own month, so that cell is the
+    # cohort size; a window over the small cohort table reads it off.
+    per_cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("activity_month") == F.col("cohort_month"), F.col("n_users"))).over(per_cohort)
+    return active.select(
+        "cohort_month",
+        "activity_month",
+        (month_index("activity_month") - month_index("cohort_month")).cast("int").alias("months_since"),
+        size.alias("cohort_size"),
+        "n_users",
+    ).orderBy("cohort_month", "activity_month")
 
 
 def user_balance_latest(ledger: DataFrame) -> DataFrame:
