@@ -293,6 +293,10 @@ def city_balance_quantiles_approx_job(spark: SparkSession, data_dir: str, day: s
     return cities.city_balance_quantiles_approx(_ledger(spark, data_dir), _profiles(spark, data_dir), day)
 
 
+def city_flow_concentration_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    return cities.city_flow_concentration(_ledger(spark, data_dir), _profiles(spark, data_dir), n)
+
+
 def profile_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.profile_conflicts(_profiles(spark, data_dir))
 
@@ -349,6 +353,11 @@ def daily_yield_flow_correlation_job(spark: SparkSession, data_dir: str) -> Data
     return yields.daily_yield_flow_correlation(daily, _yields(spark, data_dir))
 
 
+def yield_flow_lagged_correlation_job(spark: SparkSession, data_dir: str, max_lag: int = 7) -> DataFrame:
+    daily = ledger.daily_totals(_ledger(spark, data_dir))
+    return yields.yield_flow_lagged_correlation(daily, _yields(spark, data_dir), max_lag)
+
+
 # ---------------------------------------------------------------- forecast
 
 

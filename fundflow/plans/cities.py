@@ -10,7 +10,7 @@ the omnibus account's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import in_month, month_start, weekday_name
@@ -191,6 +191,30 @@ def orphan_ledger_users(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     return per_user.join(known, "user_id", "left_anti").orderBy("user_id")
 
 
+def city_flow_concentration(ledger: DataFrame, profiles: DataFrame, n: int = 3) -> DataFrame:
+    """Per month and city: how much of the city's flow its ``n`` largest users carry.
+
+    month_start, city_id, n_users, total_flow, top_flow (sum of the first ``n``
+    users' flow in the city_top_users order) and top_share = top_flow /
+    total_flow.  A high share means the city's money movement hangs on a few
+    accounts.  Users whose flow is null count as users but add no flow.
+    """
+    flows = _city_month_flow(ledger, profiles)
+    ranked = flows.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("month_start", "city_id").orderBy(*_flow_order()))
+    )
+    return (
+        ranked.groupBy("month_start", "city_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_users"),
+            F.sum("total_flow").cast("bigint").alias("total_flow"),
+            F.sum(F.when(F.col("_pos") <= n, F.col("total_flow"))).cast("bigint").alias("top_flow"),
+        )
+        .withColumn("top_share", F.try_divide(F.col("top_flow").cast("double"), F.col("total_flow").cast("double")))
+        .orderBy("month_start", F.asc_nulls_first("city_id"))
+    )
+
+
 # Reference SQL (DuckDB) over views named like the tables.  The join is the
 # plain row-level inner join; the plans above reach the same numbers after
 # pre-aggregating the ledger per user.  Half-up rounding is done in integers.
@@ -283,3 +307,17 @@ SELECT user_id, COUNT(*) AS n_rows,
 FROM fund_ledger WHERE user_id NOT IN (SELECT user_id FROM user_profiles)
 GROUP BY user_id ORDER BY user_id
 """
+
+CITY_FLOW_CONCENTRATION_SQL = """
+WITH f AS (
+  SELECT CAST(date_trunc('month', l.report_date) AS DATE) AS month_start, p.city_id, l.user_id,
+         SUM(l.total_purchase_amt + l.total_redeem_amt) AS total_flow
+  FROM fund_ledger l JOIN user_profiles p ON l.user_id = p.user_id GROUP BY 1, 2, 3),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY month_start, city_id
+                                   ORDER BY total_flow DESC NULLS LAST, user_id) AS pos FROM f)
+SELECT month_start, city_id, COUNT(*) AS n_users, CAST(SUM(total_flow) AS BIGINT) AS total_flow,
+       CAST(SUM(CASE WHEN pos <= 3 THEN total_flow END) AS BIGINT) AS top_flow,
+       CASE WHEN SUM(total_flow) <> 0
+            THEN CAST(SUM(CASE WHEN pos <= 3 THEN total_flow END) AS DOUBLE) / CAST(SUM(total_flow) AS DOUBLE) END AS top_share
+FROM r GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+"""

@@ -138,6 +138,38 @@ def daily_yield_flow_correlation(daily: DataFrame, yields: DataFrame) -> DataFra
     return fits.select("yield_metric", "flow_metric", "n", "pearson_r").orderBy("yield_metric", "flow_metric")
 
 
+def yield_flow_lagged_correlation(daily: DataFrame, yields: DataFrame, max_lag: int = 7) -> DataFrame:
+    """Pearson r of each yield on day d against each flow total on day d + lag.
+
+    A yield that leads flows shows its strongest correlation at a positive
+    lag.  Each date's yields are the means of its complete rows; the yield
+    side is replicated once per lag (bounded by the calendar) and equi-joined
+    to the daily totals on the shifted date.
+    """
+    per_date = accepted_yields(yields).groupBy("report_date").agg(
+        F.avg("daily_yield").alias("avg_daily_yield"), F.avg("yield_7d").alias("avg_yield_7d")
+    )
+    shifted = per_date.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days"),
+        "report_date",
+        "avg_daily_yield",
+        "avg_yield_7d",
+    ).withColumn("flow_date", F.date_add("report_date", F.col("lag_days")))
+    flows = daily.select(
+        F.col("report_date").alias("flow_date"),
+        F.col("total_purchase").alias("avg_purchase"),
+        F.col("total_redeem").alias("avg_redeem"),
+    )
+    paired = shifted.join(flows, "flow_date").drop("flow_date", "report_date")
+    pairs = _pairs(paired, "lag_days")
+    return (
+        pairs.groupBy("lag_days", "yield_metric", "flow_metric")
+        .agg(F.count(F.lit(1)).alias("n"), pearson("x", "y").alias("pearson_r"))
+        .select(F.col("lag_days").cast("int").alias("lag_days"), "yield_metric", "flow_metric", "n", "pearson_r")
+        .orderBy("lag_days", "yield_metric", "flow_metric")
+    )
+
+
 # Reference SQL (DuckDB) over views named like the tables.
 
 _WEEKDAY_FLOW_CTE = """
@@ -201,3 +233,23 @@ SELECT yield_metric, flow_metric, COUNT(*) AS n,
        CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS pearson_r
 FROM pairs GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+YIELD_FLOW_LAGGED_CORRELATION_SQL = """
+WITH d AS (
+  SELECT report_date, SUM(COALESCE(total_purchase_amt, 0)) AS tp, SUM(COALESCE(total_redeem_amt, 0)) AS tr
+  FROM fund_ledger GROUP BY report_date),
+y AS (
+  SELECT report_date, AVG(daily_yield) AS dy, AVG(yield_7d) AS y7 FROM fund_yields
+  WHERE daily_yield IS NOT NULL AND yield_7d IS NOT NULL GROUP BY report_date),
+p AS (
+  SELECT CAST(k.lag AS INTEGER) AS lag_days, y.dy, y.y7, d.tp, d.tr
+  FROM y, range(0, 8) AS k(lag) JOIN d ON d.report_date = y.report_date + CAST(k.lag AS INTEGER)),
+pairs AS (
+  SELECT lag_days, 'daily_yield' AS yield_metric, 'purchase' AS flow_metric, dy AS x, CAST(tp AS DOUBLE) AS y FROM p
+  UNION ALL SELECT lag_days, 'daily_yield', 'redeem', dy, CAST(tr AS DOUBLE) FROM p
+  UNION ALL SELECT lag_days, 'yield_7d', 'purchase', y7, CAST(tp AS DOUBLE) FROM p
+  UNION ALL SELECT lag_days, 'yield_7d', 'redeem', y7, CAST(tr AS DOUBLE) FROM p)
+SELECT lag_days, yield_metric, flow_metric, COUNT(*) AS n,
+       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS pearson_r
+FROM pairs GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

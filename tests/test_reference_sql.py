@@ -65,6 +65,8 @@ CASES = {
     "city_monthly_active_users": (jobs.city_monthly_active_users_job, cities.CITY_MONTHLY_ACTIVE_USERS_SQL),
     "city_avg_balance_by_day": (jobs.city_avg_balance_by_day_job, cities.CITY_AVG_BALANCE_BY_DAY_SQL),
     "top_users_by_flow": (jobs.top_users_by_flow_job, users.TOP_USERS_BY_FLOW_SQL),
+    "yield_flow_lagged_correlation": (jobs.yield_flow_lagged_correlation_job, yields.YIELD_FLOW_LAGGED_CORRELATION_SQL),
+    "city_flow_concentration": (jobs.city_flow_concentration_job, cities.CITY_FLOW_CONCENTRATION_SQL),
     "daily_flow_stream": (stream_jobs.daily_flow_stream, ledger.DAILY_FLOW_SQL),
     "city_daily_flow_stream": (stream_jobs.city_daily_flow_stream, cities.CITY_DAILY_FLOW_SQL),
     "monthly_active_users_stream": (stream_jobs.monthly_active_users_stream, users.MONTHLY_ACTIVE_USERS_SQL),
