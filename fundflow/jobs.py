@@ -136,11 +136,24 @@ def _read_weekday_lines(spark: SparkSession, path: str, a: str, b: str, kind: st
     )
 
 
-def weekday_avg_flow_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Weekday means of the written daily totals, as keyed text."""
+def _written_daily_totals(spark: SparkSession, data_dir: str, out: str, daily_csv: str | None) -> DataFrame:
+    """The daily-totals CSV at ``daily_csv``, or a fresh one written under ``out``."""
+    if daily_csv is None:
+        daily_csv = f"{out}/daily_flow"
+        write_daily_totals_csv(ledger.daily_totals(_ledger(spark, data_dir)), daily_csv)
+    return read_daily_totals_csv(spark, daily_csv)
+
+
+def weekday_avg_flow_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, daily_csv: str | None = None
+) -> DataFrame:
+    """Weekday means of the written daily totals, as keyed text.
+
+    ``daily_csv`` names an existing daily-totals CSV (as written by
+    ``daily_flow_job``); without it the totals are written first.
+    """
     out = _out(spark, "weekday_avg_flow", out_dir)
-    write_daily_totals_csv(ledger.daily_totals(_ledger(spark, data_dir)), f"{out}/daily_flow")
-    daily = read_daily_totals_csv(spark, f"{out}/daily_flow")
+    daily = _written_daily_totals(spark, data_dir, out, daily_csv)
     _write_weekday_lines(yields.weekday_avg_flow(daily), f"{out}/weekday_avg_flow", "avg_purchase", "avg_redeem")
     return _read_weekday_lines(spark, f"{out}/weekday_avg_flow", "avg_purchase", "avg_redeem", "bigint")
 
@@ -362,12 +375,16 @@ def yield_flow_lagged_correlation_job(spark: SparkSession, data_dir: str, max_la
 
 
 def flow_forecast_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = "2014-09-01", end: str = "2014-09-30"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = "2014-09-01",
+    end: str = "2014-09-30",
+    daily_csv: str | None = None,
 ) -> DataFrame:
     """Trend lines fitted on the written daily totals, forecast as CSV without header."""
     out = _out(spark, "flow_forecast", out_dir)
-    write_daily_totals_csv(ledger.daily_totals(_ledger(spark, data_dir)), f"{out}/daily_flow")
-    daily = read_daily_totals_csv(spark, f"{out}/daily_flow")
+    daily = _written_daily_totals(spark, data_dir, out, daily_csv)
     predicted = forecast.flow_forecast(daily, start, end)
     formatted = predicted.select(compact_date("report_date").alias("d"), "total_purchase", "total_redeem")
     write_csv(formatted, f"{out}/forecast", header=False, order_by=["d"], single_file=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -10,24 +11,28 @@ from pyspark.sql import types as T
 from fundflow import jobs
 from fundflow.config import fresh_dir
 
-#: The report jobs of a full run, in run order; each writes under ``<out>/<name>``.
+#: Report jobs that read only the tables; each writes under ``<out>/<name>``.
 REPORT_JOBS: dict[str, Callable[..., DataFrame]] = {
     "ledger_ingest": jobs.ledger_ingest_job,
     "daily_flow": jobs.daily_flow_job,
     "daily_flow_from_lines": jobs.daily_flow_from_lines_job,
     "daily_flow_alt_outflow": jobs.daily_flow_alt_outflow_job,
-    "weekday_avg_flow": jobs.weekday_avg_flow_job,
     "weekday_avg_flow_from_lines": jobs.weekday_avg_flow_from_lines_job,
     "user_active_days": jobs.user_active_days_job,
     "weekday_avg_yield": jobs.weekday_avg_yield_job,
     "monthly_active_users": jobs.monthly_active_users_job,
     "city_avg_balance": jobs.city_avg_balance_job,
     "city_top_users": jobs.city_top_users_job,
-    "flow_forecast": jobs.flow_forecast_job,
     "ticker_mention_rank": jobs.ticker_mention_rank_job,
     "headline_top_words": jobs.headline_top_words_job,
 }
 
+#: Report jobs that read the daily totals written by ``daily_flow``.
+DAILY_TOTALS_JOBS: dict[str, Callable[..., DataFrame]] = {
+    "weekday_avg_flow": jobs.weekday_avg_flow_job,
+    "flow_forecast": jobs.flow_forecast_job,
+}
+
 MANIFEST = T.StructType(
     [
         T.StructField("report", T.StringType()),
@@ -38,19 +43,40 @@ MANIFEST = T.StructType(
 
 
 def fund_report_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reports: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reports: list[str] | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Run every report job (or the named ones) and return a manifest of what was written.
 
-    The manifest has one row per report: its name, its output folder and the
-    number of result rows.
+    Independent reports are submitted from ``concurrency`` threads so that
+    small reports share the cluster instead of queueing; the weekday means and
+    the forecast start after the daily totals are written and read them, as
+    the original chain of jobs did.  The manifest has one row per report: its
+    name, its output folder and the number of result rows.
     """
     out = out_dir or fresh_dir(spark, "fund_report_run")
-    rows = []
-    for name, job in REPORT_JOBS.items():
-        if reports and name not in reports:
-            continue
+    wanted = set(reports or list(REPORT_JOBS) + list(DAILY_TOTALS_JOBS))
+    needs_daily = wanted & set(DAILY_TOTALS_JOBS)
+    if needs_daily:
+        wanted.add("daily_flow")
+
+    def run(name: str, job: Callable[..., DataFrame], **kwargs) -> tuple[str, str, int]:
         path = f"{out}/{name}"
-        result = job(spark, data_dir, out_dir=path)
-        rows.append((name, path, result.count()))
+        return name, path, job(spark, data_dir, out_dir=path, **kwargs).count()
+
+    results: dict[str, tuple[str, str, int]] = {}
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = {name: pool.submit(run, name, job) for name, job in REPORT_JOBS.items() if name in wanted}
+        if needs_daily:
+            results["daily_flow"] = futures.pop("daily_flow").result()
+            daily_csv = f"{results['daily_flow'][1]}/daily_flow"
+            for name in sorted(needs_daily):
+                futures[name] = pool.submit(run, name, DAILY_TOTALS_JOBS[name], daily_csv=daily_csv)
+        for name, future in futures.items():
+            results[name] = future.result()
+    order = list(REPORT_JOBS) + list(DAILY_TOTALS_JOBS)
+    rows = [results[name] for name in order if name in results]
     return spark.createDataFrame(rows, MANIFEST)
