@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from fundflow.config import fresh_dir
 from fundflow.functions.dates import in_month
-from fundflow.operators.joins import profile_cities
+from fundflow.plans.cities import city_daily_totals
 from fundflow.plans.ingest import accepted_rows, classify_lines, rejected_rows
-from fundflow.plans.ledger import amount, daily_totals
+from fundflow.plans.ledger import daily_totals
 from fundflow.plans.news import TEXT_FIELDS, ticker_mentions, word_rows
 from fundflow.plans.users import active_rows
 from fundflow.schemas import INGESTED_LEDGER, LEDGER_REJECTS
 from fundflow.sources.tables import read_table, stream_table
-from fundflow.streaming.runner import latest_versions, run_available, run_update_stream
+from fundflow.streaming.runner import latest_versions, run_available, run_update_stream, summed_partials
 
 DAILY_FLOW = T.StructType(
     [
@@ -56,17 +56,22 @@ def daily_flow_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def city_daily_flow_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily flow per city: streamed ledger rows joined to the fixed profile table."""
-    changes, checkpoint = _dirs(spark, "city_daily_flow_stream", out_dir)
+    """Daily flow per city: streamed ledger rows joined to the fixed profile table.
+
+    Each micro-batch is first summed per (user, date), so the omnibus account
+    reaches the profile join as one row per date, then joined and summed per
+    (city, date); the batch's partial sums go to ``partials/epoch=<id>`` with
+    overwrite.  The running totals are the sums of all published partials.
+    """
+    out = out_dir or fresh_dir(spark, "city_daily_flow_stream")
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
-    cities = profile_cities(read_table(spark, data_dir, "user_profiles"))
-    joined = ledger.join(cities, "user_id")
-    totals = joined.groupBy("city_id", "report_date").agg(
-        F.sum(amount("total_purchase_amt") * F.col("copies")).cast("bigint").alias("total_purchase"),
-        F.sum(amount("total_redeem_amt") * F.col("copies")).cast("bigint").alias("total_redeem"),
-    )
-    run_update_stream(totals, changes, checkpoint)
-    return latest_versions(spark, changes, ["city_id", "report_date"], CITY_DAILY_FLOW).orderBy(
+    profiles = read_table(spark, data_dir, "user_profiles")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        city_daily_totals(batch, profiles).write.mode("overwrite").parquet(f"{out}/partials/epoch={epoch}")
+
+    run_available(ledger.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return summed_partials(spark, f"{out}/partials", ["city_id", "report_date"], CITY_DAILY_FLOW).orderBy(
         F.asc_nulls_first("city_id"), "report_date"
     )
 

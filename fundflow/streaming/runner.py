@@ -49,3 +49,14 @@ def latest_versions(spark: SparkSession, changes: str, keys: list[str], schema:
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = published.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return newest.select(*keys, *[F.col("_v." + v).alias(v) for v in values]).select(*[f.name for f in schema.fields])
+
+
+def summed_partials(spark: SparkSession, partials: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The running result of a job that publishes per-batch partial sums: their sum per key."""
+    try:
+        published = spark.read.parquet(partials)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    values = [f for f in schema.fields if f.name not in keys]
+    summed = published.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
+    return summed.select(*[f.name for f in schema.fields])

@@ -91,3 +91,18 @@ def test_stream_result_is_empty_before_any_input(spark, tmp_path):
 
     empty = latest_versions(spark, f"{out}/changes", ["report_date"], stream_jobs.DAILY_FLOW)
     assert empty.count() == 0 and empty.columns == ["report_date", "total_purchase", "total_redeem"]
+
+
+def test_city_daily_flow_stream_replays_without_double_counting(spark, parts, data_root, tmp_path):
+    from fundflow.plans import cities
+
+    data_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.read.parquet(f"{data_root}/sf0.01/user_profiles.parquet").write.parquet(f"{data_dir}/user_profiles.parquet")
+    _deliver(parts, "fund_ledger", data_dir, 4)
+    stream_jobs.city_daily_flow_stream(spark, data_dir, out_dir=out, max_files_per_trigger=2)
+    _drop_last_commit(out)
+    _deliver(parts, "fund_ledger", data_dir, 99)
+    got = stream_jobs.city_daily_flow_stream(spark, data_dir, out_dir=out, max_files_per_trigger=2)
+    profiles = spark.read.parquet(f"{data_dir}/user_profiles.parquet")
+    expected = cities.city_daily_flow(spark.read.parquet(f"{parts}/fund_ledger"), profiles)
+    assert _rows(got) == _rows(expected)
