@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundflow.config import fresh_dir
 from fundflow.functions.dates import compact_date, parse_compact_date
 from fundflow.functions.numbers import fixed2
+from fundflow.operators.joins import hot_keys
 from fundflow.plans import cities, forecast, ingest, ledger, news, users, yields
 from fundflow.sources.sinks import write_csv, write_keyed_text, write_lines
 from fundflow.sources.tables import read_table
@@ -303,7 +304,10 @@ def user_city_month_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_balance_quantiles_approx_job(spark: SparkSession, data_dir: str, day: str = "2014-03-01") -> DataFrame:
-    return cities.city_balance_quantiles_approx(_ledger(spark, data_dir), _profiles(spark, data_dir), day)
+    """Balance quantiles per city; accounts holding over 1% of the day's rows are salted in the join."""
+    table = _ledger(spark, data_dir)
+    hot = hot_keys(cities.day_balances(table, day), "user_id", fraction=0.01)
+    return cities.city_balance_quantiles_approx(table, _profiles(spark, data_dir), day, hot_users=hot)
 
 
 def city_flow_concentration_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -37,3 +37,33 @@ def join_cities(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
     profile side at run time).
     """
     return per_user.join(profile_cities(profiles), "user_id", "inner")
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:
+    """Values of ``key`` carried by more than ``fraction`` of the rows.
+
+    There can be fewer than ``1 / fraction`` of them, so the returned list is
+    bounded by construction; the counts combine map-side.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("t")).first().t or 0
+    limit = int(1 / fraction) + 1
+    heavy = counts.filter(F.col("_n") > F.lit(fraction * total)).limit(limit).collect()
+    return [r[key] for r in heavy]
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: list, salts: int = 32, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` that spreads each hot key of ``big`` over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the whole row
+    (stable across task retries); the matching rows of ``small`` are copied
+    once per salt.  Rows with other keys keep salt 0 and are not copied, so
+    the small side grows only by the hot keys' rows.
+    """
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0).cast("bigint")))
+    salted_small = small.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.dates import in_month, month_start, weekday_name
 from fundflow.functions.numbers import round_half_up_ratio
-from fundflow.operators.joins import join_cities
+from fundflow.operators.joins import join_cities, profile_cities, salted_join
 from fundflow.operators.ranking import top_n_per_group
 from fundflow.plans.ledger import amount
 from fundflow.plans.users import month_user_flow
@@ -143,17 +143,25 @@ def city_monthly_active_users(
     )
 
 
+def day_balances(ledger: DataFrame, day: str) -> DataFrame:
+    """(user_id, balance) of every ledger row of ``day`` with a balance."""
+    on_day = ledger.filter((F.col("report_date") == F.lit(day).cast("date")) & F.col("balance").isNotNull())
+    return on_day.select("user_id", "balance")
+
+
 def city_balance_quantiles_approx(
-    ledger: DataFrame, profiles: DataFrame, day: str = "2014-03-01", accuracy: int = 10000
+    ledger: DataFrame, profiles: DataFrame, day: str = "2014-03-01", accuracy: int = 10000, hot_users: list | None = None
 ) -> DataFrame:
     """Approximate p50, p90 and p99 balance per city on one day.
 
-    ``percentile_approx`` keeps a mergeable summary per task, so a city holding
-    most users is summarised map-side; rank error is at most 1/accuracy.
-    A user's balances are repeated once per profile copy.
+    This report needs every balance, not a per-user sum, so raw rows meet the
+    profiles; ``hot_users`` (see ``fundflow.operators.joins.hot_keys``) are
+    spread over several join tasks.  ``percentile_approx`` keeps a mergeable
+    summary per task, so a city holding most users is summarised map-side;
+    rank error is at most 1/accuracy.  A user's balances count once per
+    profile copy.
     """
-    on_day = ledger.filter((F.col("report_date") == F.lit(day).cast("date")) & F.col("balance").isNotNull())
-    joined = join_cities(on_day.select("user_id", "balance"), profiles)
+    joined = salted_join(day_balances(ledger, day), profile_cities(profiles), "user_id", hot_users or [])
     weighted = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     q = F.percentile_approx("balance", [0.5, 0.9, 0.99], accuracy)
     return (

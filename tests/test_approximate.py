@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from fundflow.operators.joins import hot_keys
 from fundflow.plans import cities, news, users
 from fundflow.sources.tables import read_table
 
@@ -50,7 +51,9 @@ def test_city_balance_quantiles_rank_error(spark, data):
     by_city = {}
     for r in joined:
         by_city.setdefault(r.city_id, []).append(r.balance)
-    got = cities.city_balance_quantiles_approx(ledger, profiles, "2014-03-01").collect()
+    hot = hot_keys(cities.day_balances(ledger, "2014-03-01"), "user_id", 0.01)
+    assert 1 in hot
+    got = cities.city_balance_quantiles_approx(ledger, profiles, "2014-03-01", hot_users=hot).collect()
     assert {r.city_id for r in got} == set(by_city)
     for r in got:
         values = by_city[r.city_id]

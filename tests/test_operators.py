@@ -110,3 +110,15 @@ def test_register_tables_exposes_sql(spark, data_root):
 
     register_tables(spark, f"{data_root}/sf0.001", ["fund_yields"])
     assert spark.sql("SELECT COUNT(*) AS n FROM fund_yields").first().n > 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from fundflow.operators.joins import hot_keys, salted_join
+
+    big = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 60)] + [(None, 0)], "user_id long, v long")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "z")], "user_id long, city string")
+    hot = hot_keys(big, "user_id", 0.05)
+    assert hot == [1]
+    salted = sorted(tuple(r) for r in salted_join(big, small, "user_id", hot, salts=8).collect())
+    plain = sorted(tuple(r) for r in big.join(small, "user_id").collect())
+    assert salted == plain and len(plain) == 1001
