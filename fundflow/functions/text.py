@@ -24,6 +24,21 @@ def is_candidate_word(w: Column) -> Column:
     return (F.length(w) >= MIN_TOKEN_LENGTH) & ~w.rlike("[0-9]")
 
 
+#: A whole token of at least two characters with no digit: a run of ASCII
+#: letters and underscores not touching any other token character.
+CANDIDATE_WORD = r"(?<![A-Za-z0-9_])[A-Za-z_]{2,}(?![A-Za-z0-9_])"
+
+
+def candidate_words(c: Column | str) -> Column:
+    """The lower-cased tokens that pass the length and digit rules, in text order.
+
+    Equal to ``filter(raw_tokens(c), is_candidate_word)`` but found by one
+    regex scan, without materialising the digit and one-letter tokens.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_extract_all(F.lower(c), F.lit(CANDIDATE_WORD), 0)
+
+
 def kept_tokens(c: Column | str, stop_words: list[str]) -> Column:
     """The tokens word counts keep, in text order, as an array.
 
@@ -31,7 +46,7 @@ def kept_tokens(c: Column | str, stop_words: list[str]) -> Column:
     ``fundflow.plans.news.stop_set``); it travels inside the plan to every task.
     """
     # A literal IN list of more than a few values is evaluated with a hash set.
-    return F.filter(raw_tokens(c), lambda w: is_candidate_word(w) & ~w.isin(stop_words))
+    return F.filter(candidate_words(c), lambda w: ~w.isin(stop_words))
 
 
 def strip_blanks(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.text import is_candidate_word, kept_tokens, raw_tokens, strip_blanks
+from fundflow.functions.text import candidate_words, kept_tokens, strip_blanks
 from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.ranking import global_rank, top_k, top_n_per_group
 from fundflow.operators.sketches import frequent_items
@@ -56,11 +56,9 @@ def ticker_mention_rank(headlines: DataFrame) -> DataFrame:
 def word_rows(headlines: DataFrame, stop_words: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per kept token: the ``keep`` columns plus ``field`` and ``word``."""
     keep = keep or []
-    per_field = [F.struct(F.lit(f).alias("field"), raw_tokens(f).alias("tokens")) for f in fields]
-    tokens = (
-        headlines.select(*keep, F.explode(F.array(*per_field)).alias("_f"))
-        .select(*keep, "_f.field", F.explode("_f.tokens").alias("word"))
-        .filter(is_candidate_word(F.col("word")))
+    per_field = [F.struct(F.lit(f).alias("field"), candidate_words(f).alias("tokens")) for f in fields]
+    tokens = headlines.select(*keep, F.explode(F.array(*per_field)).alias("_f")).select(
+        *keep, "_f.field", F.explode("_f.tokens").alias("word")
     )
     stops = stop_set(stop_words)
     if stops is not None:
@@ -80,11 +78,10 @@ def headline_token_rows(headlines: DataFrame, stop_words: DataFrame) -> DataFram
         )
     # Long stop list: anti-join the candidates, then renumber inside each field of each row.
     rows = headlines.withColumn("_row", F.monotonically_increasing_id())
-    per_field = [F.struct(F.lit(f).alias("field"), raw_tokens(f).alias("tokens")) for f in TEXT_FIELDS]
+    per_field = [F.struct(F.lit(f).alias("field"), candidate_words(f).alias("tokens")) for f in TEXT_FIELDS]
     tokens = (
         rows.select("_row", "headline_id", F.explode(F.array(*per_field)).alias("_f"))
         .select("_row", "headline_id", "_f.field", F.posexplode("_f.tokens").alias("_pos", "word"))
-        .filter(is_candidate_word(F.col("word")))
         .join(broadcast_if_small(stop_word_list(stop_words)), "word", "left_anti")
     )
     w = Window.partitionBy("_row", "field").orderBy("_pos")

@@ -122,3 +122,21 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted(tuple(r) for r in salted_join(big, small, "user_id", hot, salts=8).collect())
     plain = sorted(tuple(r) for r in big.join(small, "user_id").collect())
     assert salted == plain and len(plain) == 1001
+
+
+def test_candidate_word_regex_equals_split_and_filter(spark):
+    from fundflow.functions.text import candidate_words, is_candidate_word, raw_tokens
+
+    # Made-up headline texts with digits glued to words, underscores, accents, CJK and emoji.
+    texts = [
+        "Acme Q3 beats; 52-week high_low__ x y zz",
+        "Café Zürich's a1b2 __ _a b_ 東京 stocks 📈 up",
+        "  tabs\tand\t\tspaces  ",
+        "KK kelvin İstanbul",
+        "",
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(candidate_words("t").alias("a"), F.filter(raw_tokens("t"), is_candidate_word).alias("b")).collect()
+    for r in got:
+        assert r.a == r.b or (r.a == [] and r.b is None)
