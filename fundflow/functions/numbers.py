@@ -20,10 +20,6 @@ def parse_integer(c: Column) -> Column:
     return F.when(is_integer(c), F.trim(c).cast("bigint"))
 
 
-def is_blank(c: Column) -> Column:
-    return c == F.lit("")
-
-
 def fixed2(c: Column | str) -> Column:
     """A whole number printed with two fixed decimals and no separators."""
     c = F.col(c) if isinstance(c, str) else c

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import in_month, month_start, weekday_name
+from fundflow.functions.dates import in_month, weekday_name
 from fundflow.functions.numbers import round_half_up_ratio
 from fundflow.operators.joins import join_cities, profile_cities, salted_join
 from fundflow.operators.ranking import top_n_per_group

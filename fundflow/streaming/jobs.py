@@ -3,7 +3,10 @@
 Every job takes the tables folder, reads the table as a stream (each new part
 file is new input), runs until all available input is processed, and returns
 the running result as published so far.  Calling a job again with the same
-``out_dir`` resumes from its checkpoint and processes only new files.
+``out_dir`` resumes from its checkpoint and processes only new files.  With
+``every="1 minute"`` a job instead starts its query in the background (named
+after the job in ``spark.streams.active``) and returns the result published so
+far; read it again later for newer totals.
 """
 
 from __future__ import annotations
@@ -43,7 +46,13 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str
     return f"{out}/changes", f"{out}/checkpoint"
 
 
-def daily_flow_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def daily_flow_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Daily purchase and redemption totals kept current as ledger rows arrive.
 
     No watermark: a row for an old date updates that date's totals whenever it
@@ -51,11 +60,17 @@ def daily_flow_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     changes, checkpoint = _dirs(spark, "daily_flow_stream", out_dir)
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
-    run_update_stream(daily_totals(ledger), changes, checkpoint)
+    run_update_stream(daily_totals(ledger), changes, checkpoint, every, "daily_flow_stream")
     return latest_versions(spark, changes, ["report_date"], DAILY_FLOW).orderBy("report_date")
 
 
-def city_daily_flow_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def city_daily_flow_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Daily flow per city: streamed ledger rows joined to the fixed profile table.
 
     Each micro-batch is first summed per (user, date), so the omnibus account
@@ -70,18 +85,24 @@ def city_daily_flow_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     def write(batch: DataFrame, epoch: int) -> None:
         city_daily_totals(batch, profiles).write.mode("overwrite").parquet(f"{out}/partials/epoch={epoch}")
 
-    run_available(ledger.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    run_available(ledger.writeStream.foreachBatch(write), f"{out}/checkpoint", every, "city_daily_flow_stream")
     return summed_partials(spark, f"{out}/partials", ["city_id", "report_date"], CITY_DAILY_FLOW).orderBy(
         F.asc_nulls_first("city_id"), "report_date"
     )
 
 
-def user_active_days_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def user_active_days_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Running count of money-moving rows per user."""
     changes, checkpoint = _dirs(spark, "user_active_days_stream", out_dir)
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
     counts = active_rows(ledger).groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days"))
-    run_update_stream(counts, changes, checkpoint)
+    run_update_stream(counts, changes, checkpoint, every, "user_active_days_stream")
     return latest_versions(spark, changes, ["user_id"], USER_ACTIVE_DAYS).orderBy(F.desc("active_days"), "user_id")
 
 
@@ -92,6 +113,7 @@ def monthly_active_users_stream(
     month: str = "2014-08",
     min_days: int = 5,
     max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Users of the month with rows on at least ``min_days`` distinct dates.
 
@@ -108,30 +130,48 @@ def monthly_active_users_stream(
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("days"))
     )
-    run_update_stream(days, changes, checkpoint)
+    run_update_stream(days, changes, checkpoint, every, "monthly_active_users_stream")
     per_user = latest_versions(spark, changes, ["user_id"], USER_MONTH_DAYS)
     return per_user.filter(F.col("days") >= min_days).agg(F.count(F.lit(1)).alias("active_users"))
 
 
-def ticker_mentions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def ticker_mentions_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Running rows per ticker as the news feed arrives."""
     changes, checkpoint = _dirs(spark, "ticker_mentions_stream", out_dir)
     headlines = stream_table(spark, data_dir, "news_headlines", max_files_per_trigger)
-    run_update_stream(ticker_mentions(headlines), changes, checkpoint)
+    run_update_stream(ticker_mentions(headlines), changes, checkpoint, every, "ticker_mentions_stream")
     return latest_versions(spark, changes, ["stock"], TICKER_MENTIONS).orderBy("stock")
 
 
-def headline_words_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def headline_words_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Running occurrences of every kept headline word."""
     changes, checkpoint = _dirs(spark, "headline_words_stream", out_dir)
     headlines = stream_table(spark, data_dir, "news_headlines", max_files_per_trigger)
     stop_words = read_table(spark, data_dir, "stop_words")
     counts = word_rows(headlines, stop_words, TEXT_FIELDS).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-    run_update_stream(counts, changes, checkpoint)
+    run_update_stream(counts, changes, checkpoint, every, "headline_words_stream")
     return latest_versions(spark, changes, ["word"], WORD_COUNTS).orderBy(F.desc("occurrences"), "word")
 
 
-def ledger_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def ledger_ingest_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Validate export lines as they arrive into the ledger and quarantine tables.
 
     Each micro-batch writes its accepted rows to ``ledger/epoch=<id>`` and its
@@ -147,7 +187,7 @@ def ledger_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         rejected_rows(classified).write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
         classified.unpersist()
 
-    run_available(lines.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    run_available(lines.writeStream.foreachBatch(write), f"{out}/checkpoint", every, "ledger_ingest_stream")
     return read_ingested(spark, out)
 
 

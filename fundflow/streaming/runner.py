@@ -17,23 +17,34 @@ def publish_changes(path: str):
     return write
 
 
-def run_available(stream_writer, checkpoint: str, timeout_s: float | None = None) -> None:
-    """Process everything available now, in as many batches as the source sets, then stop."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if timeout_s is None:
-        query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
-        query.stop()
+def run_available(stream_writer, checkpoint: str, every: str | None = None, name: str | None = None) -> None:
+    """Run a streaming query from its checkpoint.
+
+    By default everything available now is processed, in as many batches as
+    the source options allow, and the call returns when it is done.  With
+    ``every`` (a processing-time interval such as ``"1 minute"``) the query is
+    started and keeps running in the background, under ``name`` in
+    ``spark.streams.active``; its published table can be read between batches.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if every:
+        if name:
+            writer = writer.queryName(name)
+        writer.trigger(processingTime=every).start()
+        return
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(str(exc))
 
 
-def run_update_stream(aggregated: DataFrame, changes: str, checkpoint: str) -> None:
+def run_update_stream(
+    aggregated: DataFrame, changes: str, checkpoint: str, every: str | None = None, name: str | None = None
+) -> None:
     """Run a streaming aggregate in update mode, publishing touched keys per batch."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(publish_changes(changes))
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, every, name)
 
 
 def latest_versions(spark: SparkSession, changes: str, keys: list[str], schema: T.StructType) -> DataFrame:

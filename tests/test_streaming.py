@@ -106,3 +106,19 @@ def test_city_daily_flow_stream_replays_without_double_counting(spark, parts, da
     profiles = spark.read.parquet(f"{data_dir}/user_profiles.parquet")
     expected = cities.city_daily_flow(spark.read.parquet(f"{parts}/fund_ledger"), profiles)
     assert _rows(got) == _rows(expected)
+
+
+def test_background_mode_keeps_running_until_stopped(spark, parts, tmp_path):
+    data_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _deliver(parts, "fund_ledger", data_dir, 99)
+    stream_jobs.user_active_days_stream(spark, data_dir, out_dir=out, every="1 second")
+    query = next(q for q in spark.streams.active if q.name == "user_active_days_stream")
+    try:
+        query.processAllAvailable()
+        from fundflow.streaming.runner import latest_versions
+
+        running = latest_versions(spark, f"{out}/changes", ["user_id"], stream_jobs.USER_ACTIVE_DAYS)
+        expected = users.user_active_days(spark.read.parquet(f"{parts}/fund_ledger"))
+        assert _rows(running) == _rows(expected)
+    finally:
+        query.stop()
