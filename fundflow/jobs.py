@@ -169,26 +169,34 @@ def weekday_avg_flow_from_lines_job(spark: SparkSession, data_dir: str, out_dir:
 
 
 def daily_net_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, net_flow, cumulative_net_flow: purchases minus redemptions per date and its running total."""
     return ledger.daily_net_flow(ledger.daily_totals(_ledger(spark, data_dir)))
 
 
 def monthly_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month_start, total_purchase, total_redeem, n_users: flows and distinct users per calendar month."""
     return ledger.monthly_flow(_ledger(spark, data_dir))
 
 
-def calendar_gaps_job(spark: SparkSession, data_dir: str, start: str = "2013-07-01", end: str = "2014-08-31") -> DataFrame:
+def calendar_gaps_job(
+    spark: SparkSession, data_dir: str, start: str = "2013-07-01", end: str = "2014-08-31"
+) -> DataFrame:
+    """report_date: days of [start, end] without any ledger row, which daily totals leave out."""
     return ledger.calendar_gaps(_ledger(spark, data_dir), start, end)
 
 
 def ledger_load_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """lag_days, n_rows, total_purchase: how many days after the report date rows were loaded."""
     return ledger.ledger_load_lag(_ledger(spark, data_dir))
 
 
 def daily_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, n_users, n_rows: distinct users and rows per date."""
     return ledger.daily_active_users(_ledger(spark, data_dir))
 
 
 def ledger_duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, report_date, n_rows, n_versions: (user, date) pairs on several rows, repeats told from corrections."""
     return ledger.ledger_duplicate_keys(_ledger(spark, data_dir))
 
 
@@ -215,38 +223,47 @@ def monthly_active_users_job(
 
 
 def monthly_active_users_by_month_job(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:
+    """month_start, active_users: users with rows on at least ``min_days`` dates, for every month."""
     return users.monthly_active_users_by_month(_ledger(spark, data_dir), min_days)
 
 
 def user_monthly_active_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, month_start, active_days, n_rows: distinct days and rows per user and month."""
     return users.user_monthly_active_days(_ledger(spark, data_dir))
 
 
 def user_activity_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, first_date, last_date, n_dates, n_rows: each user's active span."""
     return users.user_activity_span(_ledger(spark, data_dir))
 
 
 def daily_new_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, n_new, cumulative_users: users first seen per date and the running total."""
     return users.daily_new_users(_ledger(spark, data_dir))
 
 
 def monthly_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cohort_month, activity_month, months_since, cohort_size, n_users: monthly cohort retention."""
     return users.monthly_retention(_ledger(spark, data_dir))
 
 
 def user_balance_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, last_date, balance, loaded_at: each user's most recent balance (latest load wins)."""
     return users.user_balance_latest(_ledger(spark, data_dir))
 
 
 def user_flow_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rank, user_id, total_flow: every user ranked by purchases plus redemptions over the whole ledger."""
     return users.user_flow_rank(_ledger(spark, data_dir))
 
 
 def top_users_by_flow_job(spark: SparkSession, data_dir: str, month: str = "2014-08", n: int = 10) -> DataFrame:
+    """rank, user_id, total_flow: the ``n`` users with the largest flow in ``month``."""
     return users.top_users_by_flow(_ledger(spark, data_dir), month, n)
 
 
 def monthly_distinct_users_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month_start, approx_users: HyperLogLog estimate of distinct users per month."""
     return users.monthly_distinct_users_approx(_ledger(spark, data_dir))
 
 
@@ -280,26 +297,34 @@ def city_top_users_job(
 
 
 def city_avg_balance_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, city_id, avg_balance: mean balance per city for every date."""
     return cities.city_avg_balance_by_day(_ledger(spark, data_dir), _profiles(spark, data_dir))
 
 
 def city_daily_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """city_id, report_date, total_purchase, total_redeem: daily flows per city of residence."""
     return cities.city_daily_flow(_ledger(spark, data_dir), _profiles(spark, data_dir))
 
 
 def city_weekday_avg_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """city_id, weekday, avg_purchase, avg_redeem: truncated weekday means of each city's daily flows."""
     return cities.city_weekday_avg_flow(_ledger(spark, data_dir), _profiles(spark, data_dir))
 
 
-def city_monthly_active_users_job(spark: SparkSession, data_dir: str, month: str = "2014-08", min_days: int = 5) -> DataFrame:
+def city_monthly_active_users_job(
+    spark: SparkSession, data_dir: str, month: str = "2014-08", min_days: int = 5
+) -> DataFrame:
+    """city_id, active_users: active users of ``month`` counted in each of their cities."""
     return cities.city_monthly_active_users(_ledger(spark, data_dir), _profiles(spark, data_dir), month, min_days)
 
 
 def city_top_users_monthly_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """month_start, city_id, rank, user_id, total_flow: each city's top ``n`` users for every month."""
     return cities.city_top_users_monthly(_ledger(spark, data_dir), _profiles(spark, data_dir), n)
 
 
 def user_city_month_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month_start, city_id, user_id, total_flow: the full table top-user reports cut from."""
     return cities.user_city_month_flow(_ledger(spark, data_dir), _profiles(spark, data_dir))
 
 
@@ -311,18 +336,24 @@ def city_balance_quantiles_approx_job(spark: SparkSession, data_dir: str, day: s
 
 
 def city_flow_concentration_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """month_start, city_id, n_users, total_flow, top_flow, top_share: flow carried by each city's top ``n`` users."""
     return cities.city_flow_concentration(_ledger(spark, data_dir), _profiles(spark, data_dir), n)
 
 
 def profile_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, n_rows, n_cities: users with several profile rows, counted more than once by city reports."""
     return cities.profile_conflicts(_profiles(spark, data_dir))
 
 
 def orphan_ledger_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, n_rows, total_purchase, total_redeem: ledger users without a profile, who drop out of city reports."""
     return cities.orphan_ledger_users(_ledger(spark, data_dir), _profiles(spark, data_dir))
 
 
-def flow_forecast_by_city_job(spark: SparkSession, data_dir: str, start: str = "2014-09-01", end: str = "2014-09-30") -> DataFrame:
+def flow_forecast_by_city_job(
+    spark: SparkSession, data_dir: str, start: str = "2014-09-01", end: str = "2014-09-30"
+) -> DataFrame:
+    """city_id, report_date, total_purchase, total_redeem: each city's trend lines extrapolated over [start, end]."""
     daily = cities.city_daily_totals(_ledger(spark, data_dir), _profiles(spark, data_dir))
     return forecast.flow_forecast_by_city(daily, start, end)
 
@@ -341,6 +372,7 @@ def weekday_avg_yield_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def yield_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, daily_yield, yield_7d: yield rows left out of the weekday yield means."""
     return yields.yield_rejects(_yields(spark, data_dir))
 
 
@@ -350,27 +382,33 @@ def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_yield_flow_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """weekday, avg_daily_yield, avg_yield_7d, avg_purchase, avg_redeem: the paired weekday profile."""
     return _profile(spark, data_dir)
 
 
 def yield_flow_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """yield_metric, flow_metric, n, pearson_r: weekday yield means against weekday flow means."""
     return yields.yield_flow_correlation(_profile(spark, data_dir))
 
 
 def correlation_p_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """yield_metric, flow_metric, n, pearson_r, p_value: the weekday correlations with their two-sided p-values."""
     return yields.correlation_p_value_table(_profile(spark, data_dir))
 
 
 def yield_flow_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """yield_metric, flow_metric, n, slope, intercept, r2, p_value: flow means regressed on yield means."""
     return yields.yield_flow_regression(_profile(spark, data_dir))
 
 
 def daily_yield_flow_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """yield_metric, flow_metric, n, pearson_r: yields against flows at the daily grain."""
     daily = ledger.daily_totals(_ledger(spark, data_dir))
     return yields.daily_yield_flow_correlation(daily, _yields(spark, data_dir))
 
 
 def yield_flow_lagged_correlation_job(spark: SparkSession, data_dir: str, max_lag: int = 7) -> DataFrame:
+    """lag_days, yield_metric, flow_metric, n, pearson_r: yields against flows 0 to ``max_lag`` days later."""
     daily = ledger.daily_totals(_ledger(spark, data_dir))
     return yields.yield_flow_lagged_correlation(daily, _yields(spark, data_dir), max_lag)
 
@@ -399,10 +437,12 @@ def flow_forecast_job(
 
 
 def flow_trend_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """measure, n_days, slope, intercept: the least-squares trend lines of daily purchases and redemptions."""
     return forecast.flow_trend_model(ledger.daily_totals(_ledger(spark, data_dir)))
 
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str, min_history: int = 60) -> DataFrame:
+    """month_start, measure, n_days, mae: error of each month's forecast fitted on earlier days only."""
     return forecast.forecast_backtest(ledger.daily_totals(_ledger(spark, data_dir)), min_history)
 
 
@@ -419,10 +459,12 @@ def ledger_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ledger_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_id, file_name, line_no, line, reason: export lines that are neither headers nor valid rows."""
     return ingest.ledger_rejects(_lines(spark, data_dir))
 
 
 def ledger_ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, headers, accepted lines, rejects by reason and the accepted date range."""
     return ingest.ledger_ingest_summary(_lines(spark, data_dir))
 
 
@@ -449,32 +491,40 @@ def headline_top_words_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stop_word_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """word: the normalised, distinct stop words that headline word counts leave out."""
     return news.stop_word_list(_stop_words(spark, data_dir))
 
 
 def headline_token_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """headline_id, field, position, word: one row per kept token of the headline feed."""
     return news.headline_token_rows(_headlines(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def ticker_daily_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """stock, publish_date, mentions: headline rows per ticker and publication date."""
     return news.ticker_daily_mentions(_headlines(spark, data_dir))
 
 
 def ticker_monthly_top_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """month_start, rank, stock, mentions: the ``k`` most mentioned tickers of each month."""
     return news.ticker_monthly_top(_headlines(spark, data_dir), k)
 
 
 def ticker_top_words_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """stock, rank, word, occurrences: each ticker's ``k`` most frequent headline words."""
     return news.ticker_top_words(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)
 
 
 def word_headline_frequency_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """rank, word, n_headlines, occurrences: words found in the most distinct headlines."""
     return news.word_headline_frequency(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)
 
 
 def duplicate_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """headline, n_ids, n_stocks: headline texts published under several story ids."""
     return news.duplicate_headlines(_headlines(spark, data_dir))
 
 
 def approx_top_words_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """rank, word, est_occurrences: the top ``k`` words from bounded-memory summaries."""
     return news.approx_top_words(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)

@@ -52,7 +52,9 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:
     return [r[key] for r in heavy]
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot: list, salts: int = 32, how: str = "inner") -> DataFrame:
+def salted_join(
+    big: DataFrame, small: DataFrame, key: str, hot: list, salts: int = 32, how: str = "inner"
+) -> DataFrame:
     """Equi-join on ``key`` that spreads each hot key of ``big`` over ``salts`` tasks.
 
     Rows of ``big`` with a hot key get a salt from a hash of the whole row

@@ -26,12 +26,20 @@ def _long(daily: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, "x", "_m.measure", "_m.y")
 
 
+def _sums(prefix: str) -> list:
+    return [F.col(prefix + name) for name in ("n", "sx", "sy", "sxy", "sxx")]
+
+
 def _fit(stats: DataFrame, prefix: str = "") -> DataFrame:
-    p = prefix
-    slope, intercept = line_from_sums(F.col(p + "n"), F.col(p + "sx"), F.col(p + "sy"), F.col(p + "sxy"), F.col(p + "sxx"))
+    slope, intercept = line_from_sums(*_sums(prefix))
     return stats.withColumn("slope", slope).withColumn("intercept", intercept)
 
 
+def trend_value(slope, intercept, x):
+    """The line's value at ``x`` truncated toward zero; null when there is no line."""
+    return F.when(slope.isNotNull(), (intercept + slope * x).cast("bigint"))
+
+
 def flow_trend_model(daily: DataFrame) -> DataFrame:
     """measure, n_days, slope, intercept for both measures."""
     stats = _long(daily, []).groupBy("measure").agg(*line_sums(F.col("x"), F.col("y")))
@@ -50,20 +58,14 @@ def _forecast(daily: DataFrame, keys: list[str], start: str, end: str) -> DataFr
     stats = daily.groupBy(*keys).agg(
         *[a for m in MEASURES for a in line_sums(epoch_day("report_date"), F.col(m), prefix=m + "_")]
     )
+    lines = []
     for m in MEASURES:
-        slope, intercept = line_from_sums(
-            F.col(m + "_n"), F.col(m + "_sx"), F.col(m + "_sy"), F.col(m + "_sxy"), F.col(m + "_sxx")
-        )
-        stats = stats.withColumn(m + "_slope", slope).withColumn(m + "_intercept", intercept)
+        slope, intercept = line_from_sums(*_sums(m + "_"))
+        lines += [slope.alias(m + "_slope"), intercept.alias(m + "_intercept")]
     days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)), F.expr("INTERVAL 1 DAY")))
-    spread = stats.select(*keys, *[c for m in MEASURES for c in (m + "_slope", m + "_intercept")], days.alias("report_date"))
+    spread = stats.select(*keys, *lines, days.alias("report_date"))
     x = epoch_day("report_date")
-    out = [
-        F.when(
-            F.col(m + "_slope").isNotNull(), (F.col(m + "_intercept") + F.col(m + "_slope") * x).cast("bigint")
-        ).alias(m)
-        for m in MEASURES
-    ]
+    out = [trend_value(F.col(m + "_slope"), F.col(m + "_intercept"), x).alias(m) for m in MEASURES]
     return spread.select(*keys, "report_date", *out)
 
 
@@ -93,10 +95,9 @@ def forecast_backtest(daily: DataFrame, min_history: int = 60) -> DataFrame:
         *[F.sum(c).over(earlier).alias("h_" + c) for c in ("n", "sx", "sy", "sxy", "sxx")],
     ).filter(F.col("h_n") >= min_history)
     models = _fit(history, prefix="h_").select("month_start", "measure", "slope", "intercept")
+    predicted = trend_value(F.col("slope"), F.col("intercept"), F.col("x"))
     scored = rows.join(models, ["month_start", "measure"]).select(
-        "month_start",
-        "measure",
-        F.abs(F.when(F.col("slope").isNotNull(), (F.col("intercept") + F.col("slope") * F.col("x")).cast("bigint")) - F.col("y")).alias("err"),
+        "month_start", "measure", F.abs(predicted - F.col("y")).alias("err")
     )
     return (
         scored.groupBy("month_start", "measure")

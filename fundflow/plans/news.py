@@ -53,7 +53,9 @@ def ticker_mention_rank(headlines: DataFrame) -> DataFrame:
     return ranked.select("rank", "stock", "mentions").orderBy("rank")
 
 
-def word_rows(headlines: DataFrame, stop_words: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+def word_rows(
+    headlines: DataFrame, stop_words: DataFrame, fields: list[str], keep: list[str] | None = None
+) -> DataFrame:
     """One row per kept token: the ``keep`` columns plus ``field`` and ``word``."""
     keep = keep or []
     per_field = [F.struct(F.lit(f).alias("field"), candidate_words(f).alias("tokens")) for f in fields]

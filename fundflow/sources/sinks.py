@@ -26,7 +26,9 @@ def _ordered(df: DataFrame, order_by: list | None, single_file: bool) -> DataFra
     return df
 
 
-def write_lines(df: DataFrame, path: str, line: Column, order_by: list | None = None, single_file: bool = False) -> None:
+def write_lines(
+    df: DataFrame, path: str, line: Column, order_by: list | None = None, single_file: bool = False
+) -> None:
     """Write one formatted text line per row."""
     _ordered(df, order_by, single_file).select(line.alias("value")).write.text(path)
 
