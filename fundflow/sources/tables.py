@@ -7,7 +7,9 @@ the rest at the Parquet reader and push filters into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fundflow.schemas import TABLES
 
@@ -28,6 +30,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
+def _stream_schema(spark: SparkSession, path: str, name: str):
+    """The schema of the files already delivered, else the declared one.
+
+    Taking it from the files keeps, for example, a time-zone-aware load time
+    readable; the declared schema serves a stream that starts before any file.
+    """
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException:
+        return TABLES[name]
+    return T.StructType([found[f.name] if f.name in found.names else f for f in TABLES[name].fields])
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -40,10 +55,9 @@ def stream_table(
     given as a glob whose last character is a one-letter class; it matches the
     table itself whether that is a single file or a folder of part files.
     """
-    schema = TABLES[name]
     path = table_path(data_dir, name)
     pattern = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(_stream_schema(spark, path, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(pattern)

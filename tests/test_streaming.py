@@ -122,3 +122,12 @@ def test_background_mode_keeps_running_until_stopped(spark, parts, tmp_path):
         assert _rows(running) == _rows(expected)
     finally:
         query.stop()
+
+
+def test_stream_starts_before_any_file_and_picks_up_later_ones(spark, parts, tmp_path):
+    data_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(f"{data_dir}/fund_ledger.parquet")
+    assert stream_jobs.daily_flow_stream(spark, data_dir, out_dir=out).count() == 0
+    _deliver(parts, "fund_ledger", data_dir, 99)
+    got = stream_jobs.daily_flow_stream(spark, data_dir, out_dir=out)
+    assert _rows(got) == _rows(ledger.daily_flow(spark.read.parquet(f"{parts}/fund_ledger")))
