@@ -55,4 +55,7 @@ def write_csv(
 ) -> None:
     """Write CSV with or without a header line."""
     staged = _ordered(df, order_by, single_file)
-    staged.write.option("header", header).option("escape", '"').csv(path)
+    writer = staged.write.option("header", header).option("escape", '"')
+    # Keep values exactly as they are; the CSV writer trims by default.
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.csv(path)
