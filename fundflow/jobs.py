@@ -99,15 +99,11 @@ def read_keyed_daily(spark: SparkSession, path: str, outflow_name: str = "total_
 def daily_flow_from_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily totals straight from raw export lines, written as keyed text."""
     out = _out(spark, "daily_flow_from_lines", out_dir)
+    lines = _lines(spark, data_dir)
     # Rejected lines are set aside; classifying again for the sums is cheaper
     # than caching the raw lines between the two passes.
-    classified = ingest.classify_lines(_lines(spark, data_dir))
-    ingest.rejected_rows(classified).write.parquet(f"{out}/rejected_lines")
-    daily = ingest.accepted_rows(classified).groupBy("report_date").agg(
-        F.sum("total_purchase_amt").cast("bigint").alias("total_purchase"),
-        F.sum("total_redeem_amt").cast("bigint").alias("total_redeem"),
-    )
-    _keyed_daily_lines(daily, f"{out}/daily_flow", "total_redeem")
+    ingest.rejected_rows(ingest.classify_lines(lines)).write.parquet(f"{out}/rejected_lines")
+    _keyed_daily_lines(ingest.daily_flow_from_lines(lines), f"{out}/daily_flow", "total_redeem")
     return read_keyed_daily(spark, f"{out}/daily_flow").orderBy("report_date")
 
 
