@@ -12,10 +12,17 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Eight digits with a year from 0001 on.
+COMPACT_DATE = "^(?!0000)[0-9]{8}$"
+
+
 def parse_compact_date(c: Column | str) -> Column:
-    """``yyyyMMdd`` text to DATE; null unless it is 8 digits naming a real day."""
+    """``yyyyMMdd`` text to DATE; null unless it is 8 digits naming a real day.
+
+    The calendar has no year 0, so ``0000....`` is never a real day.
+    """
     c = col(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(COMPACT_DATE), F.try_to_date(c, "yyyyMMdd"))
 
 
 def compact_date(c: Column | str) -> Column:

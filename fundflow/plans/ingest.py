@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.functions.dates import parse_compact_date
 from fundflow.functions.numbers import parse_integer
 from fundflow.schemas import LEDGER_AMOUNTS
 from fundflow.sources.text import split_fields
@@ -28,7 +29,7 @@ _INT = " *-?[0-9]{1,18} *"
 _HEADER = "^user_id(,|$)"
 _AT_LEAST_TEN_FIELDS = "^([^,]*,){9}"
 _USER_ID = f"^{_INT},"
-_DATE_FIELD = "^[^,]*,[0-9]{8}(,|$)"
+_DATE_FIELD = "^[^,]*,(?!0000)[0-9]{8}(,|$)"
 _AMOUNTS = f"^[^,]*,[^,]*(,({_INT})?){{8}}(,|$)"
 
 
@@ -66,7 +67,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.select(
         *staged.columns,
         parse_integer(field(0)).alias("user_id"),
-        F.try_to_date(field(1), "yyyyMMdd").alias("report_date"),
+        parse_compact_date(field(1)).alias("report_date"),
         *typed,
     )
 
@@ -132,7 +133,7 @@ c AS (
       WHEN f[1] = 'user_id' THEN 'header'
       WHEN len(f) < 10 THEN 'short'
       WHEN NOT regexp_full_match(f[1], ' *-?[0-9]{1,18} *') THEN 'bad_user_id'
-      WHEN NOT regexp_full_match(f[2], '[0-9]{8}') OR try_strptime(f[2], '%Y%m%d') IS NULL THEN 'bad_date'
+      WHEN NOT regexp_full_match(f[2], '[0-9]{8}') OR f[2] LIKE '0000%' OR try_strptime(f[2], '%Y%m%d') IS NULL THEN 'bad_date'
       WHEN len(list_filter(f[3:10], lambda v: NOT (v = '' OR regexp_full_match(v, ' *-?[0-9]{1,18} *')))) > 0 THEN 'bad_amount'
       ELSE 'accepted'
     END AS status
