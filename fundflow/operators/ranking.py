@@ -21,6 +21,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     checkpoint folder: that fixes the partition boundaries (sampled at run
     time) and the row order, so the per-partition counts and the per-row
     numbers come from the same materialised data even if tasks are retried.
+
+    The result stays range-partitioned in rank order (every rank in partition
+    i is below every rank in partition i + 1), so ``sortWithinPartitions``
+    on the rank gives a total order without shuffling the ranked rows again.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)

@@ -50,7 +50,7 @@ def ticker_mentions(headlines: DataFrame) -> DataFrame:
 def ticker_mention_rank(headlines: DataFrame) -> DataFrame:
     """Every ticker ranked 1..n by mentions, ties by ticker in code-point order."""
     ranked = global_rank(ticker_mentions(headlines), [F.desc("mentions"), F.asc("stock")])
-    return ranked.select("rank", "stock", "mentions").orderBy("rank")
+    return ranked.select("rank", "stock", "mentions").sortWithinPartitions("rank")
 
 
 def word_rows(

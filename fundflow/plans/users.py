@@ -127,7 +127,7 @@ def user_total_flow(ledger: DataFrame) -> DataFrame:
 def user_flow_rank(ledger: DataFrame) -> DataFrame:
     """Every user ranked 1..n by total flow descending, then user_id."""
     ranked = global_rank(user_total_flow(ledger), [F.desc("total_flow"), F.asc("user_id")])
-    return ranked.select("rank", "user_id", "total_flow").orderBy("rank")
+    return ranked.select("rank", "user_id", "total_flow").sortWithinPartitions("rank")
 
 
 def month_user_flow(ledger: DataFrame) -> DataFrame:

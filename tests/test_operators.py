@@ -140,3 +140,11 @@ def test_candidate_word_regex_equals_split_and_filter(spark):
     got = df.select(candidate_words("t").alias("a"), F.filter(raw_tokens("t"), is_candidate_word).alias("b")).collect()
     for r in got:
         assert r.a == r.b or (r.a == [] and r.b is None)
+
+
+def test_global_rank_output_is_in_rank_order_without_a_final_shuffle(spark):
+    df = spark.range(5000).select((F.col("id") % 97).alias("v"), F.col("id").alias("k"))
+    ranked = global_rank(df, [F.desc("v"), F.asc("k")], partitions=6).sortWithinPartitions("rank")
+    assert [r["rank"] for r in ranked.collect()] == list(range(1, 5001))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" not in plan
