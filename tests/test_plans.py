@@ -39,3 +39,20 @@ def test_city_join_runs_on_per_user_rows(spark, data):
 def test_word_counts_stay_in_the_jvm(spark, data, analysis):
     p = plan(analysis(read_table(spark, data, "news_headlines"), read_table(spark, data, "stop_words")))
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+def test_top_words_use_a_bounded_top_k(spark, data):
+    df = news.headline_top_words(read_table(spark, data, "news_headlines"), read_table(spark, data, "stop_words"))
+    assert "TakeOrderedAndProject" in plan(df)
+
+
+def test_day_filter_reaches_the_scan_for_city_balances(spark, data):
+    df = cities.city_avg_balance(read_table(spark, data, "fund_ledger"), read_table(spark, data, "user_profiles"))
+    assert "EqualTo(report_date,2014-03-01)" in plan(df)
+
+
+def test_analyses_other_than_the_sketch_have_no_python(spark, data):
+    ledger_table = read_table(spark, data, "fund_ledger")
+    for df in [users.user_flow_rank(ledger_table), users.monthly_retention(ledger_table), ledger.ledger_duplicate_keys(ledger_table)]:
+        p = plan(df)
+        assert "Python" not in p and "ArrowEval" not in p
