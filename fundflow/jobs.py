@@ -19,7 +19,7 @@ from fundflow.functions.numbers import fixed2
 from fundflow.operators.joins import hot_keys
 from fundflow.plans import cities, forecast, ingest, ledger, news, users, yields
 from fundflow.sources.sinks import write_csv, write_keyed_text, write_lines
-from fundflow.sources.tables import read_table
+from fundflow.sources.tables import read_table, spread_small_scan
 from fundflow.sources.text import read_keyed_text
 
 
@@ -39,6 +39,11 @@ def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_headlines")
 
 
+def _headlines_to_tokenise(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Tokenising is the heavy part of the word jobs; keep all cores busy.
+    return spread_small_scan(_headlines(spark, data_dir))
+
+
 def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
 
@@ -479,7 +484,7 @@ def ticker_mention_rank_job(spark: SparkSession, data_dir: str, out_dir: str | N
 def headline_top_words_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """Top headline words written as ``rank:word<TAB>occurrences`` lines."""
     out = _out(spark, "headline_top_words", out_dir)
-    result = news.headline_top_words(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)
+    result = news.headline_top_words(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir), k)
     stored = _store(result, f"{out}/table", ["rank"])
     line = F.format_string("%d:%s\t%d", F.col("rank"), F.col("word"), F.col("occurrences"))
     write_lines(stored, f"{out}/report", line, order_by=["rank"], single_file=True)
@@ -493,7 +498,7 @@ def stop_word_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_token_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """headline_id, field, position, word: one row per kept token of the headline feed."""
-    return news.headline_token_rows(_headlines(spark, data_dir), _stop_words(spark, data_dir))
+    return news.headline_token_rows(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def ticker_daily_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,12 +513,12 @@ def ticker_monthly_top_job(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def ticker_top_words_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """stock, rank, word, occurrences: each ticker's ``k`` most frequent headline words."""
-    return news.ticker_top_words(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)
+    return news.ticker_top_words(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir), k)
 
 
 def word_headline_frequency_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """rank, word, n_headlines, occurrences: words found in the most distinct headlines."""
-    return news.word_headline_frequency(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)
+    return news.word_headline_frequency(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir), k)
 
 
 def duplicate_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,4 +528,4 @@ def duplicate_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """rank, word, est_occurrences: the top ``k`` words from bounded-memory summaries."""
-    return news.approx_top_words(_headlines(spark, data_dir), _stop_words(spark, data_dir), k)
+    return news.approx_top_words(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir), k)

@@ -7,7 +7,7 @@ the rest at the Parquet reader and push filters into it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,6 +43,25 @@ def _stream_schema(spark: SparkSession, path: str, name: str):
     return T.StructType([found[f.name] if f.name in found.names else f for f in TABLES[name].fields])
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as a single row group scans as one task, so CPU-heavy
+    per-row work right after the scan (tokenising text) would use one core.
+    Such a small input is round-robin repartitioned over the default
+    parallelism first; an input that already scans in enough tasks, as any
+    large table does, is returned unchanged and costs no shuffle.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except (PySparkException, AttributeError):
+        # Sessions without RDD access (Spark Connect) scan as they are.
+        return df
+    return df.repartition(cores) if parts < cores else df
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
