@@ -148,3 +148,24 @@ def test_global_rank_output_is_in_rank_order_without_a_final_shuffle(spark):
     assert [r["rank"] for r in ranked.collect()] == list(range(1, 5001))
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "Exchange rangepartitioning" not in plan
+
+
+def test_spread_small_scan_only_touches_small_inputs(spark):
+    from fundflow.sources.tables import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small_scan(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_small_scan(many) is many
+
+
+def test_broadcast_if_small_checks_the_size(spark):
+    from fundflow.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(100)
+    left = spark.range(1000).withColumnRenamed("id", "k")
+    plan_small = left.join(broadcast_if_small(small, 50).withColumnRenamed("id", "k"), "k")._jdf.queryExecution().logical().toString()
+    plan_big = left.join(broadcast_if_small(big, 50).withColumnRenamed("id", "k"), "k")._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
