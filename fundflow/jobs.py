@@ -437,6 +437,13 @@ def flow_forecast_job(
     )
 
 
+def flow_forecast_weekday_job(
+    spark: SparkSession, data_dir: str, start: str = "2014-09-01", end: str = "2014-09-30"
+) -> DataFrame:
+    """report_date, total_purchase, total_redeem: trend plus mean weekday residual over [start, end]."""
+    return forecast.flow_forecast_weekday(ledger.daily_totals(_ledger(spark, data_dir)), start, end)
+
+
 def flow_trend_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """measure, n_days, slope, intercept: the least-squares trend lines of daily purchases and redemptions."""
     return forecast.flow_trend_model(ledger.daily_totals(_ledger(spark, data_dir)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import as_date, epoch_day, month_start
+from fundflow.functions.dates import as_date, epoch_day, month_start, weekday_name
 from fundflow.operators.stats import line_from_sums, line_sums
 
 #: The two measures a daily-totals table carries.
@@ -106,6 +106,62 @@ def forecast_backtest(daily: DataFrame, min_history: int = 60) -> DataFrame:
     )
 
 
+def flow_forecast_weekday(daily: DataFrame, start: str = "2014-09-01", end: str = "2014-09-30") -> DataFrame:
+    """The straight-line trend plus each weekday's mean residual, for every day of [start, end].
+
+    The trend is the line of ``flow_trend_model``; a weekday's adjustment is
+    the mean of (actual - trend) over the daily rows falling on that weekday,
+    0 for a weekday without history.  Values are truncated toward zero; a
+    measure is null when the trend is (fewer than two distinct dates).  The
+    whole-table sums run as one window over the daily rows (one row per
+    calendar day), so no model row has to be joined back.
+    """
+    everything = Window.partitionBy("measure")
+    rows = _long(daily, ["report_date"])
+    stats = rows.select(
+        "report_date",
+        "measure",
+        "x",
+        "y",
+        *[F.sum(c).over(everything).alias(name) for c, name in _window_sums(F.col("x"), F.col("y"))],
+    )
+    slope, intercept = line_from_sums(*_sums(""))
+    fitted = stats.select("report_date", "measure", "y", slope.alias("slope"), intercept.alias("intercept"), "x")
+    by_weekday = fitted.groupBy("measure", weekday_name("report_date").alias("weekday")).agg(
+        F.first("slope").alias("slope"),
+        F.first("intercept").alias("intercept"),
+        F.avg(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))).alias("adjust"),
+    )
+    days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)), F.expr("INTERVAL 1 DAY")))
+    spread = by_weekday.select("measure", "weekday", "slope", "intercept", "adjust", days.alias("report_date"))
+    on_weekday = spread.filter(weekday_name("report_date") == F.col("weekday"))
+    x = epoch_day("report_date")
+    value = F.when(F.col("slope").isNotNull(), (F.col("intercept") + F.col("slope") * x + F.col("adjust")).cast("bigint"))
+    predicted = on_weekday.select("report_date", "measure", value.alias("v"))
+    wide = predicted.groupBy("report_date").pivot("measure", MEASURES).agg(F.first("v"))
+    # A weekday with no history predicts the plain trend.
+    trend = _forecast(daily, [], start, end).select(
+        "report_date", *[F.col(m).alias("trend_" + m) for m in MEASURES]
+    )
+    return (
+        trend.join(wide, "report_date", "left")
+        .select("report_date", *[F.coalesce(F.col(m), F.col("trend_" + m)).alias(m) for m in MEASURES])
+        .orderBy("report_date")
+    )
+
+
+def _window_sums(x, y):
+    xd = x.cast("decimal(38,0)")
+    yd = y.cast("decimal(38,0)")
+    return [
+        (F.when(y.isNotNull(), F.lit(1)), "n"),
+        (F.when(y.isNotNull(), xd), "sx"),
+        (yd, "sy"),
+        (xd * yd, "sxy"),
+        (F.when(y.isNotNull(), xd * xd), "sxx"),
+    ]
+
+
 # Reference SQL (DuckDB) over views named like the tables, using the
 # engine's own least-squares aggregates.
 
@@ -169,3 +225,16 @@ SELECT f.month_start, 'total_redeem', COUNT(*),
 FROM fits f JOIN dm t ON t.month_start = f.month_start GROUP BY 1, 2
 ORDER BY 1, 2"""
 )
+
+FLOW_FORECAST_WEEKDAY_SQL = (
+    "WITH " + _DAILY_X
+    + """, m AS (SELECT regr_slope(tp, x) AS sp, regr_intercept(tp, x) AS ip,
+                  regr_slope(tr, x) AS sr, regr_intercept(tr, x) AS ir FROM d),
+w AS (SELECT dayname(d.report_date) AS weekday, AVG(d.tp - (m.ip + m.sp * d.x)) AS ap, AVG(d.tr - (m.ir + m.sr * d.x)) AS ar
+      FROM d, m GROUP BY 1),
+g AS (SELECT CAST(s AS DATE) AS report_date FROM generate_series(DATE '2014-09-01', DATE '2014-09-30', INTERVAL 1 DAY) t(s))
+SELECT g.report_date,
+       CAST(trunc(ip + sp * datediff('day', DATE '1970-01-01', g.report_date) + COALESCE(w.ap, 0)) AS BIGINT) AS total_purchase,
+       CAST(trunc(ir + sr * datediff('day', DATE '1970-01-01', g.report_date) + COALESCE(w.ar, 0)) AS BIGINT) AS total_redeem
+FROM g CROSS JOIN m LEFT JOIN w ON w.weekday = dayname(g.report_date) ORDER BY 1"""
+)

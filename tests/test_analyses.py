@@ -247,3 +247,22 @@ def test_regression_on_constant_and_short_profiles(spark):
     assert constant_yield.slope is None and constant_yield.intercept is None and constant_yield.r2 is None
     short = yields.yield_flow_correlation(profile.limit(1)).collect()
     assert len(short) == 4 and all(r.n == 1 and r.pearson_r is None for r in short)
+
+
+def test_flow_forecast_weekday_matches_brute_force(spark, data_root):
+    from fundflow.sources import read_table
+
+    daily = ledger.daily_totals(read_table(spark, f"{data_root}/sf0.01", "fund_ledger")).collect()
+    got = {r.report_date: r for r in forecast.flow_forecast_weekday(spark.createDataFrame(daily), "2014-09-01", "2014-09-14").collect()}
+    epoch = dt.date(1970, 1, 1)
+    x = np.array([(r.report_date - epoch).days for r in daily], dtype=float)
+    weekdays = [r.report_date.weekday() for r in daily]
+    for measure in ("total_purchase", "total_redeem"):
+        y = np.array([getattr(r, measure) for r in daily], dtype=float)
+        slope, intercept = np.polyfit(x, y, 1)
+        resid = y - (intercept + slope * x)
+        adjust = {w: resid[[i for i, d in enumerate(weekdays) if d == w]].mean() for w in set(weekdays)}
+        for day, row in got.items():
+            exact = intercept + slope * (day - epoch).days + adjust.get(day.weekday(), 0.0)
+            assert abs(getattr(row, measure) - math.trunc(exact)) <= (1 if abs(exact - round(exact)) < 1e-6 * abs(exact) else 0)
+    assert sorted(got) == [dt.date(2014, 9, d) for d in range(1, 15)]
