@@ -444,6 +444,11 @@ def flow_forecast_weekday_job(
     return forecast.flow_forecast_weekday(ledger.daily_totals(_ledger(spark, data_dir)), start, end)
 
 
+def forecast_backtest_weekday_job(spark: SparkSession, data_dir: str, min_history: int = 60) -> DataFrame:
+    """month_start, measure, n_days, mae: monthly error of the weekday-adjusted forecast from earlier days only."""
+    return forecast.forecast_backtest_weekday(ledger.daily_totals(_ledger(spark, data_dir)), min_history)
+
+
 def flow_trend_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """measure, n_days, slope, intercept: the least-squares trend lines of daily purchases and redemptions."""
     return forecast.flow_trend_model(ledger.daily_totals(_ledger(spark, data_dir)))

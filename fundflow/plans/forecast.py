@@ -135,8 +135,8 @@ def flow_forecast_weekday(daily: DataFrame, start: str = "2014-09-01", end: str
     days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)), F.expr("INTERVAL 1 DAY")))
     spread = by_weekday.select("measure", "weekday", "slope", "intercept", "adjust", days.alias("report_date"))
     on_weekday = spread.filter(weekday_name("report_date") == F.col("weekday"))
-    x = epoch_day("report_date")
-    value = F.when(F.col("slope").isNotNull(), (F.col("intercept") + F.col("slope") * x + F.col("adjust")).cast("bigint"))
+    trend = F.col("intercept") + F.col("slope") * epoch_day("report_date")
+    value = F.when(F.col("slope").isNotNull(), (trend + F.col("adjust")).cast("bigint"))
     predicted = on_weekday.select("report_date", "measure", value.alias("v"))
     wide = predicted.groupBy("report_date").pivot("measure", MEASURES).agg(F.first("v"))
     # A weekday with no history predicts the plain trend.
@@ -150,6 +150,62 @@ def flow_forecast_weekday(daily: DataFrame, start: str = "2014-09-01", end: str
     )
 
 
+def forecast_backtest_weekday(daily: DataFrame, min_history: int = 60) -> DataFrame:
+    """``forecast_backtest`` for the weekday-adjusted forecast of ``flow_forecast_weekday``.
+
+    A weekday's mean residual over the history is mean(y) - intercept -
+    slope * mean(x) over that weekday's rows, so per-(month, weekday) counts
+    and sums accumulated over earlier months are enough; no history is
+    re-read per test month.
+    """
+    rows = _long(daily, ["report_date"]).select(
+        "*", month_start("report_date").alias("month_start"), weekday_name("report_date").alias("weekday")
+    )
+    earlier = Window.partitionBy("measure").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    monthly = rows.groupBy("month_start", "measure").agg(*line_sums(F.col("x"), F.col("y")))
+    history = monthly.select(
+        "month_start", "measure", *[F.sum(c).over(earlier).alias("h_" + c) for c in ("n", "sx", "sy", "sxy", "sxx")]
+    ).filter(F.col("h_n") >= min_history)
+    models = _fit(history, prefix="h_").select("month_start", "measure", "slope", "intercept")
+    per_weekday = rows.groupBy("month_start", "measure", "weekday").agg(
+        F.count("y").alias("wn"),
+        F.sum(F.col("x").cast("decimal(38,0)")).alias("wsx"),
+        F.sum(F.col("y").cast("decimal(38,0)")).alias("wsy"),
+    )
+    # Each scored row finds its weekday's history in the cell of its own month
+    # and weekday; a weekday without earlier rows gets no adjustment.
+    earlier_w = Window.partitionBy("measure", "weekday").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    weekday_history = per_weekday.select(
+        "month_start",
+        "measure",
+        "weekday",
+        *[F.sum(c).over(earlier_w).alias("h" + c) for c in ("wn", "wsx", "wsy")],
+    )
+    scored = (
+        rows.join(models, ["month_start", "measure"])
+        .join(weekday_history, ["month_start", "measure", "weekday"], "left")
+        .withColumn(
+            "adjust",
+            F.coalesce(
+                F.when(
+                    F.col("hwn") > 0,
+                    (F.col("hwsy").cast("double") - F.col("slope") * F.col("hwsx").cast("double")) / F.col("hwn")
+                    - F.col("intercept"),
+                ),
+                F.lit(0.0),
+            ),
+        )
+    )
+    trend = F.col("intercept") + F.col("slope") * F.col("x")
+    value = F.when(F.col("slope").isNotNull(), (trend + F.col("adjust")).cast("bigint"))
+    return (
+        scored.select("month_start", "measure", F.abs(value - F.col("y")).alias("err"))
+        .groupBy("month_start", "measure")
+        .agg(F.count(F.lit(1)).alias("n_days"), F.avg("err").alias("mae"))
+        .orderBy("month_start", "measure")
+    )
+
+
 def _window_sums(x, y):
     xd = x.cast("decimal(38,0)")
     yd = y.cast("decimal(38,0)")
@@ -238,3 +294,27 @@ SELECT g.report_date,
        CAST(trunc(ir + sr * datediff('day', DATE '1970-01-01', g.report_date) + COALESCE(w.ar, 0)) AS BIGINT) AS total_redeem
 FROM g CROSS JOIN m LEFT JOIN w ON w.weekday = dayname(g.report_date) ORDER BY 1"""
 )
+
+FORECAST_BACKTEST_WEEKDAY_SQL = (
+    "WITH " + _DAILY_X
+    + """, dm AS (SELECT *, CAST(date_trunc('month', report_date) AS DATE) AS month_start, dayname(report_date) AS weekday FROM d),
+months AS (SELECT DISTINCT month_start FROM dm),
+fits AS (
+  SELECT m.month_start, regr_slope(h.tp, h.x) AS sp, regr_intercept(h.tp, h.x) AS ip,
+         regr_slope(h.tr, h.x) AS sr, regr_intercept(h.tr, h.x) AS ir
+  FROM months m JOIN dm h ON h.report_date < m.month_start
+  GROUP BY m.month_start HAVING COUNT(*) >= 60),
+adj AS (
+  SELECT f.month_start, h.weekday, AVG(h.tp - (f.ip + f.sp * h.x)) AS ap, AVG(h.tr - (f.ir + f.sr * h.x)) AS ar
+  FROM fits f JOIN dm h ON h.report_date < f.month_start GROUP BY 1, 2)
+SELECT f.month_start, 'total_purchase' AS measure, COUNT(*) AS n_days,
+       AVG(abs(CAST(trunc(f.ip + f.sp * t.x + COALESCE(a.ap, 0)) AS BIGINT) - CAST(t.tp AS BIGINT))) AS mae
+FROM fits f JOIN dm t ON t.month_start = f.month_start
+LEFT JOIN adj a ON a.month_start = f.month_start AND a.weekday = t.weekday GROUP BY 1, 2
+UNION ALL
+SELECT f.month_start, 'total_redeem', COUNT(*),
+       AVG(abs(CAST(trunc(f.ir + f.sr * t.x + COALESCE(a.ar, 0)) AS BIGINT) - CAST(t.tr AS BIGINT)))
+FROM fits f JOIN dm t ON t.month_start = f.month_start
+LEFT JOIN adj a ON a.month_start = f.month_start AND a.weekday = t.weekday GROUP BY 1, 2
+ORDER BY 1, 2"""
+)

@@ -68,6 +68,7 @@ CASES = {
     "yield_flow_lagged_correlation": (jobs.yield_flow_lagged_correlation_job, yields.YIELD_FLOW_LAGGED_CORRELATION_SQL),
     "city_flow_concentration": (jobs.city_flow_concentration_job, cities.CITY_FLOW_CONCENTRATION_SQL),
     "flow_forecast_weekday": (jobs.flow_forecast_weekday_job, forecast.FLOW_FORECAST_WEEKDAY_SQL),
+    "forecast_backtest_weekday": (jobs.forecast_backtest_weekday_job, forecast.FORECAST_BACKTEST_WEEKDAY_SQL),
     "daily_flow_stream": (stream_jobs.daily_flow_stream, ledger.DAILY_FLOW_SQL),
     "city_daily_flow_stream": (stream_jobs.city_daily_flow_stream, cities.CITY_DAILY_FLOW_SQL),
     "monthly_active_users_stream": (stream_jobs.monthly_active_users_stream, users.MONTHLY_ACTIVE_USERS_SQL),
