@@ -266,3 +266,16 @@ def test_flow_forecast_weekday_matches_brute_force(spark, data_root):
             exact = intercept + slope * (day - epoch).days + adjust.get(day.weekday(), 0.0)
             assert abs(getattr(row, measure) - math.trunc(exact)) <= (1 if abs(exact - round(exact)) < 1e-6 * abs(exact) else 0)
     assert sorted(got) == [dt.date(2014, 9, d) for d in range(1, 15)]
+
+
+def test_long_stop_lists_take_the_join_path_with_the_same_result(spark, data_root):
+    from fundflow.sources import read_table
+
+    heads = read_table(spark, f"{data_root}/odd", "news_headlines")
+    short = read_table(spark, f"{data_root}/odd", "stop_words")
+    # The real list plus 2,500 made-up entries pushes it past the inline limit.
+    padding = spark.createDataFrame([(f"filler{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}",) for i in range(2500)], "word string")
+    long = short.unionByName(padding)
+    assert news.stop_set(long) is None and news.stop_set(short) is not None
+    assert sorted(news.word_counts(heads, long).collect()) == sorted(news.word_counts(heads, short).collect())
+    assert sorted(news.headline_token_rows(heads, long).collect()) == sorted(news.headline_token_rows(heads, short).collect())
