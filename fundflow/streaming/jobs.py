@@ -25,7 +25,13 @@ from fundflow.plans.news import TEXT_FIELDS, ticker_mentions, word_rows
 from fundflow.plans.users import active_rows
 from fundflow.schemas import INGESTED_LEDGER, LEDGER_REJECTS
 from fundflow.sources.tables import read_table, stream_table
-from fundflow.streaming.runner import latest_versions, run_available, run_update_stream, summed_partials
+from fundflow.streaming.runner import (
+    latest_versions,
+    publish_changes,
+    run_available,
+    run_update_stream,
+    summed_partials,
+)
 
 DAILY_FLOW = T.StructType(
     [
@@ -60,7 +66,8 @@ def daily_flow_stream(
     """
     changes, checkpoint = _dirs(spark, "daily_flow_stream", out_dir)
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
-    run_update_stream(daily_totals(ledger), changes, checkpoint, every, "daily_flow_stream")
+    totals = daily_totals(ledger)
+    run_update_stream(totals, changes, checkpoint, ["report_date"], DAILY_FLOW, every, "daily_flow_stream")
     return latest_versions(spark, changes, ["report_date"], DAILY_FLOW).orderBy("report_date")
 
 
@@ -82,8 +89,11 @@ def city_daily_flow_stream(
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
     profiles = read_table(spark, data_dir, "user_profiles")
 
+    keys = ["city_id", "report_date"]
+    publish = publish_changes(f"{out}/partials", keys, CITY_DAILY_FLOW, summed=True)
+
     def write(batch: DataFrame, epoch: int) -> None:
-        city_daily_totals(batch, profiles).write.mode("overwrite").parquet(f"{out}/partials/epoch={epoch}")
+        publish(city_daily_totals(batch, profiles), epoch)
 
     run_available(ledger.writeStream.foreachBatch(write), f"{out}/checkpoint", every, "city_daily_flow_stream")
     return summed_partials(spark, f"{out}/partials", ["city_id", "report_date"], CITY_DAILY_FLOW).orderBy(
@@ -102,7 +112,7 @@ def user_active_days_stream(
     changes, checkpoint = _dirs(spark, "user_active_days_stream", out_dir)
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
     counts = active_rows(ledger).groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days"))
-    run_update_stream(counts, changes, checkpoint, every, "user_active_days_stream")
+    run_update_stream(counts, changes, checkpoint, ["user_id"], USER_ACTIVE_DAYS, every, "user_active_days_stream")
     return latest_versions(spark, changes, ["user_id"], USER_ACTIVE_DAYS).orderBy(F.desc("active_days"), "user_id")
 
 
@@ -130,7 +140,7 @@ def monthly_active_users_stream(
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("days"))
     )
-    run_update_stream(days, changes, checkpoint, every, "monthly_active_users_stream")
+    run_update_stream(days, changes, checkpoint, ["user_id"], USER_MONTH_DAYS, every, "monthly_active_users_stream")
     per_user = latest_versions(spark, changes, ["user_id"], USER_MONTH_DAYS)
     return per_user.filter(F.col("days") >= min_days).agg(F.count(F.lit(1)).alias("active_users"))
 
@@ -145,7 +155,9 @@ def ticker_mentions_stream(
     """Running rows per ticker as the news feed arrives."""
     changes, checkpoint = _dirs(spark, "ticker_mentions_stream", out_dir)
     headlines = stream_table(spark, data_dir, "news_headlines", max_files_per_trigger)
-    run_update_stream(ticker_mentions(headlines), changes, checkpoint, every, "ticker_mentions_stream")
+    run_update_stream(
+        ticker_mentions(headlines), changes, checkpoint, ["stock"], TICKER_MENTIONS, every, "ticker_mentions_stream"
+    )
     return latest_versions(spark, changes, ["stock"], TICKER_MENTIONS).orderBy("stock")
 
 
@@ -161,7 +173,7 @@ def headline_words_stream(
     headlines = stream_table(spark, data_dir, "news_headlines", max_files_per_trigger)
     stop_words = read_table(spark, data_dir, "stop_words")
     counts = word_rows(headlines, stop_words, TEXT_FIELDS).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-    run_update_stream(counts, changes, checkpoint, every, "headline_words_stream")
+    run_update_stream(counts, changes, checkpoint, ["word"], WORD_COUNTS, every, "headline_words_stream")
     return latest_versions(spark, changes, ["word"], WORD_COUNTS).orderBy(F.desc("occurrences"), "word")
 
 

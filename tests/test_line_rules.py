@@ -19,7 +19,7 @@ FIELDS = [
 INTEGER = re.compile(r" *-?[0-9]{1,18} *")
 
 
-def reference(line: str):
+def by_the_rules(line: str):
     f = line.split(",")
     if f[0] == "user_id":
         return "header", None
@@ -57,7 +57,7 @@ def test_classification_matches_rules(spark, texts):
     df = spark.createDataFrame([(i, "f", i + 1, t) for i, t in enumerate(texts)], LEDGER_LINES)
     got = {r.line_id: r for r in ingest.classify_lines(df).collect()}
     for i, t in enumerate(texts):
-        kind, reason = reference(t)
+        kind, reason = by_the_rules(t)
         assert (got[i].kind, got[i].reason) == (kind, reason), t
         if kind == "accepted":
             row = got[i]

@@ -131,3 +131,32 @@ def test_stream_starts_before_any_file_and_picks_up_later_ones(spark, parts, tmp
     _deliver(parts, "fund_ledger", data_dir, 99)
     got = stream_jobs.daily_flow_stream(spark, data_dir, out_dir=out)
     assert _rows(got) == _rows(ledger.daily_flow(spark.read.parquet(f"{parts}/fund_ledger")))
+
+
+def test_snapshots_fold_many_batches(spark, parts, tmp_path, monkeypatch):
+    from fundflow.streaming import runner
+
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 2)
+    data_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _deliver(parts, "fund_ledger", data_dir, 99)
+    got = stream_jobs.daily_flow_stream(spark, data_dir, out_dir=out, max_files_per_trigger=1)
+    assert len(glob.glob(f"{out}/changes_snapshots/upto=*")) >= 2
+    assert _rows(got) == _rows(ledger.daily_flow(spark.read.parquet(f"{parts}/fund_ledger")))
+    # A replayed batch rewrites its snapshot from the earlier ones.
+    _drop_last_commit(out)
+    again = stream_jobs.daily_flow_stream(spark, data_dir, out_dir=out, max_files_per_trigger=1)
+    assert _rows(again) == _rows(got)
+
+
+def test_city_stream_snapshots_sum_partials(spark, parts, data_root, tmp_path, monkeypatch):
+    from fundflow.plans import cities
+    from fundflow.streaming import runner
+
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 2)
+    data_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.read.parquet(f"{data_root}/sf0.01/user_profiles.parquet").write.parquet(f"{data_dir}/user_profiles.parquet")
+    _deliver(parts, "fund_ledger", data_dir, 99)
+    got = stream_jobs.city_daily_flow_stream(spark, data_dir, out_dir=out, max_files_per_trigger=1)
+    assert glob.glob(f"{out}/partials_snapshots/upto=*")
+    profiles = spark.read.parquet(f"{data_dir}/user_profiles.parquet")
+    assert _rows(got) == _rows(cities.city_daily_flow(spark.read.parquet(f"{parts}/fund_ledger"), profiles))
