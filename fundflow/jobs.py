@@ -66,11 +66,14 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def write_daily_totals_csv(daily: DataFrame, path: str) -> None:
-    """Daily totals as CSV with a header, dates as ``yyyyMMdd``, in date order."""
+    """Daily totals as one CSV file with a header, dates as ``yyyyMMdd``, in date order.
+
+    One row per calendar day, so a single output file stays small at any scale.
+    """
     formatted = daily.select(
         compact_date("report_date").alias("report_date"), "total_purchase", "total_redeem"
     )
-    write_csv(formatted, path, header=True, order_by=["report_date"])
+    write_csv(formatted, path, header=True, order_by=["report_date"], single_file=True)
 
 
 def read_daily_totals_csv(spark: SparkSession, path: str) -> DataFrame:
