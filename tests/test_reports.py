@@ -81,3 +81,19 @@ def test_city_avg_balance_report_has_two_decimals(spark, scratch):
     result = jobs.city_avg_balance_job(spark, data, out_dir=f"{scratch}/out")
     assert [tuple(r) for r in result.collect()] == [(200, 700.0), (100, 117.33)]
     assert _lines(f"{scratch}/out/report") == ["city_id,avg_balance", "200,700.00", "100,117.33"]
+
+
+def test_command_line_runs_a_job(data_root, scratch):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "fundflow", "monthly_active_users", "--data", f"{data_root}/sf0.001", "--out", f"{scratch}/cli", "--master", "2"],
+        capture_output=True, text=True, timeout=600, env=env, cwd=scratch,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "active_users" in done.stdout
+    assert _lines(f"{scratch}/cli/report")[0].isdigit()
