@@ -24,15 +24,20 @@ STOP_LIST_INLINE_LIMIT = 2000
 TEXT_FIELDS = ["headline", "published", "stock"]
 
 
-def stop_word_list(stop_words: DataFrame) -> DataFrame:
-    """Distinct stop words: blanks and tabs stripped, lower-cased, empties dropped."""
+def normalised_stop_words(stop_words: DataFrame) -> DataFrame:
+    """Distinct stop words: blanks and tabs stripped, lower-cased, empties dropped; unordered."""
     words = stop_words.select(F.lower(strip_blanks("word")).alias("word"))
-    return words.filter(F.col("word") != "").distinct().orderBy("word")
+    return words.filter(F.col("word") != "").distinct()
+
+
+def stop_word_list(stop_words: DataFrame) -> DataFrame:
+    """The normalised stop list in word order."""
+    return normalised_stop_words(stop_words).orderBy("word")
 
 
 def stop_set(stop_words: DataFrame, limit: int = STOP_LIST_INLINE_LIMIT) -> list[str] | None:
     """The normalised stop words as a list, or None when there are more than ``limit``."""
-    words = stop_word_list(stop_words).limit(limit + 1).collect()
+    words = normalised_stop_words(stop_words).limit(limit + 1).collect()
     if len(words) > limit:
         return None
     return [r.word for r in words]
@@ -65,7 +70,7 @@ def word_rows(
     stops = stop_set(stop_words)
     if stops is not None:
         return tokens.filter(~F.col("word").isin(stops))
-    return tokens.join(broadcast_if_small(stop_word_list(stop_words)), "word", "left_anti")
+    return tokens.join(broadcast_if_small(normalised_stop_words(stop_words)), "word", "left_anti")
 
 
 def headline_token_rows(headlines: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def headline_token_rows(headlines: DataFrame, stop_words: DataFrame) -> DataFram
     tokens = (
         rows.select("_row", "headline_id", F.explode(F.array(*per_field)).alias("_f"))
         .select("_row", "headline_id", "_f.field", F.posexplode("_f.tokens").alias("_pos", "word"))
-        .join(broadcast_if_small(stop_word_list(stop_words)), "word", "left_anti")
+        .join(broadcast_if_small(normalised_stop_words(stop_words)), "word", "left_anti")
     )
     w = Window.partitionBy("_row", "field").orderBy("_pos")
     return tokens.select("headline_id", "field", F.row_number().over(w).cast("int").alias("position"), "word")

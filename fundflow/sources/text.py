@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundflow.functions.text import strip_blanks
+
 
 def split_fields(line: Column, sep: str = ",") -> Column:
     """All fields of a delimited line, empty ones included; quotes mean nothing."""
@@ -69,7 +71,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """A stop-word list, one entry per line, normalised like the table form."""
-    from fundflow.plans.news import stop_word_list
-
-    return stop_word_list(spark.read.text(path).select(F.col("value").alias("word")))
+    """A stop-word list file, one entry per line: stripped of blanks and tabs, lower-cased, distinct."""
+    words = spark.read.text(path).select(F.lower(strip_blanks("value")).alias("word"))
+    return words.filter(F.col("word") != "").distinct()

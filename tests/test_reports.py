@@ -97,3 +97,11 @@ def test_command_line_runs_a_job(data_root, scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     assert "active_users" in done.stdout
     assert _lines(f"{scratch}/cli/report")[0].isdigit()
+
+
+def test_stop_word_file_reader(spark, scratch):
+    with open(f"{scratch}/stop.txt", "w") as fh:
+        fh.write(" The\nTHE\nthe\t\n\n  \nof\n")
+    from fundflow.sources import read_stop_words
+
+    assert sorted(r.word for r in read_stop_words(spark, f"{scratch}/stop.txt").collect()) == ["of", "the"]
