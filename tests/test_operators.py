@@ -169,3 +169,23 @@ def test_broadcast_if_small_checks_the_size(spark):
     plan_small = left.join(broadcast_if_small(small, 50).withColumnRenamed("id", "k"), "k")._jdf.queryExecution().logical().toString()
     plan_big = left.join(broadcast_if_small(big, 50).withColumnRenamed("id", "k"), "k")._jdf.queryExecution().logical().toString()
     assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+
+
+def test_half_up_ratio_matches_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from fundflow.functions.numbers import round_half_up_ratio
+
+    rnd = random.Random(5)
+    # Totals near .xx5 boundaries, negative totals and huge totals.
+    cases = [(1005 + rnd.randrange(-3, 4), 1000) for _ in range(20)]
+    cases += [(rnd.randrange(-10**15, 10**15), rnd.randrange(1, 10**6)) for _ in range(200)]
+    cases += [(-2005, 1000), (2005, 1000), (1, 3), (2, 3), (0, 7), (5, 0)]
+    df = spark.createDataFrame(cases, "t long, n long")
+    got = [r.v for r in df.select(round_half_up_ratio(F.col("t"), F.col("n")).alias("v")).collect()]
+    for (t, n), v in zip(cases, got):
+        if n == 0:
+            assert v is None
+        else:
+            exact = (Decimal(t) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert v == float(exact), (t, n, v, exact)
