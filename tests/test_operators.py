@@ -189,3 +189,23 @@ def test_half_up_ratio_matches_decimal_arithmetic(spark):
         else:
             exact = (Decimal(t) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
             assert v == float(exact), (t, n, v, exact)
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    from fundflow.operators.joins import salted_join
+
+    big = spark.range(20000).select(F.lit(1).cast("long").alias("user_id"), F.col("id").alias("v"))
+    small = spark.createDataFrame([(1, "a")], "user_id long, city string")
+    # A shuffled join, as for a profile table too large to broadcast.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = salted_join(big, small, "user_id", [1], salts=16).select(F.spark_partition_id().alias("p"))
+        per_task = [r["count"] for r in joined.groupBy("p").count().collect()]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 20000
+    assert len(per_task) >= 4 and max(per_task) < 0.5 * 20000
