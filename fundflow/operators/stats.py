@@ -37,7 +37,7 @@ def line_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column)
     den = nd * sxx - sx * sx
     ok = den != F.lit(0)
     slope = F.when(ok, num.cast("double") / den.cast("double"))
-    # intercept = (sy * den - sx * num) / (n * den), evaluated in doubles from exact parts.
+    # The line passes through the means: intercept = (Σy - slope * Σx) / n.
     intercept = F.when(ok, (sy.cast("double") - slope * sx.cast("double")) / nd.cast("double"))
     return slope, intercept
 
