@@ -32,7 +32,9 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_lines")
+    # Every line is split and checked by several regular expressions; a
+    # delivery stored as one row group would otherwise parse on one core.
+    return spread_small_scan(read_table(spark, data_dir, "ledger_lines"))
 
 
 def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:

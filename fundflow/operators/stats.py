@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,6 +42,20 @@ def line_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column)
     return slope, intercept
 
 
+def time_features(df: DataFrame, date_col: str, out_col: str = "features") -> DataFrame:
+    """Add ``out_col``: a one-element MLlib vector of epoch days of ``date_col``.
+
+    This is the input an MLlib ``LinearRegression`` needs to fit the same
+    trend as ``line_sums``; epoch days rather than epoch seconds keep the
+    fit independent of the session time zone.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    x = "_epoch_day"
+    with_x = df.withColumn(x, F.unix_date(F.col(date_col)).cast("double"))
+    return VectorAssembler(inputCols=[x], outputCol=out_col).transform(with_x).drop(x)
+
+
 def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     """Two-sided tail ``2 * P(T > |t|)`` of Student's t with integer ``dof`` >= 1.
 

@@ -87,18 +87,16 @@ def test_frequent_items_bounds(spark):
 
 
 def test_trend_fit_agrees_with_mllib(spark, data_root):
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    from fundflow.functions.dates import epoch_day
+    from fundflow.operators.stats import time_features
     from fundflow.plans import forecast, ledger
     from fundflow.sources import read_table
 
     daily = ledger.daily_totals(read_table(spark, f"{data_root}/sf0.01", "fund_ledger"))
     ours = {r.measure: r for r in forecast.flow_trend_model(daily).collect()}
-    features = VectorAssembler(inputCols=["x"], outputCol="features").transform(
-        daily.withColumn("x", epoch_day("report_date").cast("double"))
-    )
+    features = time_features(daily, "report_date")
+    assert features.columns == daily.columns + ["features"]
     for measure in ("total_purchase", "total_redeem"):
         model = LinearRegression(labelCol=measure, solver="normal").fit(features.withColumn(measure, features[measure].cast("double")))
         assert math.isclose(model.coefficients[0], ours[measure].slope, rel_tol=1e-6)
