@@ -413,6 +413,12 @@ def daily_yield_flow_correlation_job(spark: SparkSession, data_dir: str) -> Data
     return yields.daily_yield_flow_correlation(daily, _yields(spark, data_dir))
 
 
+def weekday_yield_flow_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """month_start, weekday, avg_daily_yield, avg_yield_7d, avg_purchase, avg_redeem per calendar month."""
+    daily = ledger.daily_totals(_ledger(spark, data_dir))
+    return yields.weekday_yield_flow_by_month(daily, _yields(spark, data_dir))
+
+
 def yield_flow_lagged_correlation_job(spark: SparkSession, data_dir: str, max_lag: int = 7) -> DataFrame:
     """lag_days, yield_metric, flow_metric, n, pearson_r: yields against flows 0 to ``max_lag`` days later."""
     daily = ledger.daily_totals(_ledger(spark, data_dir))
@@ -523,6 +529,11 @@ def ticker_daily_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.ticker_daily_mentions(_headlines(spark, data_dir))
 
 
+def ticker_weekday_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """stock, weekday, mentions: headline rows per ticker and publication weekday."""
+    return news.ticker_weekday_mentions(_headlines(spark, data_dir))
+
+
 def ticker_monthly_top_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """month_start, rank, stock, mentions: the ``k`` most mentioned tickers of each month."""
     return news.ticker_monthly_top(_headlines(spark, data_dir), k)

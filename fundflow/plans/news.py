@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundflow.functions.dates import weekday_name
 from fundflow.functions.text import candidate_words, kept_tokens, strip_blanks
 from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.ranking import global_rank, top_k, top_n_per_group
@@ -120,6 +121,20 @@ def ticker_daily_mentions(headlines: DataFrame) -> DataFrame:
     )
 
 
+def ticker_weekday_mentions(headlines: DataFrame) -> DataFrame:
+    """stock, weekday, mentions: headline rows per ticker and publication weekday.
+
+    The weekday is that of the written local date, as in the daily counts;
+    rows without a ticker or a readable date are left out.
+    """
+    dated = _filed(headlines).withColumn("publish_date", publish_date()).filter(F.col("publish_date").isNotNull())
+    return (
+        dated.groupBy("stock", weekday_name("publish_date").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("mentions"))
+        .orderBy("stock", "weekday")
+    )
+
+
 def ticker_monthly_top(headlines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned tickers of each publication month."""
     dated = _filed(headlines).filter(F.col("published").isNotNull()).withColumn("publish_date", publish_date())
@@ -233,6 +248,13 @@ WHERE stock IS NOT NULL AND stock <> '' AND published IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+TICKER_WEEKDAY_MENTIONS_SQL = """
+SELECT stock, dayname(CAST(try_strptime(substr(published, 1, 10), '%Y-%m-%d') AS DATE)) AS weekday, COUNT(*) AS mentions
+FROM news_headlines
+WHERE stock IS NOT NULL AND stock <> '' AND try_strptime(substr(published, 1, 10), '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 TICKER_MONTHLY_TOP_SQL = """
 WITH m AS (
   SELECT CAST(date_trunc('month', CAST(try_strptime(substr(published, 1, 10), '%Y-%m-%d') AS DATE)) AS DATE) AS month_start,

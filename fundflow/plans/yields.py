@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import weekday_name
+from fundflow.functions.dates import month_start, weekday_name
 from fundflow.operators.stats import correlation_p_value, pearson
 
 #: The yield measures and flow measures that are paired, in report order.
@@ -52,6 +52,29 @@ def weekday_yield_flow_profile(weekday_yield: DataFrame, weekday_flow: DataFrame
     )
 
 
+def weekday_yield_flow_by_month(daily: DataFrame, yields: DataFrame) -> DataFrame:
+    """The weekday yield and flow profile computed for each calendar month.
+
+    Same rules as the whole-span profile: yield means over rows with both
+    yields, flow means as truncated means of the daily totals.  A month and
+    weekday appear only when both sides have a row for them.  Both sides are
+    grouped before the join, so the join sees at most seven rows per month.
+    """
+    keys = [month_start("report_date").alias("month_start"), weekday_name("report_date").alias("weekday")]
+    wy = accepted_yields(yields).groupBy(*keys).agg(
+        F.avg("daily_yield").alias("avg_daily_yield"), F.avg("yield_7d").alias("avg_yield_7d")
+    )
+    wf = daily.groupBy(*keys).agg(
+        F.expr("sum(total_purchase) div count(1)").alias("avg_purchase"),
+        F.expr("sum(total_redeem) div count(1)").alias("avg_redeem"),
+    )
+    return (
+        wy.join(wf, ["month_start", "weekday"], "inner")
+        .select("month_start", "weekday", "avg_daily_yield", "avg_yield_7d", "avg_purchase", "avg_redeem")
+        .orderBy("month_start", "weekday")
+    )
+
+
 def _pairs(profile: DataFrame, key: str) -> DataFrame:
     """Long form: one row per key and (yield_metric, flow_metric) with x, y."""
     combos = [
@@ -196,6 +219,23 @@ WEEKDAY_YIELD_FLOW_PROFILE_SQL = (
     + "SELECT weekday, avg_daily_yield, avg_yield_7d, avg_purchase, avg_redeem FROM prof ORDER BY weekday"
 )
 
+WEEKDAY_YIELD_FLOW_BY_MONTH_SQL = """
+WITH daily AS (
+  SELECT report_date, SUM(COALESCE(total_purchase_amt, 0)) AS tp, SUM(COALESCE(total_redeem_amt, 0)) AS tr
+  FROM fund_ledger GROUP BY report_date),
+wf AS (
+  SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start, dayname(report_date) AS weekday,
+         CAST((SUM(tp) - SUM(tp) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_purchase,
+         CAST((SUM(tr) - SUM(tr) % COUNT(*)) // COUNT(*) AS BIGINT) AS avg_redeem
+  FROM daily GROUP BY 1, 2),
+wy AS (
+  SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start, dayname(report_date) AS weekday,
+         AVG(daily_yield) AS avg_daily_yield, AVG(yield_7d) AS avg_yield_7d
+  FROM fund_yields WHERE daily_yield IS NOT NULL AND yield_7d IS NOT NULL GROUP BY 1, 2)
+SELECT month_start, weekday, avg_daily_yield, avg_yield_7d, avg_purchase, avg_redeem
+FROM wy JOIN wf USING (month_start, weekday) ORDER BY 1, 2
+"""
+
 YIELD_REJECTS_SQL = """
 SELECT report_date, daily_yield, yield_7d FROM fund_yields
 WHERE daily_yield IS NULL OR yield_7d IS NULL ORDER BY report_date

@@ -67,6 +67,8 @@ CASES = {
     "top_users_by_flow": (jobs.top_users_by_flow_job, users.TOP_USERS_BY_FLOW_SQL),
     "yield_flow_lagged_correlation": (jobs.yield_flow_lagged_correlation_job, yields.YIELD_FLOW_LAGGED_CORRELATION_SQL),
     "city_flow_concentration": (jobs.city_flow_concentration_job, cities.CITY_FLOW_CONCENTRATION_SQL),
+    "weekday_yield_flow_by_month": (jobs.weekday_yield_flow_by_month_job, yields.WEEKDAY_YIELD_FLOW_BY_MONTH_SQL),
+    "ticker_weekday_mentions": (jobs.ticker_weekday_mentions_job, news.TICKER_WEEKDAY_MENTIONS_SQL),
     "flow_forecast_weekday": (jobs.flow_forecast_weekday_job, forecast.FLOW_FORECAST_WEEKDAY_SQL),
     "forecast_backtest_weekday": (jobs.forecast_backtest_weekday_job, forecast.FORECAST_BACKTEST_WEEKDAY_SQL),
     "daily_flow_stream": (stream_jobs.daily_flow_stream, ledger.DAILY_FLOW_SQL),
