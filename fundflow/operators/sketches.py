@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,34 +17,49 @@ def frequent_items(df: DataFrame, item_col: str, max_error: float, est_col: str
     Each task folds its rows into a Misra-Gries summary of at most
     ``ceil(1 / max_error)`` counters, in bounded memory however large its
     partition is; the summaries are merged by summing.  Every estimate lies in
-    ``[true - max_error * N, true]`` for N input rows, and every value with a
-    true count above ``max_error * N`` is present.
+    ``[true - max_error * N, true]`` for N non-null input rows, and every value
+    with a true count above ``max_error * N`` is present.
+
+    The tasks receive Arrow record batches and count them with Arrow's
+    compute kernels, so values are never turned into Python objects.
     """
     counters = int(math.ceil(1.0 / max_error))
     item_type = df.schema[item_col].dataType
     out_schema = T.StructType([T.StructField(item_col, item_type), T.StructField(est_col, T.LongType())])
 
     # Helpers are defined inside so the task closure is self-contained and
-    # executors need only pandas, not this package.
-    def shrink(counts: pd.Series) -> pd.Series:
+    # executors need only pyarrow, not this package.
+    def shrink(counts: pa.Table) -> pa.Table:
         """Misra-Gries step: subtract the (counters+1)-th largest count, keep positives."""
-        if len(counts) <= counters:
+        if counts.num_rows <= counters:
             return counts
-        cut = counts.nlargest(counters + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
+        top = pc.select_k_unstable(counts, k=counters + 1, sort_keys=[("n", "descending")])
+        cut = pc.min(pc.take(counts["n"], top))
+        reduced = pc.subtract(counts["n"], cut)
+        return counts.set_column(1, "n", reduced).filter(pc.greater(reduced, 0))
+
+    def add(counts: pa.Table | None, more: pa.Table) -> pa.Table:
+        if counts is None:
+            return more
+        summed = pa.concat_tables([counts, more]).group_by("item").aggregate([("n", "sum")])
+        return pa.table({"item": summed["item"], "n": summed["n_sum"]})
 
     def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            values = pdf[item_col].dropna()
-            if values.empty:
+        counts = None
+        for batch in batches:
+            values = batch.column(0).drop_null()
+            if len(values) == 0:
                 continue
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * counters:
+            vc = pc.value_counts(values)
+            counts = add(counts, pa.table({"item": vc.field("values"), "n": vc.field("counts")}))
+            if counts.num_rows > 4 * counters:
                 counts = shrink(counts)
+        if counts is None:
+            return
         counts = shrink(counts)
-        yield pd.DataFrame({item_col: counts.index.to_list(), est_col: counts.to_numpy(dtype="int64")})
+        yield pa.RecordBatch.from_arrays(
+            [counts["item"].combine_chunks(), counts["n"].cast(pa.int64()).combine_chunks()], names=[item_col, est_col]
+        )
 
-    summaries = df.select(item_col).mapInPandas(summarise, out_schema)
+    summaries = df.select(item_col).mapInArrow(summarise, out_schema)
     return summaries.groupBy(item_col).agg(F.sum(est_col).cast("bigint").alias(est_col))

@@ -72,9 +72,11 @@ def test_frequent_items_bounds(spark):
     # A dominant item, a few frequent ones and a long tail, spread over several tasks.
     items = ["hot"] * 3000 + [f"w{i % 40}" for i in range(4000)] + [f"tail{rnd.randrange(20000)}" for _ in range(13000)]
     rnd.shuffle(items)
-    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(6)
+    # Nulls are not items: they are neither counted nor part of N.
+    df = spark.createDataFrame([(w,) for w in items + [None] * 500], "word string").repartition(6)
     eps = 0.002
     est = {r.word: r.est for r in frequent_items(df, "word", eps).collect()}
+    assert None not in est
     exact = {}
     for w in items:
         exact[w] = exact.get(w, 0) + 1
