@@ -10,7 +10,7 @@ the omnibus account's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import in_month, weekday_name
@@ -208,15 +208,24 @@ def city_flow_concentration(ledger: DataFrame, profiles: DataFrame, n: int = 3)
     accounts.  Users whose flow is null count as users but add no flow.
     """
     flows = _city_month_flow(ledger, profiles)
-    ranked = flows.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("month_start", "city_id").orderBy(*_flow_order()))
+    keys = ["month_start", "city_id"]
+    # A large city's users are never sorted in one task: the top-n cut keeps at
+    # most n rows per city and map task before its shuffle, and the totals are
+    # combined map-side.  Both feed one aggregation, so a null city stays a group.
+    every_user = flows.select(
+        *keys, F.lit(1).alias("_user"), "total_flow", F.lit(None).cast("bigint").alias("_top")
+    )
+    top_users = top_n_per_group(flows, keys, _flow_order(), n).select(
+        *keys, F.lit(None).cast("int").alias("_user"), F.lit(None).cast("bigint").alias("total_flow"),
+        F.col("total_flow").alias("_top"),
     )
     return (
-        ranked.groupBy("month_start", "city_id")
+        every_user.unionByName(top_users)
+        .groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("n_users"),
+            F.count("_user").alias("n_users"),
             F.sum("total_flow").cast("bigint").alias("total_flow"),
-            F.sum(F.when(F.col("_pos") <= n, F.col("total_flow"))).cast("bigint").alias("top_flow"),
+            F.sum("_top").cast("bigint").alias("top_flow"),
         )
         .withColumn("top_share", F.try_divide(F.col("top_flow").cast("double"), F.col("total_flow").cast("double")))
         .orderBy("month_start", F.asc_nulls_first("city_id"))
