@@ -279,3 +279,54 @@ def test_long_stop_lists_take_the_join_path_with_the_same_result(spark, data_roo
     assert news.stop_set(long) is None and news.stop_set(short) is not None
     assert sorted(news.word_counts(heads, long).collect()) == sorted(news.word_counts(heads, short).collect())
     assert sorted(news.headline_token_rows(heads, long).collect()) == sorted(news.headline_token_rows(heads, short).collect())
+
+
+def test_city_flow_concentration_with_one_dominant_city(spark):
+    import random
+
+    rnd = random.Random(11)
+    # City 1 holds most users; user 900 has two profile rows for city 2, users
+    # 950-952 have no city, and users 960-961 move money only with a blank side.
+    city = {u: 1 for u in range(1, 41)} | {u: 2 for u in range(500, 504)} | {950: None, 951: None, 952: None}
+    city |= {960: 1, 961: 2}
+    profile_rows = [(u, c) for u, c in city.items()] + [(900, 2), (900, 2)]
+    ledger_rows = []
+    for u in city.keys() | {900}:
+        for day in ("20140703", "20140720", "20140805"):
+            if u in (960, 961):
+                ledger_rows.append((u, D(day), 100, None))
+            else:
+                # Small amounts make ties at the top-three cut likely.
+                ledger_rows.append((u, D(day), rnd.choice([0, 5, 10, None]), rnd.choice([0, 5, 10])))
+    led = spark.createDataFrame(ledger_rows, "user_id long, report_date date, total_purchase_amt long, total_redeem_amt long")
+    prof = spark.createDataFrame(profile_rows, "user_id long, city_id long")
+
+    flow = {}
+    for u, day, p, r in ledger_rows:
+        key = (day.replace(day=1), u)
+        flow.setdefault(key, None)
+        if p is not None and r is not None:
+            flow[key] = (flow[key] or 0) + p + r
+    copies = {}
+    for u, c in profile_rows:
+        copies[(u, c)] = copies.get((u, c), 0) + 1
+    groups = {}
+    for (m, u), f in flow.items():
+        for (pu, c), k in copies.items():
+            if pu == u:
+                groups.setdefault((m, c), []).append((u, None if f is None else f * k))
+    expected = {}
+    for (m, c), members in groups.items():
+        flows = [f for _, f in members if f is not None]
+        ordered = sorted(members, key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))
+        top = [f for _, f in ordered[:3] if f is not None]
+        total = sum(flows) if flows else None
+        top_flow = sum(top) if top else None
+        share = None if total in (None, 0) or top_flow is None else top_flow / total
+        expected[(m, c)] = (len(members), total, top_flow, share)
+
+    got = {(r.month_start, r.city_id): (r.n_users, r.total_flow, r.top_flow, r.top_share) for r in cities.city_flow_concentration(led, prof).collect()}
+    assert got.keys() == expected.keys()
+    for key, (n, total, top, share) in expected.items():
+        assert got[key][:3] == (n, total, top), key
+        assert (got[key][3] is None and share is None) or math.isclose(got[key][3], share)

@@ -56,3 +56,10 @@ def test_analyses_other_than_the_sketch_have_no_python(spark, data):
     for df in [users.user_flow_rank(ledger_table), users.monthly_retention(ledger_table), ledger.ledger_duplicate_keys(ledger_table)]:
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_concentration_cuts_each_city_to_its_top_users_before_the_shuffle(spark, data):
+    df = cities.city_flow_concentration(read_table(spark, data, "fund_ledger"), read_table(spark, data, "user_profiles"))
+    p = plan(df)
+    # A partial group limit before the exchange and a final one after it.
+    assert p.count("WindowGroupLimit") >= 2
