@@ -84,11 +84,16 @@ def daily_new_users(ledger: DataFrame) -> DataFrame:
 
 
 def monthly_retention(ledger: DataFrame) -> DataFrame:
-    """Cohort by first month; users of each cohort active in each later month."""
-    months = ledger.select("user_id", month_start("report_date").alias("activity_month")).distinct()
-    per_user = Window.partitionBy("user_id")
-    with_cohort = months.withColumn("cohort_month", F.min("activity_month").over(per_user))
-    active = with_cohort.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("n_users"))
+    """Cohort by first month; users of each cohort active in each later month.
+
+    A user's active months are bounded by the calendar, not by the data, so
+    one row per user carries all of them; the set is built map-side, and the
+    omnibus account costs one small set per task.  One shuffle by user gives
+    every user's cohort and months.
+    """
+    per_user = ledger.groupBy("user_id").agg(F.collect_set(month_start("report_date")).alias("_months"))
+    cells = per_user.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("activity_month"))
+    active = cells.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("n_users"))
     # Every cohort user is active in the cohort's own month, so that cell is the
     # cohort size; a window over the small cohort table reads it off.
     per_cohort = Window.partitionBy("cohort_month")
