@@ -43,14 +43,21 @@ def _stream_schema(spark: SparkSession, path: str, name: str):
     return T.StructType([found[f.name] if f.name in found.names else f for f in TABLES[name].fields])
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+#: Largest scan, in tasks, that ``spread_small_scan`` redistributes.
+SPREAD_MAX_SCAN_TASKS = 32
+
+
+def spread_small_scan(df: DataFrame, max_scan_tasks: int = SPREAD_MAX_SCAN_TASKS) -> DataFrame:
+    """Spread a scan of a few tasks over the cluster's cores.
 
     A table stored as a single row group scans as one task, so CPU-heavy
     per-row work right after the scan (tokenising text) would use one core.
-    Such a small input is round-robin repartitioned over the default
-    parallelism first; an input that already scans in enough tasks, as any
-    large table does, is returned unchanged and costs no shuffle.
+    A scan of at most ``max_scan_tasks`` tasks, and fewer tasks than cores,
+    is round-robin repartitioned over the default parallelism first.  Each
+    scan task reads at most one file split (``spark.sql.files.maxPartitionBytes``),
+    so the extra shuffle moves a bounded amount of data; a larger input is
+    returned unchanged and costs no shuffle, even on a cluster with more cores
+    than the input has splits.
     """
     spark = df.sparkSession
     try:
@@ -59,7 +66,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     except (PySparkException, AttributeError):
         # Sessions without RDD access (Spark Connect) scan as they are.
         return df
-    return df.repartition(cores) if parts < cores else df
+    return df.repartition(cores) if parts < cores and parts <= max_scan_tasks else df
 
 
 def stream_table(

@@ -158,6 +158,11 @@ def test_spread_small_scan_only_touches_small_inputs(spark):
     assert spread_small_scan(one).rdd.getNumPartitions() == cores
     many = spark.range(100).repartition(cores * 2)
     assert spread_small_scan(many) is many
+    # Fewer tasks than cores but more than the limit: a large input on a big
+    # cluster is not shuffled just to use every core.
+    few = spark.range(100).repartition(2)
+    assert spread_small_scan(few, max_scan_tasks=1) is few
+    assert spread_small_scan(few, max_scan_tasks=2).rdd.getNumPartitions() == cores
 
 
 def test_broadcast_if_small_checks_the_size(spark):
