@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundflow.config import fresh_dir
 from fundflow.functions.dates import compact_date, parse_compact_date
 from fundflow.functions.numbers import fixed2
-from fundflow.operators.joins import hot_keys
+from fundflow.operators.joins import hot_key_counts, salts_for
 from fundflow.plans import cities, forecast, ingest, ledger, news, users, yields
 from fundflow.sources.sinks import write_csv, write_keyed_text, write_lines
 from fundflow.sources.tables import read_table, spread_small_scan
@@ -335,9 +335,13 @@ def user_city_month_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_balance_quantiles_approx_job(spark: SparkSession, data_dir: str, day: str = "2014-03-01") -> DataFrame:
-    """Balance quantiles per city; accounts holding over 1% of the day's rows are salted in the join."""
+    """Balance quantiles per city; accounts holding over 1% of the day's rows are salted in the join.
+
+    Each such account is spread over enough join tasks for its measured row
+    count (about a million rows per task, at least 32 tasks).
+    """
     table = _ledger(spark, data_dir)
-    hot = hot_keys(cities.day_balances(table, day), "user_id", fraction=0.01)
+    hot = salts_for(hot_key_counts(cities.day_balances(table, day), "user_id", fraction=0.01))
     return cities.city_balance_quantiles_approx(table, _profiles(spark, data_dir), day, hot_users=hot)
 
 

@@ -39,33 +39,55 @@ def join_cities(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
     return per_user.join(profile_cities(profiles), "user_id", "inner")
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:
-    """Values of ``key`` carried by more than ``fraction`` of the rows.
+def hot_key_counts(df: DataFrame, key: str, fraction: float = 0.01) -> dict:
+    """Values of ``key`` carried by more than ``fraction`` of the rows, with their row counts.
 
-    There can be fewer than ``1 / fraction`` of them, so the returned list is
+    There can be fewer than ``1 / fraction`` of them, so the returned dict is
     bounded by construction; the counts combine map-side.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("t")).first().t or 0
     limit = int(1 / fraction) + 1
     heavy = counts.filter(F.col("_n") > F.lit(fraction * total)).limit(limit).collect()
-    return [r[key] for r in heavy]
+    return {r[key]: r["_n"] for r in heavy}
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:
+    """The keys of ``hot_key_counts``."""
+    return list(hot_key_counts(df, key, fraction))
+
+
+def salts_for(counts: dict, rows_per_task: int = 1_000_000, min_salts: int = 32, max_salts: int = 4096) -> dict:
+    """Salts per hot key, so that each salted join task gets about ``rows_per_task`` rows.
+
+    The count grows with the key's measured rows, so a key holding a third
+    of a very large input is spread over as many tasks as it needs (up to
+    ``max_salts``), while a small input keeps ``min_salts``.
+    """
+    return {k: max(min_salts, min(max_salts, -(-n // rows_per_task))) for k, n in counts.items()}
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, key: str, hot: list, salts: int = 32, how: str = "inner"
+    big: DataFrame, small: DataFrame, key: str, hot: list | dict, salts: int = 32, how: str = "inner"
 ) -> DataFrame:
-    """Equi-join on ``key`` that spreads each hot key of ``big`` over ``salts`` tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of the whole row
-    (stable across task retries); the matching rows of ``small`` are copied
-    once per salt.  Rows with other keys keep salt 0 and are not copied, so
-    the small side grows only by the hot keys' rows.
+    """Equi-join on ``key`` that spreads each hot key of ``big`` over several tasks.
+
+    ``hot`` is a list of hot keys, each spread over ``salts`` tasks, or a dict
+    from hot key to its own salt count (see ``salts_for``).  Rows of ``big``
+    with a hot key get a salt from a hash of the whole row (stable across
+    task retries); the matching rows of ``small`` are copied once per salt.
+    Rows with other keys keep salt 0 and are not copied, so the small side
+    grows only by the hot keys' rows.
     """
-    if not hot:
+    per_key = dict(hot) if isinstance(hot, dict) else {k: salts for k in hot}
+    if not per_key:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0).cast("bigint")))
+    key_type = big.schema[key].dataType
+    is_hot = F.col(key).isin(list(per_key))
+    # At most 1 / fraction hot keys, so this lookup table is small.
+    lookup = F.create_map(*[x for k, n in per_key.items() for x in (F.lit(k).cast(key_type), F.lit(int(n)))])
+    n_salts = F.try_element_at(lookup, F.col(key))
+    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), n_salts)).otherwise(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -150,13 +150,14 @@ def day_balances(ledger: DataFrame, day: str) -> DataFrame:
 
 
 def city_balance_quantiles_approx(
-    ledger: DataFrame, profiles: DataFrame, day: str = "2014-03-01", accuracy: int = 10000, hot_users: list | None = None
+    ledger: DataFrame, profiles: DataFrame, day: str = "2014-03-01", accuracy: int = 10000, hot_users: list | dict | None = None
 ) -> DataFrame:
     """Approximate p50, p90 and p99 balance per city on one day.
 
     This report needs every balance, not a per-user sum, so raw rows meet the
-    profiles; ``hot_users`` (see ``fundflow.operators.joins.hot_keys``) are
-    spread over several join tasks.  ``percentile_approx`` keeps a mergeable
+    profiles; ``hot_users`` (a list from ``fundflow.operators.joins.hot_keys``
+    or a dict of salt counts from ``salts_for``) are spread over several join
+    tasks.  ``percentile_approx`` keeps a mergeable
     summary per task, so a city holding most users is summarised map-side;
     rank error is at most 1/accuracy.  A user's balances count once per
     profile copy.

@@ -122,6 +122,18 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted(tuple(r) for r in salted_join(big, small, "user_id", hot, salts=8).collect())
     plain = sorted(tuple(r) for r in big.join(small, "user_id").collect())
     assert salted == plain and len(plain) == 1001
+    # Per-key salt counts, including a key that is hot but has no partner.
+    per_key = sorted(tuple(r) for r in salted_join(big, small, "user_id", {1: 5, 3: 3, 7: 2}).collect())
+    assert per_key == plain
+
+
+def test_salt_counts_follow_the_measured_rows(spark):
+    from fundflow.operators.joins import hot_key_counts, salts_for
+
+    big = spark.createDataFrame([(1,)] * 300 + [(2,)] * 30 + [(k,) for k in range(3, 100)], "user_id long")
+    assert hot_key_counts(big, "user_id", 0.05) == {1: 300, 2: 30}
+    assert salts_for({1: 300, 2: 30}, rows_per_task=10, min_salts=4, max_salts=16) == {1: 16, 2: 4}
+    assert salts_for({1: 3_000_000_000}) == {1: 3000}
 
 
 def test_candidate_word_regex_equals_split_and_filter(spark):
