@@ -4,6 +4,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundflow.operators.ranking import global_rank, top_k, top_n_per_group
@@ -226,3 +228,20 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
             spark.conf.set(k, v)
     assert sum(per_task) == 20000
     assert len(per_task) >= 4 and max(per_task) < 0.5 * 20000
+
+
+@settings(max_examples=5, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=1, max_size=300),
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 8)), st.integers(0, 3)), max_size=20),
+    st.dictionaries(st.integers(0, 8), st.integers(1, 9), max_size=5),
+    st.sampled_from(["inner", "left"]),
+)
+def test_salted_join_equals_plain_join_on_random_rows(spark, big_keys, small_rows, salts, how):
+    from fundflow.operators.joins import salted_join
+
+    # Repeated big rows share a salt; keys may be null, hot keys may lack partners.
+    big = spark.createDataFrame([(k, i % 7) for i, k in enumerate(big_keys)], "user_id long, v long")
+    small = spark.createDataFrame(small_rows, "user_id long, city long")
+    plain = sorted(big.join(small, "user_id", how).collect(), key=repr)
+    assert sorted(salted_join(big, small, "user_id", salts, how=how).collect(), key=repr) == plain
