@@ -17,13 +17,16 @@ def _as_text(c: Column | str) -> Column:
 
 
 def _ordered(df: DataFrame, order_by: list | None, single_file: bool) -> DataFrame:
-    if order_by:
-        df = df.orderBy(*order_by)
+    if single_file and order_by:
+        # A single-file report is small by contract: one exchange into one
+        # partition and a local sort, with no sampling job for range bounds.
+        # The exchange keeps the work before it parallel, unlike coalesce(1).
+        return df.repartition(1).sortWithinPartitions(*order_by)
     if single_file:
-        # After a global sort the range partitions are already in order; one
-        # output partition concatenates them without another sort.
-        df = df.coalesce(1)
-    return df
+        # Without a sort key the rows keep the order they come in (for example
+        # an ordered stored copy); merging partitions in order preserves it.
+        return df.coalesce(1)
+    return df.orderBy(*order_by) if order_by else df
 
 
 def write_lines(
