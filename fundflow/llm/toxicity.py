@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.config import fresh_dir
 from fundflow.llm.words import NOT_SPACE, HashedWords, in_chunks
 
 #: Letters that a character may stand for.
@@ -198,29 +199,52 @@ def _levels(features: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     return features[order], owners[order]
 
 
-def _telling(ids: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+def _telling(seen: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """Which features occur in more toxic documents than chance explains, by the log-likelihood ratio test.
 
-    ``ids`` holds each document's distinct features one after the other and ``toxic`` the label of each one's document.
+    Of ``seen`` documents with a feature ``toxic`` are toxic, and ``share`` of all documents.
     """
-    seen, bad = np.bincount(ids, minlength=size), np.bincount(ids, toxic, minlength=size)
-    share = toxic.mean() if len(toxic) else 0.0
+    clean = seen - toxic
     with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = bad * np.log(bad / (seen * share)) + np.nan_to_num(
-            (seen - bad) * np.log((seen - bad) / (seen * (1 - share)))
+        ratio = np.nan_to_num(toxic * np.log(toxic / (seen * share))) + np.nan_to_num(
+            clean * np.log(clean / (seen * (1 - share)))
         )
-    return (bad > seen * share) & (2 * np.nan_to_num(ratio) >= SIGNIFICANCE)
+    return (toxic > seen * share) & (2 * ratio >= SIGNIFICANCE)
+
+
+def _document_features(texts: pd.Series, restored: _Restored, held: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Each text's distinct features by level of recurrence, those of ``held`` only if given."""
+    for chunk in in_chunks(texts):
+        found, owners = _levels(*_occurrences(chunk, restored))
+        if held is not None:
+            found, owners = found[held[found]], owners[held[found]]
+        yield from np.split(found, np.searchsorted(owners, np.arange(1, len(chunk))))
+
+
+def _feature_counts(labelled: DataFrame, letters) -> pd.DataFrame:
+    """feature, seen, toxic: in how many labelled documents and toxic ones each feature occurs."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        restored = _Restored(letters.value)
+        counts = np.zeros((2, FEATURES * len(RECURRENCE)), np.int64)
+        for batch in batches:
+            for label, features in zip(batch["label"], _document_features(batch["text"], restored), strict=True):
+                counts[0, features] += 1
+                counts[1, features] += int(label)
+        seen = np.flatnonzero(counts[0])
+        yield pd.DataFrame({"feature": seen, "seen": counts[0, seen], "toxic": counts[1, seen]})
+
+    counted = labelled.mapInPandas(count, "feature int, seen long, toxic long")
+    return counted.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toPandas()
 
 
 def _fit(docs: list[np.ndarray], labels: np.ndarray, penalty: float = 3e-5, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and offset of a logistic model over the features that tell toxic documents."""
+    """Weights and offset of a logistic model over the features of the documents."""
     ids = np.concatenate([*docs, np.empty(0, np.int64)]).astype(np.int64)
     owner = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
     weights = np.zeros(FEATURES * len(RECURRENCE))
-    share = (labels.sum() + 1) / (len(labels) + 2) if len(labels) else 0.1
+    share = (labels.sum() + 1) / (len(labels) + 2)
     offset = float(np.log(share / (1 - share)))
-    chosen = _telling(ids, labels[owner], len(weights)) if len(ids) else np.zeros(len(weights), bool)
-    owner, ids = owner[chosen[ids]], ids[chosen[ids]]
     if not len(ids):
         return weights, offset
     used, ids = np.unique(ids, return_inverse=True)
@@ -240,36 +264,40 @@ def _fit(docs: list[np.ndarray], labels: np.ndarray, penalty: float = 3e-5, step
 def toxicity_scorer(labelled: DataFrame, letters: np.ndarray):
     """A function from a text column to its score, fitted on ``labelled`` (columns text, label).
 
-    The caller bounds the rows of ``labelled``.
+    The caller bounds the rows of ``labelled``.  Features are counted and chosen
+    first; only the chosen ones of each document reach the driver.
     """
-
-    @F.pandas_udf("array<long>")
+    context = labelled.sparkSession.sparkContext
+    model = context.broadcast(letters)
+    counts = _feature_counts(labelled, model)
+    n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    held = np.zeros(FEATURES * len(RECURRENCE), bool)
+    chosen = _telling(counts["seen"].to_numpy(float), counts["toxic"].to_numpy(float), toxic / n if n else 0.0)
+    held[counts["feature"][chosen]] = True
+
+    @F.pandas_udf("array<int>")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restored = _Restored(letters)
+        restored = _Restored(model.value)
         for batch in texts:
-            rows = []
-            for chunk in in_chunks(batch):
-                found, owners = _levels(*_occurrences(chunk, restored))
-                rows += np.split(found, np.searchsorted(owners, np.arange(1, len(chunk))))
-            yield pd.Series(rows)
+            yield pd.Series(list(_document_features(batch, restored, held)))
 
-    rows = labelled.select(features("text").alias("features"), F.col("label").cast("double").alias("label")).toPandas()
-    weights, offset = _fit([np.asarray(f) for f in rows["features"]], rows["label"].to_numpy())
-    model = labelled.sparkSession.sparkContext.broadcast((weights.astype(np.float32), offset, letters))
+    rows = labelled.select(features("text").alias("features"), "label").toPandas()
+    fitted = _fit([np.asarray(f) for f in rows["features"]], rows["label"].to_numpy(float))
+    weights = context.broadcast((fitted[0].astype(np.float32), fitted[1]))
 
     def scorer(text: Column) -> Column:
         @F.pandas_udf("double")
         def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            weights, offset, letters = model.value
-            telling = weights.reshape(len(RECURRENCE), FEATURES).any(axis=0)
-            restored = _Restored(letters)
+            own, offset = weights.value
+            telling = own.reshape(len(RECURRENCE), FEATURES).any(axis=0)
+            restored = _Restored(model.value)
             for batch in texts:
                 sums = [np.empty(0)]
                 for chunk in in_chunks(batch):
-                    features, owners = _occurrences(chunk, restored)
-                    told = telling[features]
-                    features, owners = _levels(features[told], owners[told])
-                    sums.append(np.bincount(owners, weights[features], minlength=len(chunk)))
+                    found, owners = _occurrences(chunk, restored)
+                    told = telling[found]
+                    found, owners = _levels(found[told], owners[told])
+                    sums.append(np.bincount(owners, own[found], minlength=len(chunk)))
                 yield pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(sums) + offset, -30, 30))))
 
         return score(text)
@@ -302,6 +330,9 @@ def score_toxicity(
         .select(F.col(id_col).alias("labelled_id"), "label")
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    labelled = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("text", "label")
+    folder = fresh_dir(docs.sparkSession, "toxicity")
+    joined = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
+    joined.select("text", F.col("label").cast("int").alias("label")).write.parquet(f"{folder}/labelled")
+    labelled = docs.sparkSession.read.parquet(f"{folder}/labelled")
     score = toxicity_scorer(labelled, letter_model(docs, text_col))
     return docs.select(F.struct("*").alias("row"), score(F.col(text_col)).alias("score"))
