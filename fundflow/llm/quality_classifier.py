@@ -109,7 +109,7 @@ def _normal_equations(labelled: DataFrame, model: QualityModel) -> tuple[np.ndar
             total += features.T @ np.column_stack([features, batch["label"].to_numpy(float)])
         yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
 
-    cells = labelled.mapInPandas(add_up, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    cells = labelled.mapInPandas(add_up, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     total = np.zeros(width * (width + 1))
     total[cells["cell"]] = cells["value"]
     total = total.reshape(width, width + 1)
@@ -149,7 +149,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
         .groupBy("step")
         .agg(F.count("*").alias("n"), F.avg("label").alias("share"))
         .orderBy("step")
-        .toPandas()
+        .toArrow().to_pandas()
     )
     model.steps = counted["step"].to_numpy(float) / (CALIBRATION_STEPS / 2)
     model.shares = np.array(pool_adjacent(counted["share"].tolist(), counted["n"].tolist()))

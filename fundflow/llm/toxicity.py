@@ -68,7 +68,7 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         .mapInPandas(count, "letters long, n long")
         .groupBy("letters")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow().to_pandas()
     )
     counts = np.full(27**3, 0.1)
     counts[totals["letters"]] += totals["n"]
@@ -235,7 +235,7 @@ def _feature_counts(labelled: DataFrame, letters) -> pd.DataFrame:
         yield pd.DataFrame({"feature": seen, "seen": counts[0, seen], "toxic": counts[1, seen]})
 
     counted = labelled.mapInPandas(count, "feature int, seen long, toxic long")
-    return counted.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toPandas()
+    return counted.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toArrow().to_pandas()
 
 
 def _fit(docs: list[np.ndarray], labels: np.ndarray, penalty: float = 3e-5, steps: int = 300) -> tuple[np.ndarray, float]:
@@ -281,7 +281,7 @@ def toxicity_scorer(labelled: DataFrame, letters: np.ndarray):
         for batch in texts:
             yield pd.Series(list(_document_features(batch, restored, held)))
 
-    rows = labelled.select(features("text").alias("features"), "label").toPandas()
+    rows = labelled.select(features("text").alias("features"), "label").toArrow().to_pandas()
     fitted = _fit([np.asarray(f) for f in rows["features"]], rows["label"].to_numpy(float))
     weights = context.broadcast((fitted[0].astype(np.float32), fitted[1]))
 
