@@ -13,7 +13,7 @@ def col(c: Column | str) -> Column:
 
 
 #: Eight digits with a year from 0001 on.
-COMPACT_DATE = "^(?!0000)[0-9]{8}$"
+COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
 
 
 def parse_compact_date(c: Column | str) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 #: An integer field: optional minus sign and 1 to 18 ASCII digits, with any
 #: number of surrounding spaces.  Decimals, exponents, hex, NaN and full-width
-#: digits are not integers.
-INTEGER_FIELD = "^ *-?[0-9]{1,18} *$"
+#: digits are not integers.  The end is ``\\z``: ``$`` would let a final line break pass.
+INTEGER_FIELD = r"^ *-?[0-9]{1,18} *\z"
 
 
 def is_integer(c: Column) -> Column:
@@ -17,7 +17,7 @@ def is_integer(c: Column) -> Column:
 
 def parse_integer(c: Column) -> Column:
     """The field as BIGINT when it is an integer, else null."""
-    return F.when(is_integer(c), F.trim(c).cast("bigint"))
+    return F.when(is_integer(c), F.trim(c).try_cast("bigint"))
 
 
 def fixed2(c: Column | str) -> Column:

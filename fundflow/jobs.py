@@ -284,8 +284,10 @@ def city_avg_balance_job(
     order = [F.desc_nulls_last("avg_balance"), F.asc_nulls_first("city_id")]
     result = cities.city_avg_balance(_ledger(spark, data_dir), _profiles(spark, data_dir), day)
     stored = _store(result, f"{out}/table", order)
+    # Printed balances are text; as numbers they keep the order of the result.
+    printed_order = [F.col("avg_balance").cast("decimal(38,2)").desc_nulls_last(), F.asc_nulls_first("city_id")]
     printed = stored.select("city_id", F.col("avg_balance").cast("decimal(38,2)").cast("string").alias("avg_balance"))
-    write_csv(printed, f"{out}/report", header=True, single_file=True)
+    write_csv(printed, f"{out}/report", header=True, order_by=printed_order, single_file=True)
     return stored
 
 

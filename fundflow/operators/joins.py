@@ -74,11 +74,14 @@ def salted_join(
 
     ``hot`` is a list of hot keys, each spread over ``salts`` tasks, or a dict
     from hot key to its own salt count (see ``salts_for``).  Rows of ``big``
-    with a hot key get a salt from a hash of the whole row (stable across
-    task retries); the matching rows of ``small`` are copied once per salt.
+    with a hot key get a salt from their place in the input, so equal rows are
+    spread too; the matching rows of ``small`` are copied once per salt.
     Rows with other keys keep salt 0 and are not copied, so the small side
-    grows only by the hot keys' rows.
+    grows only by the hot keys' rows.  Only inner and left joins are possible:
+    any other would return the copies of ``small``.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"salted_join cannot do a {how} join")
     per_key = dict(hot) if isinstance(hot, dict) else {k: salts for k in hot}
     if not per_key:
         return big.join(small, key, how)
@@ -87,7 +90,7 @@ def salted_join(
     # At most 1 / fraction hot keys, so this lookup table is small.
     lookup = F.create_map(*[x for k, n in per_key.items() for x in (F.lit(k).cast(key_type), F.lit(int(n)))])
     n_salts = F.try_element_at(lookup, F.col(key))
-    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), n_salts)).otherwise(0))
+    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.monotonically_increasing_id(), n_salts)).otherwise(0))
     copies = F.when(is_hot, F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

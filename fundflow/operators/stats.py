@@ -63,7 +63,8 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     Stegun 26.7.3 and 26.7.4): with θ = atan(|t| / sqrt(ν)),
     ν odd:  A = (2/π) (θ + sinθ cosθ (1 + 2/3 cos²θ + ... ))
     ν even: A = sinθ (1 + 1/2 cos²θ + 1·3/(2·4) cos⁴θ + ... )
-    and p = 1 - A.  The series is summed with a JVM higher-order function.
+    and p = 1 - A.  The series is summed with a JVM higher-order function.  Small
+    tails would lose their digits in 1 - A and come from ``_small_tail`` instead.
     """
     theta = F.atan(F.abs(t) / F.sqrt(dof.cast("double")))
     c2 = F.pow(F.cos(theta), 2)
@@ -89,7 +90,31 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     ).otherwise((theta + s * F.cos(theta) * series(odd_terms, 0, 1)) * (2 / math.pi))
     even_a = s * series(even_terms, -1, 0)
     a = F.when(dof % 2 == 1, odd_a).otherwise(even_a)
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - a))
+    x = dof / (dof + t * t)
+    return F.when(x < 0.5, _small_tail(x, dof)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - a)))
+
+
+def _small_tail(x: Column, dof: Column) -> Column:
+    """The regularised incomplete beta function I_x(dof / 2, 1 / 2) for x < 1/2, by its power series.
+
+    With a = dof / 2 it is x^a / B(a, 1/2) * (1/a + Σ_n c_n x^n / (a + n)), where
+    c_n = Π_{i<=n} (2i - 1) / 2i.  All terms are positive, so no digits cancel, and
+    60 of them reach double precision.
+    """
+    a = dof / 2.0
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(60)),
+        F.struct(F.lit(1.0).alias("term"), (1.0 / a).alias("total")),
+        lambda s, n: F.struct(
+            (s["term"] * x * (2 * n - 1) / (2 * n)).alias("term"),
+            (s["total"] + s["term"] * x * (2 * n - 1) / (2 * n) / (a + n)).alias("total"),
+        ),
+    )["total"]
+    # 1 / B(a, 1/2) is 1/π for a = 1/2 and 1/2 for a = 1, and grows by (a + 1/2) / a from a to a + 1.
+    first = F.when(dof % 2 == 1, 1 / math.pi).otherwise(0.5)
+    below = F.filter(F.sequence(F.lit(1), F.greatest(dof.cast("int"), F.lit(1))), lambda d: (d < dof) & (d % 2 == dof % 2))
+    scale = F.aggregate(below, first, lambda product, d: product * (d + 1) / d)
+    return F.pow(x, a) * scale * series
 
 
 def correlation_p_value(r: Column, n: Column) -> Column:

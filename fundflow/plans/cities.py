@@ -2,10 +2,10 @@
 
 Every report here follows one join rule: a ledger row joins each profile row
 of its user, so a user without a profile drops out, a user with k profile rows
-counts k times, and a null city_id is a group of its own.  The ledger is
-reduced to a few rows per user before the join (sums and counts are
-distributive), so the join and the shuffle after it carry per-user rows, not
-the omnibus account's raw rows.
+counts k times, and a null city_id is a group of its own.  Monthly and one-day
+reports reduce the ledger to a few rows per user before the join (sums and counts
+are distributive), so the join and the shuffle after it carry per-user rows, not
+the omnibus account's raw rows; reports per day join the rows as they are.
 """
 
 from __future__ import annotations
@@ -26,12 +26,18 @@ def _weighted(c: str):
 
 
 def city_daily_totals(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(city_id, report_date, total_purchase, total_redeem), unordered."""
-    per_user = ledger.groupBy("user_id", "report_date").agg(
-        F.sum(amount("total_purchase_amt")).alias("p"), F.sum(amount("total_redeem_amt")).alias("r")
+    """(city_id, report_date, total_purchase, total_redeem), unordered.
+
+    A user has about one row a day, so summing per user and date first would
+    only shuffle the ledger once more.  Rows meet the profiles directly; adaptive
+    execution broadcasts those when they are small and else splits the omnibus
+    account.
+    """
+    flows = ledger.select(
+        "user_id", "report_date", amount("total_purchase_amt").alias("p"), amount("total_redeem_amt").alias("r")
     )
     return (
-        join_cities(per_user, profiles)
+        join_cities(flows, profiles)
         .groupBy("city_id", "report_date")
         .agg(
             F.sum(_weighted("p")).cast("bigint").alias("total_purchase"),
@@ -57,8 +63,8 @@ def city_weekday_avg_flow(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _balance_sums(ledger: DataFrame, keys: list[str]) -> DataFrame:
-    return ledger.groupBy("user_id", *keys).agg(
+def _balance_sums(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("user_id").agg(
         F.sum("balance").alias("sb"), F.count("balance").alias("nb")
     )
 
@@ -73,12 +79,15 @@ def _city_balance(per_user: DataFrame, profiles: DataFrame, keys: list[str]) ->
 def city_avg_balance(ledger: DataFrame, profiles: DataFrame, day: str = "2014-03-01") -> DataFrame:
     """Mean balance per city on one day, exactly rounded half up to 2 decimals."""
     on_day = ledger.filter(F.col("report_date") == F.lit(day).cast("date"))
-    result = _city_balance(_balance_sums(on_day, []), profiles, [])
+    result = _city_balance(_balance_sums(on_day), profiles, [])
     return result.orderBy(F.desc_nulls_last("avg_balance"), F.asc_nulls_first("city_id"))
 
 
 def city_avg_balance_by_day(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
-    result = _city_balance(_balance_sums(ledger, ["report_date"]), profiles, ["report_date"])
+    balances = ledger.select(
+        "user_id", "report_date", F.col("balance").alias("sb"), F.col("balance").isNotNull().cast("bigint").alias("nb")
+    )
+    result = _city_balance(balances, profiles, ["report_date"])
     return result.orderBy("report_date", F.asc_nulls_first("city_id"))
 
 

@@ -26,11 +26,11 @@ _INT = " *-?[0-9]{1,18} *"
 
 # Checks on the raw line, each a single anchored pattern, so that deciding a
 # line's fate never splits it; only accepted lines are split into fields.
-_HEADER = "^user_id(,|$)"
+_HEADER = r"^user_id(,|\z)"
 _AT_LEAST_TEN_FIELDS = "^([^,]*,){9}"
 _USER_ID = f"^{_INT},"
-_DATE_FIELD = "^[^,]*,(?!0000)[0-9]{8}(,|$)"
-_AMOUNTS = f"^[^,]*,[^,]*(,({_INT})?){{8}}(,|$)"
+_DATE_FIELD = r"^[^,]*,(?!0000)[0-9]{8}(,|\z)"
+_AMOUNTS = rf"^[^,]*,[^,]*(,({_INT})?){{8}}(,|\z)"
 
 
 def _second_field(line):

@@ -16,7 +16,6 @@ from fundflow.functions.dates import weekday_name
 from fundflow.functions.text import candidate_words, kept_tokens, strip_blanks
 from fundflow.operators.joins import broadcast_if_small
 from fundflow.operators.ranking import global_rank, top_k, top_n_per_group
-from fundflow.operators.sketches import frequent_items
 
 #: Largest stop list carried inside the plan; longer lists are anti-joined.
 STOP_LIST_INLINE_LIMIT = 2000
@@ -181,12 +180,24 @@ def duplicate_headlines(headlines: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_words(headlines: DataFrame, stop_words: DataFrame, k: int = 100, max_error: float = 0.0005) -> DataFrame:
-    """Top ``k`` words from bounded-memory frequent-item summaries.
+def approx_top_words(headlines: DataFrame, stop_words: DataFrame, k: int = 100, max_tracked: int = 10_000) -> DataFrame:
+    """Top ``k`` words from a summary that tracks at most ``max_tracked`` words.
 
-    Estimates undercount by at most ``max_error * N`` for N kept tokens.
+    A word in the summary is off by at most 3.5 N / ``max_tracked`` for N kept
+    tokens.  Where words are spread so evenly that the summary settles on fewer
+    than ``k``, the list is filled up with the most frequent of the others.
     """
-    est = frequent_items(word_rows(headlines, stop_words, TEXT_FIELDS), "word", max_error, est_col="est_occurrences")
+    words = word_rows(headlines, stop_words, TEXT_FIELDS)
+    summary = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_tracked)})").alias("top"))
+    est = summary.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_occurrences")
+    )
+    listed = est.collect()
+    est = words.sparkSession.createDataFrame(listed, est.schema)
+    if len(listed) < k:
+        others = words.filter(~F.col("word").isin([r.word for r in listed])).groupBy("word")
+        counted = others.agg(F.count(F.lit(1)).alias("est_occurrences"))
+        est = est.unionByName(counted.orderBy(F.desc("est_occurrences"), "word").limit(k - len(listed)))
     top = top_k(est, [F.desc("est_occurrences"), F.asc("word")], k)
     return top.select("rank", "word", "est_occurrences").orderBy("rank")
 

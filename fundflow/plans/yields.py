@@ -95,14 +95,20 @@ def _metric_grid(spark) -> DataFrame:
     return spark.createDataFrame(rows, "yield_metric string, flow_metric string")
 
 
+def _constant(c: str):
+    """Whether a side of the pairs is the same throughout, apart from the last bits of its means."""
+    return F.max(c) - F.min(c) <= 1e-12 * F.max(F.abs(c))
+
+
 def _fit_pairs(pairs: DataFrame) -> DataFrame:
+    flat_x, flat_y = _constant("x"), _constant("y")
     stats = pairs.groupBy("yield_metric", "flow_metric").agg(
         F.count(F.lit(1)).alias("n"),
-        pearson("x", "y").alias("pearson_r"),
-        F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")).alias("slope"),
+        F.when(~flat_x & ~flat_y, pearson("x", "y")).alias("pearson_r"),
+        F.when(~flat_x, F.try_divide(F.covar_samp("x", "y"), F.var_samp("x"))).alias("slope"),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("mean_y"),
-        F.var_samp("y").alias("var_y"),
+        F.when(flat_y, 0.0).otherwise(F.var_samp("y")).alias("var_y"),
     )
     # Four fixed metric pairs, so every pair is reported even on empty input.
     grid = _metric_grid(pairs.sparkSession)

@@ -59,6 +59,9 @@ def fund_report_run(
     """
     out = out_dir or fresh_dir(spark, "fund_report_run")
     wanted = set(reports or list(REPORT_JOBS) + list(DAILY_TOTALS_JOBS))
+    unknown = wanted - set(REPORT_JOBS) - set(DAILY_TOTALS_JOBS)
+    if unknown:
+        raise ValueError(f"no such reports: {', '.join(sorted(unknown))}")
     needs_daily = wanted & set(DAILY_TOTALS_JOBS)
     if needs_daily:
         wanted.add("daily_flow")

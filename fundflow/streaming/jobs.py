@@ -127,18 +127,17 @@ def monthly_active_users_stream(
 ) -> DataFrame:
     """Users of the month with rows on at least ``min_days`` distinct dates.
 
-    The state keeps each (user, date) of the month once and a distinct-day
-    count per user, so a repeated row or a second row on a seen date adds no
-    day, whenever it arrives.
+    The state keeps one bit per day of the month for each user, so a repeated
+    row or a second row on a seen date adds no day, whenever it arrives.  Bits
+    combine before the shuffle, however many rows an account has.
     """
     changes, checkpoint = _dirs(spark, "monthly_active_users_stream", out_dir)
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
     days = (
         ledger.filter(in_month("report_date", month))
-        .select("user_id", "report_date")
-        .dropDuplicates(["user_id", "report_date"])
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("days"))
+        .agg(F.bit_or(F.expr("shiftleft(1, day(report_date))")).alias("seen"))
+        .select("user_id", F.bit_count("seen").cast("bigint").alias("days"))
     )
     run_update_stream(days, changes, checkpoint, ["user_id"], USER_MONTH_DAYS, every, "monthly_active_users_stream")
     per_user = latest_versions(spark, changes, ["user_id"], USER_MONTH_DAYS)

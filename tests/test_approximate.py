@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from fundflow import schemas
 from fundflow.operators.joins import hot_keys
 from fundflow.plans import cities, news, users
 from fundflow.sources.tables import read_table
@@ -64,3 +65,13 @@ def test_city_balance_quantiles_rank_error(spark, data):
             at_most = sum(1 for x in values if x <= v)
             assert below <= math.ceil(q * n) + 0.01 * n
             assert at_most >= math.ceil(q * n) - 0.01 * n
+
+
+def test_approx_top_words_of_evenly_spread_words(spark):
+    # Made-up words, each of which occurs once.
+    rows = [(i, f"word{''.join(chr(97 + int(c)) for c in str(i))}", None, None) for i in range(5000)]
+    heads = spark.createDataFrame(rows, schemas.NEWS_HEADLINES)
+    stops = spark.createDataFrame([("the",)], "word string")
+    got = news.approx_top_words(heads, stops, 100).collect()
+    assert [r.rank for r in got] == list(range(1, 101))
+    assert len({r.word for r in got}) == 100

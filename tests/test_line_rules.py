@@ -14,6 +14,7 @@ FIELDS = [
     "", " ", "0", "12", " 7", "7 ", "-3", "-", "--1", "1e3", "12.5", "x", "u12", "１２", "0x1F", "NaN",
     "123456789012345678", "1234567890123456789", "  -0012  ", "20140301", "20140231", "20141301",
     "2014-03-01", " 20140301", "00000101", "user_id", "User_id", "\t5",
+    "5\r", "5\n", "5\x85", "5\u2028", "5\u2029", "20140301\r", "20140301\u2028", "user_id\r",
 ]
 
 INTEGER = re.compile(r" *-?[0-9]{1,18} *")
@@ -64,3 +65,10 @@ def test_classification_matches_rules(spark, texts):
             assert [row.balance, row.aux3_amt, row.total_purchase_amt, row.direct_purchase_amt,
                     row.aux6_amt, row.aux7_amt, row.total_redeem_amt, row.alt_outflow_amt] == typed(t), t
             assert row.user_id == int(t.split(",")[0].strip(" "))
+
+
+def test_a_field_that_ends_in_a_line_break_is_rejected(spark):
+    breaks = ["\r", "\n", "\x85", "\u2028", "\u2029"]
+    texts = ["1,20140301,1,2,3,4,5,6,7,8" + b for b in breaks] + ["1,20140301,1,2,3,4,5,6,7,8" + b + ",9" for b in breaks]
+    df = spark.createDataFrame([(i, "f", i + 1, t) for i, t in enumerate(texts)], LEDGER_LINES)
+    assert {(r.kind, r.reason) for r in ingest.classify_lines(df).collect()} == {("rejected", "bad_amount")}

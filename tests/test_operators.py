@@ -1,4 +1,4 @@
-"""Ranking, top-k, statistics and sketch operators against brute force."""
+"""Ranking, top-k, join and statistics operators against brute force."""
 
 import math
 import random
@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fundflow.operators.joins import salted_join
 from fundflow.operators.ranking import global_rank, top_k, top_n_per_group
-from fundflow.operators.sketches import frequent_items
-from fundflow.operators.stats import student_t_two_sided_p
+from fundflow.operators.stats import correlation_p_value, student_t_two_sided_p
 
 
 def test_global_rank_is_a_permutation_in_order(spark):
@@ -69,25 +69,35 @@ def test_student_t_tail_against_numeric_integration(spark, dof):
         assert math.isclose(p, 1 - 2 * s * h / 3, abs_tol=1e-9)
 
 
-def test_frequent_items_bounds(spark):
-    rnd = random.Random(3)
-    # A dominant item, a few frequent ones and a long tail, spread over several tasks.
-    items = ["hot"] * 3000 + [f"w{i % 40}" for i in range(4000)] + [f"tail{rnd.randrange(20000)}" for _ in range(13000)]
-    rnd.shuffle(items)
-    # Nulls are not items: they are neither counted nor part of N.
-    df = spark.createDataFrame([(w,) for w in items + [None] * 500], "word string").repartition(6)
-    eps = 0.002
-    est = {r.word: r.est for r in frequent_items(df, "word", eps).collect()}
-    assert None not in est
-    exact = {}
-    for w in items:
-        exact[w] = exact.get(w, 0) + 1
-    n = len(items)
-    for w, e in est.items():
-        assert exact[w] - eps * n <= e <= exact[w]
-    for w, c in exact.items():
-        if c > eps * n:
-            assert w in est
+def test_p_values_of_strong_correlations_keep_their_digits(spark):
+    # For 5 degrees of freedom the tail is 1 - 2/π (θ + sin θ cos θ (1 + 2/3 cos² θ)), here summed to 60 digits.
+    from decimal import Decimal, getcontext
+
+    getcontext().prec = 60
+
+    def exact(r: str) -> float:
+        # With u = sqrt(1 - r²): p = 2/π (asin u - r u (1 + 2/3 u²)).
+        r = Decimal(r)
+        u = (1 - r * r).sqrt()
+        asin, term = Decimal(0), u
+        for n in range(200):
+            asin += term / (2 * n + 1)
+            term *= u * u * (2 * n + 1) / (2 * n + 2)
+        pi = Decimal("3.14159265358979323846264338327950288419716939937510582097494")
+        return float(2 / pi * (asin - r * u * (1 + u * u * 2 / 3)))
+
+    rs = ["0.8", "0.99", "0.99999", "0.999999"]
+    df = spark.createDataFrame([(float(r), 7) for r in rs], "r double, n bigint")
+    got = [row.p for row in df.select(correlation_p_value(F.col("r"), F.col("n")).alias("p")).collect()]
+    for r, p in zip(rs, got, strict=True):
+        assert math.isclose(p, exact(r), rel_tol=1e-6)
+
+
+def test_salted_join_refuses_joins_that_would_repeat_rows(spark):
+    df = spark.createDataFrame([(1, 2)], "k int, v int")
+    for how in ("right", "outer"):
+        with pytest.raises(ValueError):
+            salted_join(df, df.select("k"), "k", [1], how=how)
 
 
 def test_trend_fit_agrees_with_mllib(spark, data_root):

@@ -27,12 +27,14 @@ def test_daily_flow_reads_three_columns_and_combines_map_side(spark, data):
     assert "partial_sum" in p
 
 
-def test_city_join_runs_on_per_user_rows(spark, data):
-    df = cities.city_daily_flow(read_table(spark, data, "fund_ledger"), read_table(spark, data, "user_profiles"))
+@pytest.mark.parametrize("report", [cities.city_daily_flow, cities.city_avg_balance_by_day])
+def test_daily_city_reports_join_before_they_aggregate(spark, data, report):
+    df = report(read_table(spark, data, "fund_ledger"), read_table(spark, data, "user_profiles"))
     lines = [x.strip() for x in df._jdf.queryExecution().optimizedPlan().toString().splitlines()]
     join = next(i for i, x in enumerate(lines) if "Join Inner" in x)
-    # The ledger is aggregated per (user, date) before it meets the profiles.
-    assert lines[join + 1].startswith(":- Aggregate [user_id")
+    # The only aggregate below the join is that of the profiles: the ledger is shuffled once at most.
+    assert sum("Aggregate [" in x for x in lines[join:]) == 1
+    assert lines[join + 1].startswith(":- Project [user_id")
 
 
 @pytest.mark.parametrize("analysis", [news.headline_top_words, news.ticker_top_words, news.word_headline_frequency])
@@ -51,7 +53,7 @@ def test_day_filter_reaches_the_scan_for_city_balances(spark, data):
     assert "EqualTo(report_date,2014-03-01)" in plan(df)
 
 
-def test_analyses_other_than_the_sketch_have_no_python(spark, data):
+def test_analyses_have_no_python(spark, data):
     ledger_table = read_table(spark, data, "fund_ledger")
     for df in [users.user_flow_rank(ledger_table), users.monthly_retention(ledger_table), ledger.ledger_duplicate_keys(ledger_table)]:
         p = plan(df)
