@@ -136,7 +136,7 @@ def monthly_active_users_stream(
     days = (
         ledger.filter(in_month("report_date", month))
         .groupBy("user_id")
-        .agg(F.bit_or(F.expr("shiftleft(1, day(report_date))")).alias("seen"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, day(report_date))")).alias("seen"))
         .select("user_id", F.bit_count("seen").cast("bigint").alias("days"))
     )
     run_update_stream(days, changes, checkpoint, ["user_id"], USER_MONTH_DAYS, every, "monthly_active_users_stream")
