@@ -32,6 +32,8 @@ RECALL = 0.9999
 #: Size of a block that is compared as a whole: texts, and words in them.
 BLOCK_TEXTS = 512
 BLOCK_WORDS = 2_000_000
+#: Bits of the table that tells texts without a candidate before they are shuffled: 4096 rows of 4 KB.
+MARK_BITS = 27
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,6 +107,20 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray], similarity: float)
     return common >= similarity * union - 1e-9
 
 
+def _probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a 64-bit hash, is among ``keys``, and a few others.
+
+    The first bits of a hash are its place in a bitmap of fixed size, which every
+    task gets; the more keys there are, the more other rows stay.
+    """
+    place = F.shiftrightunsigned(key, 64 - MARK_BITS)
+    part, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(32767))
+    marks = keys.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).select(*rows.columns)
+
+
 def _links(block: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
     """For the texts of two blocks (or one, with itself) the documents linked to each, and its smallest connected text."""
     sets = [grams for chunk in in_chunks(block["text"]) for grams in ngram_hashes(chunk, width)]
@@ -196,7 +212,7 @@ def similar_texts(
 
     # Every pair of a group's blocks is compared in one place.
     members = (
-        docs.select(F.xxhash64(text).alias("node"), text.alias("text"))
+        _probably_in(docs.select(F.xxhash64(text).alias("node"), text.alias("text")), groups.select("node"), "node")
         .join(groups, "node")
         .dropDuplicates(["node"])
         .join(texts.select(F.col("key").alias("node"), "copies"), "node")
