@@ -1,6 +1,8 @@
 """Command line: ``python -m fundflow <job> --data DIR [--out DIR]``.
 
-``<job>`` is ``report-run`` for every report, the name of one job in
+``<job>`` is ``report-run`` for every report, ``csv-report-run`` for those that
+start from CSV deliveries (``--data`` then holds a folder of CSV files for each
+table, and the balance export's files in ``ledger_lines``), the name of one job in
 ``fundflow.jobs`` without its ``_job`` suffix (``daily_flow``, ...), or a
 streaming job of ``fundflow.streaming.jobs`` (``daily_flow_stream``, ...).
 Results are written under ``--out`` (default: a new folder under
@@ -17,7 +19,8 @@ import inspect
 from fundflow import jobs
 from fundflow.config import fresh_dir, local_session
 from fundflow.streaming import jobs as streams
-from fundflow.reports import fund_report_run
+from fundflow.reports import csv_report_run, fund_report_run
+from fundflow.sources import read_export_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
         spark = SparkSession.builder.appName("fundflow").getOrCreate()
     if args.job == "report-run":
         result = fund_report_run(spark, args.data, args.out)
+    elif args.job == "csv-report-run":
+        result = csv_report_run(spark, args.data, read_export_lines(spark, f"{args.data}/ledger_lines"), args.out)
     elif args.job.endswith("_stream"):
         fn = getattr(streams, args.job, None)
         if fn is None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundflow.config import fresh_dir
 from fundflow.functions.dates import compact_date, parse_compact_date
@@ -106,21 +107,52 @@ def read_keyed_daily(spark: SparkSession, path: str, outflow_name: str = "total_
     )
 
 
-def daily_flow_from_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily totals straight from raw export lines, written as keyed text."""
+def _ingested(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Parse the export lines once and return the accepted ones.
+
+    They are written under ``path/kind=accepted``, the rejected lines with their
+    reasons under ``path/kind=rejected``.
+    """
+    lines = ingest.sorted_out(ingest.classify_lines(_lines(spark, data_dir)))
+    lines.write.partitionBy("kind").parquet(path)
+    return _read_ingested(spark, path, lines.schema)
+
+
+def _read_ingested(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The accepted lines below ``path``; with a ``schema``, also where no line was written."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return ingest.accepted_rows(reader.parquet(path))
+
+
+def _daily_from_lines(
+    spark: SparkSession, data_dir: str, ingested: str | None, outflow: str = "total_redeem_amt", name: str = "total_redeem"
+) -> DataFrame:
+    """Daily totals of the accepted export lines, taken from ``ingested`` if they have been parsed before."""
+    if ingested is None:
+        return ingest.daily_flow_from_lines(_lines(spark, data_dir), outflow, name)
+    return ledger.daily_totals(_read_ingested(spark, ingested), outflow, name)
+
+
+def daily_flow_from_lines_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ingested: str | None = None
+) -> DataFrame:
+    """Daily totals straight from raw export lines, written as keyed text.
+
+    ``ingested`` names lines that ``ledger_ingest_job`` has parsed; without it
+    they are parsed first, and rejected lines set aside.
+    """
     out = _out(spark, "daily_flow_from_lines", out_dir)
-    lines = _lines(spark, data_dir)
-    # Rejected lines are set aside; classifying again for the sums is cheaper
-    # than caching the raw lines between the two passes.
-    ingest.rejected_rows(ingest.classify_lines(lines)).write.parquet(f"{out}/rejected_lines")
-    _keyed_daily_lines(ingest.daily_flow_from_lines(lines), f"{out}/daily_flow", "total_redeem")
+    rows = _read_ingested(spark, ingested) if ingested else _ingested(spark, data_dir, f"{out}/ledger_lines")
+    _keyed_daily_lines(ledger.daily_totals(rows), f"{out}/daily_flow", "total_redeem")
     return read_keyed_daily(spark, f"{out}/daily_flow").orderBy("report_date")
 
 
-def daily_flow_alt_outflow_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_flow_alt_outflow_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Daily totals with field 9 as outflow, as one ordered two-decimal report file."""
     out = _out(spark, "daily_flow_alt_outflow", out_dir)
-    daily = ingest.daily_flow_from_lines(_lines(spark, data_dir), "alt_outflow_amt", "total_outflow")
+    daily = _daily_from_lines(spark, data_dir, ingested, "alt_outflow_amt", "total_outflow")
     line = F.concat_ws(" ", compact_date("report_date"), fixed2("total_purchase"), fixed2("total_outflow"))
     write_lines(daily, f"{out}/report", line, order_by=["report_date"], single_file=True)
     parts = F.split(F.col("value"), " ", -1)
@@ -165,10 +197,12 @@ def weekday_avg_flow_job(
     return _read_weekday_lines(spark, f"{out}/weekday_avg_flow", "avg_purchase", "avg_redeem", "bigint")
 
 
-def weekday_avg_flow_from_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weekday_avg_flow_from_lines_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """The two-step text chain: lines to keyed daily totals, read back, to weekday means."""
     out = _out(spark, "weekday_avg_flow_from_lines", out_dir)
-    _keyed_daily_lines(ingest.daily_flow_from_lines(_lines(spark, data_dir)), f"{out}/daily_flow", "total_redeem")
+    _keyed_daily_lines(_daily_from_lines(spark, data_dir, ingested), f"{out}/daily_flow", "total_redeem")
     daily = read_keyed_daily(spark, f"{out}/daily_flow").filter(F.col("report_date").isNotNull())
     _write_weekday_lines(yields.weekday_avg_flow(daily), f"{out}/weekday_avg_flow", "avg_purchase", "avg_redeem")
     return _read_weekday_lines(spark, f"{out}/weekday_avg_flow", "avg_purchase", "avg_redeem", "bigint")
@@ -398,9 +432,18 @@ def weekday_yield_flow_profile_job(spark: SparkSession, data_dir: str) -> DataFr
     return _profile(spark, data_dir)
 
 
-def yield_flow_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """yield_metric, flow_metric, n, pearson_r: weekday yield means against weekday flow means."""
-    return yields.yield_flow_correlation(_profile(spark, data_dir))
+def yield_flow_correlation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """yield_metric, flow_metric, n, pearson_r: weekday yield means against weekday flow means.
+
+    With ``out_dir`` they are also written there, as CSV with a header.
+    """
+    result = yields.yield_flow_correlation(_profile(spark, data_dir))
+    if out_dir is None:
+        return result
+    order = ["yield_metric", "flow_metric"]
+    stored = _store(result, f"{out_dir}/table", order)
+    write_csv(stored, f"{out_dir}/report", header=True, order_by=order, single_file=True)
+    return stored
 
 
 def correlation_p_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +506,8 @@ def flow_forecast_weekday_job(
 
 def forecast_backtest_weekday_job(spark: SparkSession, data_dir: str, min_history: int = 60) -> DataFrame:
     """month_start, measure, n_days, mae: monthly error of the weekday-adjusted forecast from earlier days only."""
-    return forecast.forecast_backtest_weekday(ledger.daily_totals(_ledger(spark, data_dir)), min_history)
+    daily = _written_daily_totals(spark, data_dir, fresh_dir(spark, "forecast_backtest_weekday"), None)
+    return forecast.forecast_backtest_weekday(daily, min_history)
 
 
 def flow_trend_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,19 +517,20 @@ def flow_trend_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str, min_history: int = 60) -> DataFrame:
     """month_start, measure, n_days, mae: error of each month's forecast fitted on earlier days only."""
-    return forecast.forecast_backtest(ledger.daily_totals(_ledger(spark, data_dir)), min_history)
+    daily = _written_daily_totals(spark, data_dir, fresh_dir(spark, "forecast_backtest"), None)
+    return forecast.forecast_backtest(daily, min_history)
 
 
 # ---------------------------------------------------------------- ingest
 
 
 def ledger_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validated ledger table and quarantine table from raw export lines."""
+    """Validated ledger table and quarantine table from raw export lines, parsed once.
+
+    They are the partitions ``kind=accepted`` and ``kind=rejected`` of ``ledger_lines``.
+    """
     out = _out(spark, "ledger_ingest", out_dir)
-    classified = ingest.classify_lines(_lines(spark, data_dir))
-    ingest.rejected_rows(classified).write.parquet(f"{out}/ledger_rejects")
-    ingest.accepted_rows(classified).write.parquet(f"{out}/ledger")
-    return spark.read.parquet(f"{out}/ledger").orderBy("line_id")
+    return _ingested(spark, data_dir, f"{out}/ledger_lines").orderBy("line_id")
 
 
 def ledger_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

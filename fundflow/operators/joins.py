@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 #: Largest number of rows a side table may have to be shipped to every task.
@@ -43,13 +43,13 @@ def hot_key_counts(df: DataFrame, key: str, fraction: float = 0.01) -> dict:
     """Values of ``key`` carried by more than ``fraction`` of the rows, with their row counts.
 
     There can be fewer than ``1 / fraction`` of them, so the returned dict is
-    bounded by construction; the counts combine map-side.
+    bounded by construction; the counts combine map-side.  All rows are counted
+    while the counts by key are made, so ``df`` is read once.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("t")).first().t or 0
-    limit = int(1 / fraction) + 1
-    heavy = counts.filter(F.col("_n") > F.lit(fraction * total)).limit(limit).collect()
-    return {r[key]: r["_n"] for r in heavy}
+    seen = Observation()
+    counts = df.observe(seen, F.count(F.lit(1)).alias("total")).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.orderBy(F.desc("_n")).limit(int(1 / fraction) + 1).collect()
+    return {r[key]: r["_n"] for r in largest if r["_n"] > fraction * seen.get["total"]}
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:

@@ -82,6 +82,21 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "rejected").select("line_id", "file_name", "line_no", "line", "reason")
 
 
+def sorted_out(classified: DataFrame) -> DataFrame:
+    """Accepted and rejected lines as one table told apart by ``kind``: typed fields of the one, text of the other."""
+    return classified.filter(F.col("kind") != "header").select(
+        "kind",
+        "line_id",
+        "file_name",
+        "line_no",
+        F.when(F.col("kind") == "rejected", F.col("line")).alias("line"),
+        "reason",
+        "user_id",
+        "report_date",
+        *LEDGER_AMOUNTS,
+    )
+
+
 def ledger_ingest(lines: DataFrame) -> DataFrame:
     """Typed ledger rows, one per accepted line."""
     return accepted_rows(classify_lines(lines)).orderBy("line_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import date_spine, month_start
+from fundflow.functions.dates import as_date, date_spine, month_start
 
 
 def amount(c: str):
@@ -61,7 +61,8 @@ def monthly_flow(ledger: DataFrame) -> DataFrame:
 
 def calendar_gaps(ledger: DataFrame, start: str, end: str) -> DataFrame:
     """Days in [start, end] on which the ledger has no row at all."""
-    present = ledger.select("report_date").distinct()
+    in_range = F.col("report_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    present = ledger.where(in_range).select("report_date").distinct()
     spine = date_spine(ledger.sparkSession, start, end)
     return spine.join(present, "report_date", "left_anti").orderBy("report_date")
 

@@ -14,10 +14,11 @@ report can run straight from the CSV files:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import parse_compact_date
+from fundflow.schemas import LEDGER_AMOUNTS, LEDGER_FIELDS
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,15 +61,39 @@ def read_yields_csv(spark: SparkSession, path: str) -> DataFrame:
     ).filter(F.col("report_date").isNotNull())
 
 
-def read_headlines_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A typed ledger delivery as ``fund_ledger``: the ten fields of the export, blank amounts null, no load time."""
+    raw = spark.read.option("header", True).csv(path)
+    user, date, *amounts = raw.columns[:LEDGER_FIELDS]
+    return raw.select(
+        F.col(user).try_cast("bigint").alias("user_id"),
+        parse_compact_date(F.col(date)).alias("report_date"),
+        *[F.col(c).try_cast("bigint").alias(name) for c, name in zip(amounts, LEDGER_AMOUNTS, strict=True)],
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    )
+
+
+def _text_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    """A CSV reader that returns text unchanged; only without ``line_breaks`` in values can files be split."""
+    reader = spark.read.option("header", True).option("escape", '"').option("lineSep", "\n")
+    # A null marker that never occurs in text keeps "" from being read as null.
+    return reader.option("multiLine", line_breaks).option("nullValue", "\u0000")
+
+
+def read_stop_words_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Stop words as ``stop_words``: the first field of each line."""
+    raw = _text_reader(spark, line_breaks=True).csv(path)
+    return raw.select(F.col(raw.columns[0]).alias("word"))
+
+
+def read_headlines_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Headlines as ``news_headlines``; quoted fields may hold commas and doubled quotes.
 
     An unquoted empty field is null and a quoted ``""`` is the empty string,
-    so empty tickers and missing tickers stay apart.
+    so empty tickers and missing tickers stay apart.  A feed whose headlines hold
+    line breaks needs ``line_breaks``, and then each of its files is read by one task.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    # A null marker that never occurs in text keeps "" from being read as null.
-    raw = reader.option("nullValue", "\u0000").csv(path)
+    raw = _text_reader(spark, line_breaks).csv(path)
     ident, headline, published, stock = raw.columns[:4]
     return raw.select(
         F.col(ident).try_cast("bigint").alias("headline_id"),

@@ -65,3 +65,8 @@ def test_concentration_cuts_each_city_to_its_top_users_before_the_shuffle(spark,
     p = plan(df)
     # A partial group limit before the exchange and a final one after it.
     assert p.count("WindowGroupLimit") >= 2
+
+
+def test_calendar_gaps_read_only_their_range(spark, data):
+    p = plan(jobs.calendar_gaps_job(spark, data))
+    assert "GreaterThanOrEqual(report_date,2013-07-01), LessThanOrEqual(report_date,2014-08-31)" in p

@@ -4,7 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow.plans import ingest
-from fundflow.sources import read_export_lines, read_headlines_csv, read_profiles_csv, read_table, read_yields_csv
+from fundflow.functions.dates import compact_date
+from fundflow.sources import (
+    read_export_lines,
+    read_headlines_csv,
+    read_ledger_csv,
+    read_profiles_csv,
+    read_stop_words_csv,
+    read_table,
+    read_yields_csv,
+    write_csv,
+)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +52,26 @@ def test_yields_csv(spark, odd, scratch):
 
 def test_headlines_csv_keeps_commas_quotes_and_newlines(spark, odd, scratch):
     heads = read_table(spark, odd, "news_headlines")
-    from fundflow.sources import write_csv
-
     write_csv(heads, f"{scratch}/h")
-    _same(read_headlines_csv(spark, f"{scratch}/h"), heads)
+    _same(read_headlines_csv(spark, f"{scratch}/h", line_breaks=True), heads)
+
+
+def test_headlines_without_line_breaks_read_from_split_files(spark, scratch):
+    rows = [(1, 'a "b", c\\', "2014-01-01", "X"), (2, " padded ", None, ""), (3, "", "2014-01-02", "y")]
+    heads = spark.createDataFrame(rows, "headline_id long, headline string, published string, stock string")
+    write_csv(heads, f"{scratch}/plain")
+    _same(read_headlines_csv(spark, f"{scratch}/plain"), heads)
+
+
+def test_ledger_csv(spark, odd, scratch):
+    ledger = read_table(spark, odd, "fund_ledger").drop("loaded_at")
+    write_csv(ledger.withColumn("report_date", compact_date("report_date")), f"{scratch}/ledger")
+    back = read_ledger_csv(spark, f"{scratch}/ledger")
+    assert back.schema["loaded_at"].dataType.typeName() == "timestamp_ntz"
+    _same(back.drop("loaded_at"), ledger)
+
+
+def test_stop_words_csv(spark, scratch):
+    words = spark.createDataFrame([("the",), (" a ",), ('q"',), ("x,y",)], "word string")
+    write_csv(words, f"{scratch}/words")
+    _same(read_stop_words_csv(spark, f"{scratch}/words"), words)

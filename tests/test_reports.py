@@ -21,7 +21,7 @@ def test_report_layouts(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     out = f"{scratch}/run"
     manifest = {r.report: r for r in fund_report_run(spark, data, out).collect()}
-    assert len(manifest) == 14
+    assert len(manifest) == 15
 
     daily = _lines(f"{out}/daily_flow/daily_flow")
     assert daily[0] == "report_date,total_purchase,total_redeem"
