@@ -40,7 +40,8 @@ def text_statistics(text: str | None) -> list[float]:
     def share(characters: bytes) -> float:
         return (size - len(raw.translate(None, characters))) / size
 
-    lines = [line for line in text.split("\n") if line and not line.isspace()]
+    # The white space of lower_words: a text with a word has a line.
+    lines = [line for line in text.split("\n") if line.strip(" \t\n\r\v\f")]
     distinct = set(words)
     pairs = set(zip(words, words[1:], strict=False))
     return [
