@@ -124,12 +124,13 @@ def _probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def _links(block: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
     """For the texts of two blocks (or one, with itself) the documents linked to each, and its smallest connected text."""
     sets = [grams for chunk in in_chunks(block["text"]) for grams in ngram_hashes(chunk, width)]
-    side = block["side"].to_numpy()
-    if side.min() == side.max():
+    side, one, other = block["side"].to_numpy(), block["one"].iloc[0], block["other"].iloc[0]
+    if one == other:
         linked = _similar(sets, sets, similarity)
         np.fill_diagonal(linked, False)
     else:
-        first, second = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+        # One of the two is empty where no text fell into that block.
+        first, second = np.flatnonzero(side == one), np.flatnonzero(side == other)
         linked = np.zeros((len(sets), len(sets)), bool)
         linked[np.ix_(first, second)] = _similar([sets[i] for i in first], [sets[i] for i in second], similarity)
         linked |= linked.T
