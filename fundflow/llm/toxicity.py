@@ -99,16 +99,17 @@ def restore_word(word: str, model: np.ndarray) -> str:
     are, less the punctuation around them; so are words without a letter.
     """
     core = _ORNAMENT.sub("", word.strip(".,;:?!\"'()[]{}<>#%&*-_=/\\`~^")).strip(".,;:?!\"'")
-    if (core.isalpha() and not _TRIPLE.search(core)) or not any(c.isalpha() for c in core) or len(core) > 40:
+    if (core.isalpha() and not _TRIPLE.search(core)) or not any(c.isalpha() for c in core):
         return core
 
     def code(letter: str) -> int:
         return ord(letter) - 96 if "a" <= letter <= "z" else 0
 
-    paths = {(0, 0): (0.0, "")}
+    # A path ends in its last letters and the path before them.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for arcs in _arcs(core):
-        new: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in paths.items():
             for letters, cost in arcs:
                 x, y, total = a, b, score + cost
                 for letter in letters:
@@ -116,13 +117,18 @@ def restore_word(word: str, model: np.ndarray) -> str:
                     total += model[x, y, z]
                     x, y = y, z
                 if (x, y) not in new or new[x, y][0] < total:
-                    new[x, y] = (total, text + letters)
+                    new[x, y] = (total, (path, letters))
         paths = new
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1] or core
+    path = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda end: end[0])[1]
+    pieces = []
+    while path:
+        path, letters = path
+        pieces.append(letters)
+    return "".join(reversed(pieces)) or core
 
 
 class _Restored(dict):
-    """Restored spellings of words, remembered; starts afresh when it has grown large."""
+    """Restored spellings of words, those of very long ones not remembered; starts afresh when it has grown large."""
 
     def __init__(self, model: np.ndarray):
         super().__init__()
@@ -131,7 +137,9 @@ class _Restored(dict):
     def __missing__(self, word: bytes) -> str:
         if len(self) > 200_000:
             self.clear()
-        self[word] = value = restore_word(word.decode("utf-8", "surrogatepass").lower(), self.model)
+        value = restore_word(word.decode("utf-8", "surrogatepass").lower(), self.model)
+        if len(word) <= 100:
+            self[word] = value
         return value
 
 
