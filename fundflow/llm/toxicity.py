@@ -4,13 +4,16 @@ Writers hide words from filters as ``1d10t``, ``st.up.id``, ``looooser`` or
 ``s c u m``.  Such a word is taken as the output of a noisy channel: every
 character opens arcs of a lattice (itself, the letters it may stand for, or
 nothing), and the Viterbi path under a character language model of the corpus
-restores the word.  The restored text is then scored by a logistic model over
-words and word beginnings, fitted on labelled documents.
+restores the word.  Where single characters stand apart, the lattice has word
+breaks too, and its path runs over the words of the labelled documents.  The
+restored text is then scored by a logistic model over words and word
+beginnings, fitted on the same documents.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +33,9 @@ STANDS_FOR = {
 FILLERS = set(".-_*~^'`,:;/\\")
 #: Log probability that the channel replaces, inserts or repeats a character.
 REPLACED, INSERTED, REPEATED = -2.0, -1.0, -1.0
-#: Letters written apart from which on they are read as one word.
+#: Characters written apart from which on they are read as words, and log probability of one outside any known word.
 SPACED_LETTERS = 4
+UNKNOWN = -8.0
 
 #: Labelled documents that the logistic model is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -45,6 +49,9 @@ _CODES = bytes(b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 0 for
 #: Bytes of letters, non-ASCII ones included, and ASCII characters that may stand for letters at the ends of a word.
 _LETTERS = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 _SUBSTITUTES = np.array([b < 128 and chr(b) in STANDS_FOR and chr(b) not in "!(" for b in range(256)])
+#: ASCII punctuation that may stand around a single character, and bytes of a character by its first one.
+_POINTS = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)]) & ~_SUBSTITUTES
+_WIDTHS = np.array([1 + (b >= 0xC0) + (b >= 0xE0) + (b >= 0xF0) for b in range(256)])
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _ORNAMENT = re.compile(r"^(\W)\1\1+|(\W)\2\2+$")
 
@@ -127,12 +134,60 @@ def restore_word(word: str, model: np.ndarray) -> str:
     return "".join(reversed(pieces)) or core
 
 
+def known_words(labelled: DataFrame) -> tuple[list[str], list[float]]:
+    """The lower-case words that two documents or more have, sorted, and their log probabilities."""
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    counted = labelled.select(F.explode(words).alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+    found = counted.where("n > 1").toArrow().to_pydict()
+    total = sum(found["n"])
+    pairs = sorted(zip(found["word"], found["n"], strict=True))
+    return [word for word, _ in pairs], [float(np.log(n / total)) for _, n in pairs]
+
+
+def read_spaced(characters: str, known: tuple[list[str], list[float]]) -> str:
+    """The most probable words behind lower-case characters that are written apart.
+
+    Letters outside known words stay together.
+    """
+    words, logs = known
+    run = re.sub(r"(.)\1\1+", r"\1\1", "".join(c for c in characters if c.isalpha() or c in STANDS_FOR))
+    readings = [([(c, 0.0)] if c.isalpha() else []) + [(r, REPLACED) for r in STANDS_FOR.get(c, "")] for c in run]
+    # The best way to reach each place: its score, where its last piece begins, and that piece.
+    best = [(0.0, 0, "")] + [(-np.inf, 0, "")] * len(run)
+    for start, character in enumerate(run):
+        score = best[start][0]
+        if score + UNKNOWN > best[start + 1][0]:
+            best[start + 1] = (score + UNKNOWN, start, character if character.isalpha() else " ")
+        paths = {"": score}
+        for end in range(start, len(run)):
+            longer: dict[str, float] = {}
+            for text, total in paths.items():
+                again = [("", REPEATED)] if text and run[end] == run[end - 1] else []
+                for letter, cost in readings[end] + again:
+                    if total + cost > longer.get(text + letter, -np.inf):
+                        longer[text + letter] = total + cost
+            paths = {}
+            for text, total in longer.items():
+                place = bisect_left(words, text)
+                if place < len(words) and words[place].startswith(text):
+                    paths[text] = total
+                    if words[place] == text and total + logs[place] > best[end + 1][0]:
+                        best[end + 1] = (total + logs[place], start, f" {text} ")
+            if not paths:
+                break
+    pieces, place = [], len(run)
+    while place:
+        _, place, piece = best[place]
+        pieces.append(piece)
+    return " ".join("".join(reversed(pieces)).split())
+
+
 class _Restored(dict):
     """Restored spellings of words, those of very long ones not remembered; starts afresh when it has grown large."""
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: np.ndarray, known: tuple[list[str], list[float]]):
         super().__init__()
-        self.model = model
+        self.model, self.known = model, known
 
     def __missing__(self, word: bytes) -> str:
         if len(self) > 200_000:
@@ -142,6 +197,13 @@ class _Restored(dict):
             self[word] = value
         return value
 
+    def spaced(self, characters: bytes) -> list[str]:
+        """Readings of characters written apart: as known words, and as one word where that differs."""
+        text = "".join(characters.decode("utf-8", "surrogatepass").lower().split())
+        if not any(c.isalpha() for c in text) or sum(c.isalpha() or c in STANDS_FOR for c in text) < SPACED_LETTERS:
+            return []
+        return list({read_spaced(text, self.known): 0, self[text.encode("utf-8", "surrogatepass")]: 0})
+
 
 def _parts(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     """Features of every word, the word itself and its first 4 and 6 bytes, with the number of the word."""
@@ -171,14 +233,18 @@ def _hidden_words(texts: HashedWords, restored: _Restored) -> tuple[list[str], l
     odd[np.searchsorted(starts, alike, "right") - 1] = True
     breaks = np.append(0, np.flatnonzero(data == 10))
     found = [(restored[data[starts[i] : ends[i]].tobytes()], starts[i]) for i in np.flatnonzero(odd)]
-    # Single letters in a row, on one line.
-    single = (ends - starts == 1) & _LETTERS[data[starts]]
+    # Single characters in a row, on one line, with or without punctuation around them.
+    solid = NOT_SPACE[data] & ~_POINTS[data]
+    before = np.concatenate([[0], np.cumsum(solid)])
+    held = before[ends] - before[starts]
+    lead = np.append(data[solid], 0)[before[starts]]
+    single = (ends - starts == 1) | (held > 0) & (held == _WIDTHS[lead])
     if single.any():
         line = np.searchsorted(breaks, starts, "right")
         runs = np.flatnonzero(np.diff(np.concatenate([[-1], np.where(single, line, -1), [-1]])))
         for a, b in zip(runs[:-1], runs[1:], strict=True):
             if single[a] and b - a >= SPACED_LETTERS:
-                found.append((restored[data[starts[a:b]].tobytes()], starts[a]))
+                found += [(reading, starts[a]) for reading in restored.spaced(data[starts[a] : ends[b - 1]].tobytes())]
     owners = np.searchsorted(texts.offsets, [start for _, start in found], "right") - 1
     return [word for word, _ in found], owners.tolist()
 
@@ -229,11 +295,11 @@ def _document_features(texts: pd.Series, restored: _Restored, held: np.ndarray |
         yield from np.split(found, np.searchsorted(owners, np.arange(1, len(chunk))))
 
 
-def _feature_counts(labelled: DataFrame, letters) -> pd.DataFrame:
+def _feature_counts(labelled: DataFrame, model) -> pd.DataFrame:
     """feature, seen, toxic: in how many labelled documents and toxic ones each feature occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restored = _Restored(letters.value)
+        restored = _Restored(*model.value)
         counts = np.zeros((2, FEATURES * len(RECURRENCE)), np.int64)
         for batch in batches:
             for label, features in zip(batch["label"], _document_features(batch["text"], restored), strict=True):
@@ -276,7 +342,7 @@ def toxicity_scorer(labelled: DataFrame, letters: np.ndarray):
     first; only the chosen ones of each document reach the driver.
     """
     context = labelled.sparkSession.sparkContext
-    model = context.broadcast(letters)
+    model = context.broadcast((letters, known_words(labelled)))
     counts = _feature_counts(labelled, model)
     n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     held = np.zeros(FEATURES * len(RECURRENCE), bool)
@@ -285,7 +351,7 @@ def toxicity_scorer(labelled: DataFrame, letters: np.ndarray):
 
     @F.pandas_udf("array<int>")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restored = _Restored(model.value)
+        restored = _Restored(*model.value)
         for batch in texts:
             yield pd.Series(list(_document_features(batch, restored, held)))
 
@@ -298,7 +364,7 @@ def toxicity_scorer(labelled: DataFrame, letters: np.ndarray):
         def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             own, offset = weights.value
             telling = own.reshape(len(RECURRENCE), FEATURES).any(axis=0)
-            restored = _Restored(model.value)
+            restored = _Restored(*model.value)
             for batch in texts:
                 sums = [np.empty(0)]
                 for chunk in in_chunks(batch):
