@@ -110,8 +110,24 @@ def _span_tags(length: int, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return tags
 
 
+def _in_turns(places: np.ndarray, owners: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The places in random order, but one of every owner before the second of any."""
+    places = random.permutation(places)
+    places = places[np.argsort(owners[places], kind="stable")]
+    turn = np.arange(len(places)) - np.searchsorted(owners[places], owners[places])
+    return places[np.lexsort([random.random(len(places)), turn])]
+
+
+def _drawn(owners: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """``TRAINING_WINDOWS`` windows at most, half of them with a span as far as there are enough of both kinds."""
+    random = np.random.default_rng(1)
+    spans, others = (_in_turns(np.flatnonzero(kind), owners, random) for kind in (marked, ~marked))
+    spans = spans[: max(TRAINING_WINDOWS // 2, TRAINING_WINDOWS - len(others))]
+    return random.permutation(np.concatenate([spans, others[: TRAINING_WINDOWS - len(spans)]]))
+
+
 def train_tagger(texts: list[str]) -> Tagger:
-    """A tagger trained on the windows of the texts, labelled by the patterns."""
+    """A tagger trained on windows of the texts, labelled by the patterns; all texts have an equal part in them."""
     codes, tags = [], []
     for text in texts:
         own = _codes(text)
@@ -120,8 +136,9 @@ def train_tagger(texts: list[str]) -> Tagger:
         tags.append(_cut(_span_tags(len(own), certain_spans(text)).astype(np.uint8), numbers))
     tagger = Tagger(128, 1 + 2 * len(KINDS))
     if sum(map(len, codes)):
-        order = np.random.default_rng(1).permutation(sum(map(len, codes)))[:TRAINING_WINDOWS]
-        tagger.train(np.concatenate(codes)[order], np.concatenate(tags)[order], EPOCHS)
+        labels = np.concatenate(tags)
+        order = _drawn(np.repeat(np.arange(len(codes)), [len(c) for c in codes]), labels.any(axis=1))
+        tagger.train(np.concatenate(codes)[order], labels[order], EPOCHS)
     return tagger
 
 
@@ -179,19 +196,27 @@ def _listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2])))
 
 
+def training_texts(docs: DataFrame, text_col: str) -> list[str]:
+    """``TRAINING_DOCS`` distinct texts at most with a digit or an at sign, those of the smallest hashes, in their order."""
+    text = F.col(text_col)
+    texts = docs.where(text.rlike("[0-9@]")).select(text.alias("text"), F.xxhash64(text).alias("hash"))
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCS)
+    sample = texts.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
+    return [row["text"] for row in sorted(sample.toLocalIterator(), key=lambda row: row["hash"])]
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row`` (the document's columns), the counts n_email, n_ip, n_card, n_phone, certain and spans, for every document.
 
     ``certain`` lists the matches of the patterns and ``spans`` also what the
     network adds, as ``kind:start:end`` in code points, end exclusive, by start
     and then by kind; the counts are those of the certain ones.  The network is
-    trained on ``TRAINING_DOCS`` documents at most, those with the smallest
-    text hashes among the ones with a digit or an at sign.  Null and empty texts
+    trained on ``TRAINING_DOCS`` distinct texts at most, those with the smallest
+    hashes among the ones with a digit or an at sign.  Null and empty texts
     have no spans; repeated rows get equal results.
     """
     text = F.col(text_col)
-    sample = docs.where(text.rlike("[0-9@]")).select(text.alias("text")).orderBy(F.xxhash64("text")).limit(TRAINING_DOCS)
-    tagger = docs.sparkSession.sparkContext.broadcast(train_tagger([row["text"] for row in sample.toLocalIterator()]))
+    tagger = docs.sparkSession.sparkContext.broadcast(train_tagger(training_texts(docs, text_col)))
 
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, certain string, spans string")
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
