@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundflow.llm import (
     decontaminate,
+    embedding_dedup,
     language_model,
     line_dedup,
     mixing,
@@ -117,3 +118,8 @@ def language_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
         "doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def embedding_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vec_id, n_links, component_id, kept: every vector with its near-duplicates of the same label."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
