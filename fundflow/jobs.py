@@ -18,7 +18,7 @@ from fundflow.config import fresh_dir
 from fundflow.functions.dates import compact_date, parse_compact_date
 from fundflow.functions.numbers import fixed2
 from fundflow.operators.joins import hot_key_counts, salts_for
-from fundflow.plans import cities, forecast, ingest, ledger, news, users, yields
+from fundflow.plans import balances, cities, customers, forecast, ingest, ledger, news, users, versions, yields
 from fundflow.sources.sinks import write_csv, write_keyed_text, write_lines
 from fundflow.sources.tables import read_table, spread_small_scan
 from fundflow.sources.text import read_keyed_text
@@ -28,6 +28,10 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fund_ledger")
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ledger_versions")
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_profiles")
 
@@ -61,6 +65,13 @@ def _store(result: DataFrame, path: str, order: list) -> DataFrame:
     return result.sparkSession.read.parquet(path).orderBy(*order)
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written to shared storage and read back, for plans that read it several times."""
+    path = f"{fresh_dir(table.sparkSession, name)}/table"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or fresh_dir(spark, name)
 
@@ -208,6 +219,16 @@ def weekday_avg_flow_from_lines_job(
     return _read_weekday_lines(spark, f"{out}/weekday_avg_flow", "avg_purchase", "avg_redeem", "bigint")
 
 
+def daily_flow_latest_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, total_purchase, total_redeem: daily totals that count corrected entries in their latest version."""
+    return versions.daily_flow_latest_versions(_ledger(spark, data_dir), _versions(spark, data_dir))
+
+
+def daily_fund_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_date, n_users, total_balance: the size of the fund on every calendar day."""
+    return balances.daily_fund_balance(_ledger(spark, data_dir))
+
+
 def daily_net_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """report_date, net_flow, cumulative_net_flow: purchases minus redemptions per date and its running total."""
     return ledger.daily_net_flow(ledger.daily_totals(_ledger(spark, data_dir)))
@@ -292,6 +313,22 @@ def user_balance_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_balance_latest(_ledger(spark, data_dir))
 
 
+def user_monthly_statement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and month the opening and closing balance, the flows, and the change that they don't explain."""
+    return balances.user_monthly_statement(_ledger(spark, data_dir))
+
+
+def user_redemption_forecast_job(spark: SparkSession, data_dir: str, month: str = "2014-08") -> DataFrame:
+    """user_id, probability: how likely each user of ``month`` is to redeem in the month after it."""
+    months = _stored(customers.user_months(_ledger(spark, data_dir)), "user_months")
+    return customers.user_redemption_forecast(months, month)
+
+
+def user_segments_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """user_id, total_purchase, total_redeem, n_dates, segment: all users in ``k`` segments of similar behaviour."""
+    return customers.user_segments(_stored(customers.user_totals(_ledger(spark, data_dir)), "user_totals"), k)
+
+
 def user_flow_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """rank, user_id, total_flow: every user ranked by purchases plus redemptions over the whole ledger."""
     return users.user_flow_rank(_ledger(spark, data_dir))

@@ -26,6 +26,15 @@ FUND_LEDGER = T.StructType(
     + [T.StructField("loaded_at", T.TimestampNTZType())]
 )
 
+LEDGER_VERSIONS = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("report_date", T.DateType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
 USER_PROFILES = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -64,6 +73,7 @@ STOP_WORDS = T.StructType([T.StructField("word", T.StringType())])
 
 TABLES = {
     "fund_ledger": FUND_LEDGER,
+    "ledger_versions": LEDGER_VERSIONS,
     "user_profiles": USER_PROFILES,
     "ledger_lines": LEDGER_LINES,
     "news_headlines": NEWS_HEADLINES,

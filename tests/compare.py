@@ -7,7 +7,15 @@ import math
 
 import duckdb
 
-TABLES = ["fund_ledger", "user_profiles", "ledger_lines", "news_headlines", "fund_yields", "stop_words"]
+TABLES = [
+    "fund_ledger",
+    "ledger_versions",
+    "user_profiles",
+    "ledger_lines",
+    "news_headlines",
+    "fund_yields",
+    "stop_words",
+]
 
 
 def duck(data_dir: str):

@@ -7,7 +7,7 @@ repeated keys.  Streaming jobs must end with the same result as the batch SQL.
 import pytest
 
 from fundflow import jobs
-from fundflow.plans import cities, forecast, ingest, ledger, news, users, yields
+from fundflow.plans import balances, cities, forecast, ingest, ledger, news, users, versions, yields
 from fundflow.streaming import jobs as stream_jobs
 
 from compare import assert_matches, duck
@@ -71,6 +71,9 @@ CASES = {
     "ticker_weekday_mentions": (jobs.ticker_weekday_mentions_job, news.TICKER_WEEKDAY_MENTIONS_SQL),
     "flow_forecast_weekday": (jobs.flow_forecast_weekday_job, forecast.FLOW_FORECAST_WEEKDAY_SQL),
     "forecast_backtest_weekday": (jobs.forecast_backtest_weekday_job, forecast.FORECAST_BACKTEST_WEEKDAY_SQL),
+    "daily_fund_balance": (jobs.daily_fund_balance_job, balances.DAILY_FUND_BALANCE_SQL),
+    "user_monthly_statement": (jobs.user_monthly_statement_job, balances.USER_MONTHLY_STATEMENT_SQL),
+    "daily_flow_latest_versions": (jobs.daily_flow_latest_versions_job, versions.DAILY_FLOW_LATEST_VERSIONS_SQL),
     "daily_flow_stream": (stream_jobs.daily_flow_stream, ledger.DAILY_FLOW_SQL),
     "city_daily_flow_stream": (stream_jobs.city_daily_flow_stream, cities.CITY_DAILY_FLOW_SQL),
     "monthly_active_users_stream": (stream_jobs.monthly_active_users_stream, users.MONTHLY_ACTIVE_USERS_SQL),
