@@ -18,7 +18,21 @@ from fundflow.config import fresh_dir
 from fundflow.functions.dates import compact_date, parse_compact_date
 from fundflow.functions.numbers import fixed2
 from fundflow.operators.joins import hot_key_counts, salts_for
-from fundflow.plans import balances, cities, customers, forecast, ingest, ledger, news, users, versions, yields
+from fundflow.plans import (
+    balances,
+    change_points,
+    cities,
+    customers,
+    forecast,
+    ingest,
+    ledger,
+    news,
+    phrases,
+    tickers,
+    users,
+    versions,
+    yields,
+)
 from fundflow.sources.sinks import write_csv, write_keyed_text, write_lines
 from fundflow.sources.tables import read_table, spread_small_scan
 from fundflow.sources.text import read_keyed_text
@@ -385,6 +399,11 @@ def city_daily_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.city_daily_flow(_ledger(spark, data_dir), _profiles(spark, data_dir))
 
 
+def flow_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """city_id, flow_metric, start_date, end_date, n_dates, mean_total: the levels of each city's daily flows."""
+    return change_points.flow_change_points(cities.city_daily_totals(_ledger(spark, data_dir), _profiles(spark, data_dir)))
+
+
 def city_weekday_avg_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """city_id, weekday, avg_purchase, avg_redeem: truncated weekday means of each city's daily flows."""
     return cities.city_weekday_avg_flow(_ledger(spark, data_dir), _profiles(spark, data_dir))
@@ -645,3 +664,20 @@ def duplicate_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """rank, word, est_occurrences: the top ``k`` words from bounded-memory summaries."""
     return news.approx_top_words(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir), k)
+
+
+def ticker_mention_spikes_job(spark: SparkSession, data_dir: str, k: int = 100, window: int = 28) -> DataFrame:
+    """rank, stock, publish_date, mentions, usual, score: the days on which a ticker was suddenly in the news."""
+    return tickers.ticker_mention_spikes(news.ticker_daily_mentions(_headlines(spark, data_dir)), k, window)
+
+
+def ticker_communities_job(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """stock, community, n_stocks: groups of tickers that keep appearing under the same headlines."""
+    stories = _stored(tickers.shared_stories(_headlines(spark, data_dir)), "shared_stories")
+    return tickers.ticker_communities(stories, fresh_dir(spark, "ticker_communities"), rounds)
+
+
+def headline_phrases_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """rank, word1, word2, occurrences, score: word pairs that follow one another far more often than by chance."""
+    pairs = phrases.word_pairs(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir))
+    return phrases.headline_phrases(_stored(pairs, "word_pairs"), k)

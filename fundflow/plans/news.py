@@ -204,10 +204,12 @@ def approx_top_words(headlines: DataFrame, stop_words: DataFrame, k: int = 100,
 
 # Reference SQL (DuckDB) over views named like the tables.
 
-_STOP_AND_TOKENS = r"""
+HEADLINE_STOPS_SQL = r"""
 stop AS (
   SELECT DISTINCT lower(regexp_replace(word, '^[ \t]+|[ \t]+$', '', 'g')) AS word FROM stop_words
-  WHERE lower(regexp_replace(word, '^[ \t]+|[ \t]+$', '', 'g')) <> ''),
+  WHERE lower(regexp_replace(word, '^[ \t]+|[ \t]+$', '', 'g')) <> '')"""
+
+_STOP_AND_TOKENS = HEADLINE_STOPS_SQL + r""",
 stops AS (SELECT list(word) AS ws FROM stop),
 kept AS (
   SELECT h.headline_id, h.stock, f.field,
