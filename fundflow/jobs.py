@@ -282,7 +282,7 @@ def user_active_days_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Active rows per user, written as ``user_id<TAB>active_days`` lines, most active first."""
     out = _out(spark, "user_active_days", out_dir)
     order = [F.desc("active_days"), F.asc("user_id")]
-    stored = _store(users.user_active_days(_ledger(spark, data_dir)), f"{out}/table", order)
+    stored = _store(users.active_row_counts(_ledger(spark, data_dir)), f"{out}/table", order)
     write_keyed_text(stored, f"{out}/report", "user_id", ["active_days"], order_by=order)
     return stored
 
@@ -293,7 +293,8 @@ def monthly_active_users_job(
     """Active users of one month, written as a single line holding the count."""
     out = _out(spark, "monthly_active_users", out_dir)
     result = users.monthly_active_users(_ledger(spark, data_dir), month, min_days)
-    write_lines(result, f"{out}/report", F.col("active_users").cast("string"), single_file=True)
+    line = F.col("active_users").cast("string")
+    write_lines(result, f"{out}/report", line, order_by=["active_users"], single_file=True)
     return spark.read.text(f"{out}/report").select(F.col("value").cast("bigint").alias("active_users"))
 
 
@@ -382,10 +383,11 @@ def city_top_users_job(
     """Each city's top users of the month, written as CSV with a header."""
     out = _out(spark, "city_top_users", out_dir)
     ranked = cities.city_top_users_ranked(_ledger(spark, data_dir), _profiles(spark, data_dir), month, n)
-    # The stored copy keeps the rank so the report and the result keep the order.
+    # The stored copy keeps the rank, which orders the result; the report has the columns that the rank comes from.
     stored = _store(ranked, f"{out}/table", [F.asc_nulls_first("city_id"), F.asc("rank")])
     result = stored.select("city_id", "user_id", "total_flow")
-    write_csv(result, f"{out}/report", header=True, single_file=True)
+    order = [F.asc_nulls_first("city_id"), F.desc_nulls_last("total_flow"), F.asc("user_id")]
+    write_csv(result, f"{out}/report", header=True, order_by=order, single_file=True)
     return result
 
 

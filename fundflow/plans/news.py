@@ -169,11 +169,19 @@ def word_headline_frequency(headlines: DataFrame, stop_words: DataFrame, k: int
 
 
 def duplicate_headlines(headlines: DataFrame) -> DataFrame:
-    """Headline texts carried by two or more story ids, and their ticker spread."""
+    """Headline texts carried by two or more story ids, and their ticker spread.
+
+    Most texts occur once.  A first pass over their hashes finds those that may occur
+    under several ids, and only these texts are shuffled.
+    """
     texts = headlines.filter(F.col("headline").isNotNull() & (F.col("headline") != ""))
+    texts = texts.withColumn("text_hash", F.xxhash64("headline"))
+    ids = texts.groupBy("text_hash").agg(F.min("headline_id").alias("first"), F.max("headline_id").alias("last"))
+    repeated = broadcast_if_small(ids.filter(F.col("first") < F.col("last")).select("text_hash"))
     stock = F.when(F.col("stock") != "", F.col("stock"))
     return (
-        texts.groupBy("headline")
+        texts.join(repeated, "text_hash", "left_semi")
+        .groupBy("headline")
         .agg(F.countDistinct("headline_id").alias("n_ids"), F.countDistinct(stock).alias("n_stocks"))
         .filter(F.col("n_ids") >= 2)
         .orderBy(F.desc("n_ids"), "headline")

@@ -15,14 +15,14 @@ def active_rows(ledger: DataFrame) -> DataFrame:
     return ledger.filter((amount("direct_purchase_amt") > 0) | (amount("total_redeem_amt") > 0))
 
 
+def active_row_counts(ledger: DataFrame) -> DataFrame:
+    """user_id, active_days: active rows per user (rows, not distinct dates), unordered."""
+    return active_rows(ledger).groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days"))
+
+
 def user_active_days(ledger: DataFrame) -> DataFrame:
-    """Active rows per user (rows, not distinct dates), most active first."""
-    return (
-        active_rows(ledger)
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("active_days"))
-        .orderBy(F.desc("active_days"), "user_id")
-    )
+    """``active_row_counts``, most active users first."""
+    return active_row_counts(ledger).orderBy(F.desc("active_days"), "user_id")
 
 
 def user_month_days(ledger: DataFrame) -> DataFrame:

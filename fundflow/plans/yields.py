@@ -100,11 +100,16 @@ def _constant(c: str):
     return F.max(c) - F.min(c) <= 1e-12 * F.max(F.abs(c))
 
 
+def _pearson():
+    """The correlation of the pairs; a constant side has none."""
+    return F.when(~_constant("x") & ~_constant("y"), pearson("x", "y"))
+
+
 def _fit_pairs(pairs: DataFrame) -> DataFrame:
     flat_x, flat_y = _constant("x"), _constant("y")
     stats = pairs.groupBy("yield_metric", "flow_metric").agg(
         F.count(F.lit(1)).alias("n"),
-        F.when(~flat_x & ~flat_y, pearson("x", "y")).alias("pearson_r"),
+        _pearson().alias("pearson_r"),
         F.when(~flat_x, F.try_divide(F.covar_samp("x", "y"), F.var_samp("x"))).alias("slope"),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("mean_y"),
@@ -193,7 +198,7 @@ def yield_flow_lagged_correlation(daily: DataFrame, yields: DataFrame, max_lag:
     pairs = _pairs(paired, "lag_days")
     return (
         pairs.groupBy("lag_days", "yield_metric", "flow_metric")
-        .agg(F.count(F.lit(1)).alias("n"), pearson("x", "y").alias("pearson_r"))
+        .agg(F.count(F.lit(1)).alias("n"), _pearson().alias("pearson_r"))
         .select(F.col("lag_days").cast("int").alias("lag_days"), "yield_metric", "flow_metric", "n", "pearson_r")
         .orderBy("lag_days", "yield_metric", "flow_metric")
     )

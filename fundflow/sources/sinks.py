@@ -2,8 +2,9 @@
 
 No sink sets a save mode, so writing onto an existing path fails instead of
 silently replacing a report.  ``single_file`` delivers a small report as one
-ordered file; it funnels the data through one task and is meant only for
-results bounded by the calendar or by a top-k, never for per-user tables.
+file in the order of ``order_by``, which it needs: Spark promises no order of rows
+otherwise.  It funnels the data through one task and is meant only for results
+bounded by the calendar or by a top-k, never for per-user tables.
 """
 
 from __future__ import annotations
@@ -17,15 +18,13 @@ def _as_text(c: Column | str) -> Column:
 
 
 def _ordered(df: DataFrame, order_by: list | None, single_file: bool) -> DataFrame:
-    if single_file and order_by:
+    if single_file and not order_by:
+        raise ValueError("a report in a single file needs order_by")
+    if single_file:
         # A single-file report is small by contract: one exchange into one
         # partition and a local sort, with no sampling job for range bounds.
         # The exchange keeps the work before it parallel, unlike coalesce(1).
         return df.repartition(1).sortWithinPartitions(*order_by)
-    if single_file:
-        # Without a sort key the rows keep the order they come in (for example
-        # an ordered stored copy); merging partitions in order preserves it.
-        return df.coalesce(1)
     return df.orderBy(*order_by) if order_by else df
 
 

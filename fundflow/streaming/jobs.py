@@ -20,9 +20,10 @@ from fundflow.config import fresh_dir
 from fundflow.functions.dates import in_month
 from fundflow.plans.cities import city_daily_totals
 from fundflow.plans.ingest import accepted_rows, classify_lines, rejected_rows
-from fundflow.plans.ledger import daily_totals
+from fundflow.plans.ledger import amount, daily_totals
 from fundflow.plans.news import TEXT_FIELDS, ticker_mentions, word_rows
 from fundflow.plans.users import active_rows
+from fundflow.plans.versions import VERSION_KEY, outdated_rows
 from fundflow.schemas import INGESTED_LEDGER, LEDGER_REJECTS
 from fundflow.sources.tables import read_table, stream_table
 from fundflow.streaming.runner import (
@@ -40,6 +41,18 @@ DAILY_FLOW = T.StructType(
         T.StructField("total_redeem", T.LongType()),
     ]
 )
+COUNTED_DAILY_FLOW = T.StructType(DAILY_FLOW.fields + [T.StructField("n_rows", T.LongType())])
+LISTED_ROWS = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("report_date", T.DateType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("purchase", T.LongType()),
+        T.StructField("redeem", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
 CITY_DAILY_FLOW = T.StructType([T.StructField("city_id", T.LongType())] + DAILY_FLOW.fields)
 USER_ACTIVE_DAYS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("active_days", T.LongType())])
 USER_MONTH_DAYS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("days", T.LongType())])
@@ -71,6 +84,67 @@ def daily_flow_stream(
     return latest_versions(spark, changes, ["report_date"], DAILY_FLOW).orderBy("report_date")
 
 
+def daily_flow_corrections_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Daily totals kept current as ledger rows and notices of corrections arrive, in any order.
+
+    One query sums all ledger rows per date.  The other joins ledger rows to the listed
+    versions that point to them; its state keeps both sides, as either may come first and
+    however late.  What a later version replaces is taken out of its date's totals when the
+    result is read, so no order of arrival matters.
+    """
+    out = out_dir or fresh_dir(spark, "daily_flow_corrections_stream")
+    name = "daily_flow_corrections_stream"
+    ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)
+    totals = ledger.groupBy("report_date").agg(
+        F.sum(amount("total_purchase_amt")).alias("total_purchase"),
+        F.sum(amount("total_redeem_amt")).alias("total_redeem"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    run_update_stream(totals, f"{out}/totals", f"{out}/checkpoint-totals", ["report_date"], COUNTED_DAILY_FLOW, every, name)
+
+    rows = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger).select(
+        *VERSION_KEY, amount("total_purchase_amt").alias("purchase"), amount("total_redeem_amt").alias("redeem")
+    )
+    keys = ["entry_id", *VERSION_KEY]
+    versions = stream_table(spark, data_dir, "ledger_versions", max_files_per_trigger).select(*keys).dropDuplicates(keys)
+    publish = publish_changes(f"{out}/listed", keys, LISTED_ROWS, summed=True)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        summed = batch.groupBy(*keys).agg(
+            F.sum("purchase").alias("purchase"), F.sum("redeem").alias("redeem"), F.count(F.lit(1)).alias("n_rows")
+        )
+        publish(summed, epoch)
+
+    listed = rows.join(versions, VERSION_KEY)
+    run_available(listed.writeStream.foreachBatch(write), f"{out}/checkpoint-listed", every, f"{name}_versions")
+    return read_corrected_daily_flow(spark, out)
+
+
+def read_corrected_daily_flow(spark: SparkSession, out: str) -> DataFrame:
+    """The running result of ``daily_flow_corrections_stream``, readable between its batches."""
+    totals = latest_versions(spark, f"{out}/totals", ["report_date"], COUNTED_DAILY_FLOW)
+    listed = summed_partials(spark, f"{out}/listed", ["entry_id", *VERSION_KEY], LISTED_ROWS)
+    # A row that several entries list is taken out once.
+    amounts = listed.groupBy(*VERSION_KEY).agg(*[F.max(c).alias(c) for c in ["purchase", "redeem", "n_rows"]])
+    replaced = (
+        amounts.join(outdated_rows(listed), VERSION_KEY)
+        .groupBy("report_date")
+        .agg(F.sum("purchase").alias("purchase"), F.sum("redeem").alias("redeem"), F.sum("n_rows").alias("n_replaced"))
+    )
+    left = totals.join(replaced, "report_date", "left").where("n_rows > coalesce(n_replaced, 0)")
+    return left.select(
+        "report_date",
+        (F.col("total_purchase") - F.coalesce("purchase", F.lit(0))).alias("total_purchase"),
+        (F.col("total_redeem") - F.coalesce("redeem", F.lit(0))).alias("total_redeem"),
+    ).orderBy("report_date")
+
+
 def city_daily_flow_stream(
     spark: SparkSession,
     data_dir: str,
@@ -80,10 +154,9 @@ def city_daily_flow_stream(
 ) -> DataFrame:
     """Daily flow per city: streamed ledger rows joined to the fixed profile table.
 
-    Each micro-batch is first summed per (user, date), so the omnibus account
-    reaches the profile join as one row per date, then joined and summed per
-    (city, date); the batch's partial sums go to ``partials/epoch=<id>`` with
-    overwrite.  The running totals are the sums of all published partials.
+    Each micro-batch is joined and summed per (city, date); the batch's partial
+    sums go to ``partials/epoch=<id>`` with overwrite.  The running totals are the
+    sums of all published partials.
     """
     out = out_dir or fresh_dir(spark, "city_daily_flow_stream")
     ledger = stream_table(spark, data_dir, "fund_ledger", max_files_per_trigger)

@@ -17,6 +17,11 @@ def snapshots_of(published: str) -> str:
     return published + "_snapshots"
 
 
+def finished_of(published: str) -> str:
+    """Where finished snapshots are marked, so that none is read while it is being written."""
+    return published + "_finished"
+
+
 def publish_changes(path: str, keys: list[str] | None = None, schema: T.StructType | None = None, summed: bool = False):
     """foreachBatch sink: the rows of batch ``epoch`` go to ``path/epoch=<id>``.
 
@@ -36,6 +41,7 @@ def publish_changes(path: str, keys: list[str] | None = None, schema: T.StructTy
             fold = summed_partials if summed else latest_versions
             current = fold(session, path, keys, schema, upto=epoch, snapshot_before=epoch)
             current.write.mode("overwrite").parquet(f"{snapshots_of(path)}/upto={epoch}")
+            session.range(1).write.mode("overwrite").parquet(f"{finished_of(path)}/upto={epoch}")
 
     return write
 
@@ -77,19 +83,19 @@ def run_update_stream(
 
 
 def _published(spark: SparkSession, path: str, upto: int | None, before: int | None) -> tuple[DataFrame | None, int]:
-    """The newest snapshot not past ``upto`` and older than ``before`` (or None, -1), and its batch id."""
+    """The newest finished snapshot not past ``upto`` and older than ``before`` (or None, -1), and its batch id."""
     try:
-        snaps = spark.read.parquet(snapshots_of(path))
+        finished = spark.read.parquet(finished_of(path))
     except AnalysisException:
         return None, -1
     if upto is not None:
-        snaps = snaps.filter(F.col("upto") <= upto)
+        finished = finished.filter(F.col("upto") <= upto)
     if before is not None:
-        snaps = snaps.filter(F.col("upto") < before)
-    newest = snaps.agg(F.max("upto")).first()[0]
+        finished = finished.filter(F.col("upto") < before)
+    newest = finished.agg(F.max("upto")).first()[0]
     if newest is None:
         return None, -1
-    return snaps.filter(F.col("upto") == newest).drop("upto"), newest
+    return spark.read.parquet(f"{snapshots_of(path)}/upto={newest}"), newest
 
 
 def _versions(

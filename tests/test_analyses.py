@@ -330,3 +330,13 @@ def test_city_flow_concentration_with_one_dominant_city(spark):
     for key, (n, total, top, share) in expected.items():
         assert got[key][:3] == (n, total, top), key
         assert (got[key][3] is None and share is None) or math.isclose(got[key][3], share)
+
+
+def test_lagged_correlation_of_a_constant_yield_is_null(spark):
+    days = [dt.date(2014, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    daily = spark.createDataFrame([(day, i * i, 5) for i, day in enumerate(days)], "report_date date, total_purchase bigint, total_redeem bigint")
+    # Means of 1 to 7 equal values differ in their last bits.
+    same = spark.createDataFrame([(day, 1.1, 4.0 + i % 3) for i, day in enumerate(days) for _ in range(1 + i % 7)], T.yields(spark).schema)
+    got = {(r.yield_metric, r.flow_metric): r.pearson_r for r in yields.yield_flow_lagged_correlation(daily, same, max_lag=0).collect()}
+    assert got[("daily_yield", "purchase")] is None and got[("yield_7d", "redeem")] is None
+    assert got[("yield_7d", "purchase")] is not None

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.plans import cities, ingest, ledger, news, users
+from fundflow.plans import balances, cities, ingest, ledger, news, users, versions
 from fundflow.sources.tables import read_table
 
 
@@ -26,7 +26,15 @@ def test_daily_totals_equal_ledger_sums(odd):
 
 @pytest.mark.parametrize(
     "analysis",
-    [ledger.daily_flow, users.user_active_days, users.user_flow_rank, users.user_balance_latest, ledger.ledger_duplicate_keys],
+    [
+        ledger.daily_flow,
+        users.user_active_days,
+        users.user_flow_rank,
+        users.user_balance_latest,
+        ledger.ledger_duplicate_keys,
+        balances.daily_fund_balance,
+        balances.user_monthly_statement,
+    ],
 )
 def test_ledger_results_do_not_depend_on_partitioning(odd, analysis):
     led = odd["fund_ledger"]
@@ -69,3 +77,19 @@ def test_monthly_active_users_shrinks_with_min_days(odd):
     assert counts == sorted(counts, reverse=True)
     distinct = led.filter("report_date >= date'2014-08-01' and report_date < date'2014-09-01'").select("user_id").distinct().count()
     assert counts[0] == distinct
+
+
+def test_fund_balance_ends_with_the_latest_balances_and_ignores_repeats(odd):
+    led = odd["fund_ledger"].where("balance IS NOT NULL")
+    daily = balances.daily_fund_balance(led).collect()
+    assert daily[-1].total_balance == users.user_balance_latest(led).agg(F.sum("balance")).first()[0]
+    assert [r.n_users for r in daily] == sorted(r.n_users for r in daily)
+    assert (daily[-1].report_date - daily[0].report_date).days == len(daily) - 1
+    assert balances.daily_fund_balance(led.unionByName(led)).collect() == daily
+
+
+def test_totals_without_listed_versions_are_the_daily_ones(odd, spark, data_root):
+    led, listed = odd["fund_ledger"], read_table(spark, f"{data_root}/odd", "ledger_versions")
+    assert versions.daily_flow_latest_versions(led, listed.where("false")).collect() == ledger.daily_flow(led).collect()
+    latest = versions.daily_flow_latest_versions(led, listed).collect()
+    assert versions.daily_flow_latest_versions(led, listed.unionByName(listed)).collect() == latest != ledger.daily_flow(led).collect()

@@ -77,6 +77,10 @@ CASES = {
     "ticker_mention_spikes": (jobs.ticker_mention_spikes_job, tickers.TICKER_MENTION_SPIKES_SQL),
     "headline_phrases": (jobs.headline_phrases_job, phrases.HEADLINE_PHRASES_SQL),
     "daily_flow_stream": (stream_jobs.daily_flow_stream, ledger.DAILY_FLOW_SQL),
+    "daily_flow_corrections_stream": (
+        stream_jobs.daily_flow_corrections_stream,
+        versions.DAILY_FLOW_LATEST_VERSIONS_SQL,
+    ),
     "city_daily_flow_stream": (stream_jobs.city_daily_flow_stream, cities.CITY_DAILY_FLOW_SQL),
     "monthly_active_users_stream": (stream_jobs.monthly_active_users_stream, users.MONTHLY_ACTIVE_USERS_SQL),
     "user_active_days_stream": (stream_jobs.user_active_days_stream, users.USER_ACTIVE_DAYS_SQL),

@@ -2,12 +2,25 @@
 
 import glob
 
+import pytest
+
 import tables as T
 from fundflow import jobs
-from fundflow.reports import fund_report_run
-from fundflow.sources.sinks import write_keyed_text
+from fundflow.functions.dates import compact_date
+from fundflow.reports import csv_report_run, fund_report_run
+from fundflow.sources.sinks import write_csv, write_keyed_text
 from fundflow.sources.text import read_keyed_text, read_positional
 
+#: The function in ``tables`` that makes each table.
+TABLES = {
+    "fund_ledger": "ledger",
+    "user_profiles": "profiles",
+    "ledger_lines": "lines",
+    "news_headlines": "headlines",
+    "fund_yields": "yields",
+    "stop_words": "stop_words",
+}
+
 
 def _lines(path):
     out = []
@@ -105,3 +118,30 @@ def test_stop_word_file_reader(spark, scratch):
     from fundflow.sources import read_stop_words
 
     assert sorted(r.word for r in read_stop_words(spark, f"{scratch}/stop.txt").collect()) == ["of", "the"]
+
+
+def test_single_file_reports_have_an_order(spark, data_root, scratch):
+    result = jobs.city_top_users_job(spark, f"{data_root}/odd", out_dir=scratch)
+    written = spark.read.option("header", True).csv(f"{scratch}/report").collect()
+    assert [tuple(r) for r in written] == [tuple(None if x is None else str(x) for x in r) for r in result.collect()]
+    with pytest.raises(ValueError, match="order_by"):
+        write_csv(result, f"{scratch}/other", single_file=True)
+
+
+def test_reports_from_csv_deliveries(spark, scratch):
+    """Deliveries with quotes, commas and line breaks give the reports of the same tables."""
+    tables = {name: getattr(T, short)(spark) for name, short in TABLES.items()}
+    tables["news_headlines"] = tables["news_headlines"].unionByName(
+        spark.createDataFrame([(9, 'Acme "wins", again\nand again', "2020-06-08 09:00:00-04:00", "ACM")], tables["news_headlines"].schema)
+    )
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/tables/{name}.parquet")
+        if name != "ledger_lines":
+            delivered = table.drop("loaded_at")
+            if "report_date" in delivered.columns:
+                delivered = delivered.withColumn("report_date", compact_date("report_date"))
+            write_csv(delivered, f"{scratch}/csv/{name}")
+    from_csv = csv_report_run(spark, f"{scratch}/csv", tables["ledger_lines"], f"{scratch}/a").collect()
+    from_tables = {r.report: (r.n_rows, r.total) for r in fund_report_run(spark, f"{scratch}/tables", f"{scratch}/b").collect()}
+    assert len(from_csv) == 12
+    assert {r.report: (r.n_rows, r.total) for r in from_csv} == {r.report: from_tables[r.report] for r in from_csv}

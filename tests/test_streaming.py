@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from fundflow.plans import ingest, ledger, users
+from fundflow.plans import ingest, ledger, users, versions
 from fundflow.streaming import jobs as stream_jobs
 
 
@@ -160,3 +160,48 @@ def test_city_stream_snapshots_sum_partials(spark, parts, data_root, tmp_path, m
     assert glob.glob(f"{out}/partials_snapshots/upto=*")
     profiles = spark.read.parquet(f"{data_dir}/user_profiles.parquet")
     assert _rows(got) == _rows(cities.city_daily_flow(spark.read.parquet(f"{parts}/fund_ledger"), profiles))
+
+
+@pytest.mark.parametrize("rows_first", [True, False])
+def test_corrections_stream_in_any_order_and_after_a_restart(spark, parts, data_root, tmp_path, rows_first):
+    """The newest ledger rows come before older ones, and notices before or after the rows they point to."""
+    data_dir, out = str(tmp_path / "in"), str(tmp_path / "out")
+    listed = spark.read.parquet(f"{data_root}/sf0.01/ledger_versions.parquet")
+    listed.orderBy("loaded_at").repartition(3).write.parquet(f"{tmp_path}/ledger_versions")
+    files = sorted(glob.glob(f"{parts}/fund_ledger/part-*.parquet"), reverse=True)
+    for table in ["fund_ledger", "ledger_versions"]:
+        os.makedirs(f"{data_dir}/{table}.parquet")
+
+    def run():
+        return stream_jobs.daily_flow_corrections_stream(spark, data_dir, out_dir=out, max_files_per_trigger=1)
+
+    def deliver_rows(some):
+        for file in some:
+            shutil.copy(file, f"{data_dir}/fund_ledger.parquet")
+
+    if rows_first:
+        deliver_rows(files[:4])
+        so_far = spark.read.parquet(f"{data_dir}/fund_ledger.parquet")
+        assert _rows(run()) == _rows(ledger.daily_flow(so_far))
+    _deliver(str(tmp_path), "ledger_versions", data_dir, 99)
+    run()
+    for checkpoint in ["totals", "listed"]:
+        # The last batch of both queries is done again.
+        commits = sorted(glob.glob(f"{out}/checkpoint-{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+        for file in [commits[-1], os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")] if commits else []:
+            os.remove(file)
+    deliver_rows(files)
+    expected = versions.daily_flow_latest_versions(spark.read.parquet(f"{parts}/fund_ledger"), listed)
+    assert _rows(run()) == _rows(expected) != _rows(ledger.daily_flow(spark.read.parquet(f"{parts}/fund_ledger")))
+
+
+def test_a_snapshot_that_is_still_being_written_is_not_read(spark, tmp_path):
+    from fundflow.streaming.runner import latest_versions, publish_changes, snapshots_of
+
+    path = str(tmp_path / "changes")
+    write = publish_changes(path, ["user_id"], stream_jobs.USER_ACTIVE_DAYS)
+    batch = spark.createDataFrame([(1, 5), (2, 6)], stream_jobs.USER_ACTIVE_DAYS)
+    write(batch, 0)
+    # Half of a snapshot, without the mark that it is finished.
+    batch.where("user_id = 1").write.parquet(f"{snapshots_of(path)}/upto=50")
+    assert _rows(latest_versions(spark, path, ["user_id"], stream_jobs.USER_ACTIVE_DAYS)) == [(1, 5), (2, 6)]
