@@ -24,10 +24,12 @@ from fundflow.plans import (
     cities,
     customers,
     forecast,
+    holding,
     ingest,
     ledger,
     news,
     phrases,
+    stories,
     tickers,
     users,
     versions,
@@ -243,6 +245,11 @@ def daily_fund_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.daily_fund_balance(_ledger(spark, data_dir))
 
 
+def money_holding_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """days_held, redeemed, remaining: how long purchased money stays in the fund, first in, first out."""
+    return holding.money_holding_time(_ledger(spark, data_dir))
+
+
 def daily_net_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """report_date, net_flow, cumulative_net_flow: purchases minus redemptions per date and its running total."""
     return ledger.daily_net_flow(ledger.daily_totals(_ledger(spark, data_dir)))
@@ -675,11 +682,26 @@ def ticker_mention_spikes_job(spark: SparkSession, data_dir: str, k: int = 100,
 
 def ticker_communities_job(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     """stock, community, n_stocks: groups of tickers that keep appearing under the same headlines."""
-    stories = _stored(tickers.shared_stories(_headlines(spark, data_dir)), "shared_stories")
-    return tickers.ticker_communities(stories, fresh_dir(spark, "ticker_communities"), rounds)
+    shared = _stored(tickers.shared_stories(_headlines(spark, data_dir)), "shared_stories")
+    return tickers.ticker_communities(shared, fresh_dir(spark, "ticker_communities"), rounds)
 
 
 def headline_phrases_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """rank, word1, word2, occurrences, score: word pairs that follow one another far more often than by chance."""
     pairs = phrases.word_pairs(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir))
     return phrases.headline_phrases(_stored(pairs, "word_pairs"), k)
+
+
+def news_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feed as a clean table ``news`` of stories, and a table ``rejects`` of the others with their reasons."""
+    out = _out(spark, "news_ingest", out_dir)
+    stories.cleaned_stories(_headlines(spark, data_dir)).write.parquet(f"{out}/cleaned")
+    cleaned = spark.read.parquet(f"{out}/cleaned")
+    cleaned.where("reason IS NOT NULL").write.parquet(f"{out}/rejects")
+    stories.traced_stories(cleaned.where("reason IS NULL")).write.parquet(f"{out}/news")
+    return spark.read.parquet(f"{out}/news").orderBy("headline_id")
+
+
+def missing_ticker_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """headline_id, stock: the most likely ticker of every story that was filed without one."""
+    return stories.missing_ticker_fill(_headlines(spark, data_dir))

@@ -7,7 +7,21 @@ repeated keys.  Streaming jobs must end with the same result as the batch SQL.
 import pytest
 
 from fundflow import jobs
-from fundflow.plans import balances, cities, forecast, ingest, ledger, news, phrases, tickers, users, versions, yields
+from fundflow.plans import (
+    balances,
+    cities,
+    forecast,
+    holding,
+    ingest,
+    ledger,
+    news,
+    phrases,
+    stories,
+    tickers,
+    users,
+    versions,
+    yields,
+)
 from fundflow.streaming import jobs as stream_jobs
 
 from compare import assert_matches, duck
@@ -74,6 +88,8 @@ CASES = {
     "daily_fund_balance": (jobs.daily_fund_balance_job, balances.DAILY_FUND_BALANCE_SQL),
     "user_monthly_statement": (jobs.user_monthly_statement_job, balances.USER_MONTHLY_STATEMENT_SQL),
     "daily_flow_latest_versions": (jobs.daily_flow_latest_versions_job, versions.DAILY_FLOW_LATEST_VERSIONS_SQL),
+    "money_holding_time": (jobs.money_holding_time_job, holding.MONEY_HOLDING_TIME_SQL),
+    "news_ingest": (jobs.news_ingest_job, stories.NEWS_INGEST_SQL),
     "ticker_mention_spikes": (jobs.ticker_mention_spikes_job, tickers.TICKER_MENTION_SPIKES_SQL),
     "headline_phrases": (jobs.headline_phrases_job, phrases.HEADLINE_PHRASES_SQL),
     "daily_flow_stream": (stream_jobs.daily_flow_stream, ledger.DAILY_FLOW_SQL),
