@@ -704,4 +704,4 @@ def news_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def missing_ticker_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """headline_id, stock: the most likely ticker of every story that was filed without one."""
-    return stories.missing_ticker_fill(_headlines(spark, data_dir))
+    return stories.missing_ticker_fill(_headlines_to_tokenise(spark, data_dir))

@@ -6,6 +6,8 @@ aggregation that combines map-side; the models are then fitted by MLlib on that
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -81,7 +83,7 @@ def user_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def user_segments(totals: DataFrame, k: int = 5, starts: int = 8) -> DataFrame:
+def user_segments(totals: DataFrame, k: int = 5, starts: int = 12) -> DataFrame:
     """user_id, total_purchase, total_redeem, n_dates, segment: users in ``k`` segments of similar behaviour.
 
     ``totals`` has the columns of ``user_totals`` and is read many times, so it should
@@ -107,7 +109,8 @@ def user_segments(totals: DataFrame, k: int = 5, starts: int = 8) -> DataFrame:
         segmented = points.withColumn("segment", place.cast("int")) if few else points.withColumn("segment", F.lit(1))
     else:
         vectors = VectorAssembler(inputCols=names, outputCol="point").transform(points).persist()
-        fits = [KMeans(k=k, seed=seed, featuresCol="point", maxIter=50, tol=1e-4).fit(vectors) for seed in range(starts)]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fits = list(pool.map(lambda seed: KMeans(k=k, seed=seed, featuresCol="point", maxIter=50).fit(vectors), range(starts)))
         vectors.unpersist()
         best = min(fits, key=lambda model: model.summary.trainingCost)
         segmented = best.transform(vectors).withColumn("segment", (F.col("prediction") + 1).cast("int"))

@@ -54,14 +54,13 @@ def traced_stories(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _features(stories: DataFrame) -> DataFrame:
-    """headline_id, stock, feature, place: the words and pairs of neighbouring words of each headline."""
-    words = stories.select("headline_id", "stock", F.array_remove(F.split("headline", r"[^\p{L}\p{N}]+"), "").alias("w"))
-    pairs = F.zip_with("w", F.expr("slice(w, 2, size(w))"), lambda a, b: F.concat(a, F.lit(" "), b))
-    both = F.array(F.arrays_zip(F.col("w").alias("feature")), F.arrays_zip(F.filter(pairs, lambda p: p.isNotNull()).alias("feature")))
-    return words.select("headline_id", "stock", F.explode(both).alias("f")).select("headline_id", "stock", F.posexplode("f").alias("place", "f")).select(
-        "headline_id", "stock", "f.feature", "place"
-    )
+def _features(stories: DataFrame, column: str) -> DataFrame:
+    """``column`` with every word of each headline and every pair of neighbouring words, and their places."""
+    words = stories.select(column, F.array_remove(F.split("headline", r"[^\p{L}\p{N}]+"), "").alias("words"))
+    # The last word has no neighbour and makes no pair.
+    both = F.zip_with("words", F.expr("slice(words, 2, size(words))"), lambda a, b: F.array(a, F.concat(a, F.lit(" "), b)))
+    placed = words.select(column, F.posexplode(both).alias("place", "both"))
+    return placed.select(column, "place", F.explode("both").alias("feature")).where("feature IS NOT NULL")
 
 
 def missing_ticker_fill(headlines: DataFrame, least_share: float = 0.2) -> DataFrame:
@@ -69,7 +68,7 @@ def missing_ticker_fill(headlines: DataFrame, least_share: float = 0.2) -> DataF
 
     Stories with a ticker show which words, and pairs of words, point to which ticker:
     names and ticker symbols do, common words don't.  A word votes for the tickers that
-    carry at least ``least_share`` of its stories, with the square of that share; rare
+    carry at least ``least_share`` of its occurrences, with the square of that share; rare
     words are trusted less, and words further on in a headline count less, as the story is
     filed under the first company it names.  Without any vote the most frequent ticker is
     taken.  Tickers are returned exactly as stored.
@@ -80,12 +79,12 @@ def missing_ticker_fill(headlines: DataFrame, least_share: float = 0.2) -> DataF
 
     stories = headlines.select("headline_id", "headline", "stock").dropDuplicates(["headline_id"]).where(~blank("headline"))
     filed, unfiled = stories.where(~blank("stock")), stories.where(blank("stock"))
-    counts = _features(filed).groupBy("feature", "stock").agg(F.count_distinct("headline_id").alias("n"))
+    counts = _features(filed, "stock").groupBy("feature", "stock").agg(F.count(F.lit(1)).alias("n"))
     # At most 1 / least_share tickers of a word pass, so the number of votes is bounded.
     totals = counts.groupBy("feature").agg(F.sum("n").alias("total"))
     share = F.col("n") / (F.col("total") + 1)
     pointing = counts.join(totals, "feature").withColumn("share", share).where(share >= least_share)
-    votes = _features(unfiled.drop("stock").withColumn("stock", F.lit(None).cast("string"))).drop("stock").join(pointing, "feature")
+    votes = _features(unfiled, "headline_id").join(pointing, "feature")
     scored = votes.groupBy("headline_id", "stock").agg(F.sum(F.pow("share", F.lit(2)) / (1 + F.col("place") / 4)).alias("score"))
     best = top_n_per_group(scored, ["headline_id"], [F.desc("score"), F.asc("stock")], 1)
     usual = filed.groupBy("stock").agg(F.count(F.lit(1)).alias("n")).agg(F.min(F.struct(-F.col("n"), "stock"))["stock"]).scalar()
