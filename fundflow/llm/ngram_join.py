@@ -2,7 +2,9 @@
 
 Texts are sketched with MinHash; the hashes fall into bands, and texts that
 agree in a whole band become candidates.  Candidates are gathered into groups,
-and within a group every pair is verified on the full n-gram sets.  Pairs never
+and within a group every pair is verified on the full n-gram sets.  Large groups
+are first taken apart by their rarest n-grams, of which similar texts share one,
+so that pages from one template do not stay together.  Pairs never
 become rows: a task compares a block of texts with another as a whole and
 returns one row per text, with its links counted and the text it is joined to.
 Equal texts are represented by one of them throughout.
@@ -35,6 +37,9 @@ BLOCK_WORDS = 2_000_000
 #: Bits of the table that tells texts without a candidate before they are shuffled: 4096 rows of 4 KB.
 MARK_BITS = 27
 
+#: Counters that tell rare n-grams from common ones; n-grams with the same last bits share one.
+RARITY_COUNTERS = 1 << 18
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,6 +126,57 @@ def _probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("part", part).join(F.broadcast(marks), "part").where(marked).select(*rows.columns)
 
 
+def rarest_ngrams(texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """key, gram: for each text its rarest n-grams, as many as needed for similar texts to share one.
+
+    A text of m n-grams has at least ``similarity`` * m in common with any similar one,
+    so leaving out that many but one, the most common ones, cannot lose a pair.  That
+    holds for any order that is the same for all texts, also if rarity is only estimated.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(RARITY_COUNTERS, np.int64)
+        for batch in batches:
+            for chunk in in_chunks(batch["text"]):
+                for grams in ngram_hashes(chunk, width):
+                    np.add.at(seen, (grams % np.uint64(RARITY_COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(seen)
+        yield pd.DataFrame({"counter": used, "n": seen[used]})
+
+    counts = texts.select("text").mapInPandas(counted, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(RARITY_COUNTERS, np.int64)
+    frequency[counts["counter"]] = counts["n"]
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [grams for chunk in in_chunks(batch["text"]) for grams in ngram_hashes(chunk, width)]
+            kept = []
+            for grams in sets:
+                order = np.lexsort((grams, frequency[(grams % np.uint64(RARITY_COUNTERS)).astype(np.int64)]))
+                kept.append(grams[order[: len(grams) - math.ceil(similarity * len(grams) - 1e-9) + 1]].view(np.int64))
+            yield pd.DataFrame({"key": batch["key"].to_numpy().repeat([len(own) for own in kept]), "gram": np.concatenate(kept)})
+
+    return texts.select("key", "text").mapInPandas(rarest, "key long, gram long")
+
+
+def _grouped_by_rare_ngrams(members: DataFrame, large: DataFrame, width: int, similarity: float, folder: str) -> DataFrame:
+    """``members`` with new groups in place of the ``large`` ones; texts that share no rare n-gram with another go."""
+    apart = members.join(large, "root", "left_semi")
+    rarest_ngrams(apart.select(F.col("node").alias("key"), "text"), width, similarity).write.parquet(f"{folder}/rare")
+    rare = members.sparkSession.read.parquet(f"{folder}/rare")
+    leaders = rare.groupBy("gram").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = rare.join(leaders, "gram").select(F.col("key").alias("a"), "b")
+    groups = connected_components(shared, f"{folder}/rare-groups")
+    return members.join(large, "root", "left_anti").unionByName(apart.drop("root").join(groups, "node"))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """root, blocks: the blocks that each group is compared in."""
+    sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / (6 * BLOCK_WORDS)))
+    return sizes.select("root", blocks.cast("int").alias("blocks"))
+
+
 def _links(block: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
     """For the texts of two blocks (or one, with itself) the documents linked to each, and its smallest connected text."""
     sets = [grams for chunk in in_chunks(block["text"]) for grams in ngram_hashes(chunk, width)]
@@ -220,10 +276,11 @@ def similar_texts(
     )
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"))
-    split = sizes.select(
-        "root", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / (6 * BLOCK_WORDS))).cast("int").alias("blocks")
-    )
+    large = _in_blocks(members).where("blocks > 1").select("root")
+    if not large.isEmpty():
+        _grouped_by_rare_ngrams(members, large, width, similarity, folder).write.parquet(f"{folder}/regrouped")
+        members = spark.read.parquet(f"{folder}/regrouped")
+    split = _in_blocks(members)
     placed = members.join(split, "root").withColumn("side", F.pmod(F.hash("node"), "blocks"))
     candidates = placed.select(
         "root", "side", F.col("node").alias("key"), "copies", "text", F.explode(F.expr("sequence(0, blocks - 1)")).alias("with")
