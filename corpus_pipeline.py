@@ -55,11 +55,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``taken`` words and ``repeats``, in the order of the mix.
 
     A document is to be read ``repeats`` times, and the last time only as far as ``taken`` goes.
+    These two columns replace any of the same name.
     """
     size = F.size(word_array(F.col("text")))
     queue = mixing.fair_queue(docs, F.col("source"), size, [F.col("doc_id"), F.col("text")])
     taken = queue.where("taken > 0").orderBy("finish_time")
-    return taken.select("row.*", "taken", F.ceil(F.col("taken") / F.col("size")).alias("repeats"))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("taken", "repeats")]
+    return taken.select(*own, "taken", F.ceil(F.col("taken") / F.col("size")).alias("repeats"))
 
 
 STAGES = [
