@@ -30,6 +30,8 @@ WINDOW = 10
 GRAM = 5
 #: Benchmark words per block that is sent to the tasks.
 BLOCK_WORDS = 2_000_000
+#: Matching grams that are looked at together; a text of one repeated word matches everywhere.
+MATCHES = 2_000_000
 
 
 def _fingerprints(hashes: np.ndarray) -> np.ndarray:
@@ -57,14 +59,24 @@ class _Table:
         self.items = np.concatenate([*items, np.empty(0, np.int64)])[order]
         self.places = np.concatenate([*places, np.empty(0, np.int64)])[order]
 
-    def look_up(self, hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items, and where in the corpus words each would begin, for all grams that match."""
+    def alignments(self, hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items, and where in the corpus words each would begin, for all grams that match; every pair once."""
         low = np.searchsorted(self.hashes, hashes, "left")
         n = np.searchsorted(self.hashes, hashes, "right") - low
         hit = np.flatnonzero(n)
-        n = n[hit]
-        entries = np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return self.items[entries], np.repeat(positions[hit], n) - self.places[entries]
+        shift = int(self.places.max(initial=0))
+        span = int(positions.max(initial=0)) + shift + 1
+        found, waiting = np.empty(0, np.int64), []
+        # Repetitive texts match an item at many places with few different alignments.
+        for part in np.split(hit, np.flatnonzero(np.diff(np.cumsum(n[hit]) // MATCHES)) + 1):
+            count = n[part]
+            entries = np.repeat(low[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            starts = np.repeat(positions[part], count) - self.places[entries] + shift
+            waiting.append(np.unique(self.items[entries] * span + starts))
+            if sum(map(len, waiting)) > 2 * MATCHES:
+                found, waiting = np.unique(np.concatenate([found, *waiting])), []
+        found = np.unique(np.concatenate([found, *waiting]))
+        return found // span, found % span - shift
 
 
 class BenchmarkBlock:
@@ -94,8 +106,8 @@ class BenchmarkBlock:
         for width, table in self.tables.items():
             hashes = run_hashes(words, width or GRAM)
             positions = np.arange(len(hashes)) if width else _fingerprints(hashes)
-            item_numbers, starts = table.look_up(hashes[positions], positions)
-            for number, start in set(zip(item_numbers.tolist(), starts.tolist(), strict=True)):
+            item_numbers, starts = table.alignments(hashes[positions], positions)
+            for number, start in zip(item_numbers.tolist(), starts.tolist(), strict=True):
                 item = self.items[number]
                 low, high = max(0, start), min(len(words), start + len(item))
                 equal = np.concatenate([[False], words[low:high] == item[low - start : high - start], [False]])
