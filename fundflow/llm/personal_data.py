@@ -1,13 +1,15 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Patterns with checks (octets, Luhn digits, digit counts) find what is certain.
-A character-level LSTM with a CRF, trained on windows that the patterns have
-labelled, adds what is written differently.  It reads overlapping windows; each
-character takes the tag of the window in which it lies most centrally, so the
-result does not depend on where a window ends.
-
-All four kinds contain a digit or an at sign.  The network therefore reads the
-windows around those characters, and no others.
+A character-level LSTM with a CRF adds what is written differently, such as "jane
+(at) example dot org" or a phone number without its plus sign.  It learns from what
+the patterns have found, as it is and respelt in such ways.  It reads overlapping
+windows; each character takes the tag of the window in which it lies most centrally,
+so the result does not depend on where a window ends.  What it tags is checked, and
+its ends are set, by looser patterns.
+
+All four kinds contain a digit, an at sign or the words that stand for one.  The
+network therefore reads the windows around those, and no others.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ WINDOW, STRIDE = 64, 32
 #: Characters around a digit or at sign that are read with it.
 MARGIN = 16
 #: Labelled documents and windows that the network is trained on, at most, and passes over them.
-TRAINING_DOCS, TRAINING_WINDOWS, EPOCHS = 2000, 3000, 6
+TRAINING_DOCS, TRAINING_WINDOWS, EPOCHS = 2000, 4000, 8
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -38,6 +40,19 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+#: An at sign or a dot that is written out, in brackets or between spaces.
+_AT = r"(?: ?[(\[{<] ?(?:at|@) ?[)\]}>] ?| at | ?@ ?)"
+_DOT = r"(?: ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?| dot | \. )"
+#: What each kind may look like where it is not written as usual.
+_LOOSE = (
+    re.compile(rf"[A-Za-z0-9._%+-]++{_AT}[A-Za-z0-9-]++(?:(?:{_DOT}|\.)[A-Za-z0-9-]++)+", re.IGNORECASE),
+    re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE),
+    re.compile(r"(?<![0-9])[0-9](?:[ ./_-]{0,3}[0-9]){13,18}(?![0-9])"),
+    re.compile(r"(?<![0-9])(?:00[0-9]{1,3}[ ./-])?\(?[0-9]{3}\)?[ ./-]{1,2}[0-9]{3}[ ./-][0-9]{4}(?![0-9])"),
+)
+#: Words that stand for an at sign or a dot.
+_SPELT = re.compile(r"[(\[{<] ?(?:at|dot) ?[)\]}>]| at (?=[^ ]+(?:\.[A-Za-z]| dot ))| dot ", re.IGNORECASE)
+
 
 def _luhn(digits: str) -> bool:
     total = 0
@@ -84,9 +99,11 @@ def _codes(text: str) -> np.ndarray:
     return np.where(points < 128, points, 1).astype(np.uint8)
 
 
-def _windows(codes: np.ndarray) -> np.ndarray:
-    """Numbers of the windows (at multiples of ``STRIDE``, the first one stride early) around digits and at signs."""
+def _windows(codes: np.ndarray, text: str) -> np.ndarray:
+    """Numbers of the windows (at multiples of ``STRIDE``, the first one stride early) around digits, at signs and words for them."""
     sites = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64))
+    spelt = [match.start() for match in _SPELT.finditer(text)]
+    sites = np.concatenate([sites, np.array(spelt, np.int64)])
     if not len(sites):
         return sites
     low = np.maximum(0, sites - MARGIN) // STRIDE
@@ -126,54 +143,91 @@ def _drawn(owners: np.ndarray, marked: np.ndarray) -> np.ndarray:
     return random.permutation(np.concatenate([spans, others[: TRAINING_WINDOWS - len(spans)]]))
 
 
+def _respelt(piece: str, kind: int, random: np.random.Generator) -> str:
+    """The piece as it might be written to hide it, or by other habits."""
+
+    def spelt(word: str) -> str:
+        return str(random.choice(["({})", "[{}]", " {} ", " ({}) ", " [{}] "])).format(word)
+
+    if kind == 0:
+        local, domain = piece.split("@")
+        return local + spelt("at") + domain.replace(".", spelt("dot") if random.random() < 0.7 else ".")
+    if kind == 1:
+        return piece.replace(".", str(random.choice([" . ", "[.]", "(.)", spelt("dot")])))
+    digits = _digits(piece)
+    if kind == 2:
+        return str(random.choice([".", "/", "_", " - ", "  "])).join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    area, mark = digits[-10:-7], str(random.choice(["-", ".", " ", "/"]))
+    country = f"00{digits[:-10]}{mark}" if len(digits) > 10 and random.random() < 0.4 else ""
+    return country + (f"({area}) " if random.random() < 0.3 else area + mark) + digits[-7:-4] + mark + digits[-4:]
+
+
+def respelt_text(text: str, spans: list[tuple[int, int, int]], random: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with its spans respelt, and where they are now; of overlapping ones the first."""
+    parts, moved, length, after = [], [], 0, 0
+    for start, end, kind in spans:
+        if start >= after:
+            new = _respelt(text[start:end], kind, random)
+            parts += [text[after:start], new]
+            length += start - after
+            moved.append((length, length + len(new), kind))
+            length, after = length + len(new), end
+    return "".join([*parts, text[after:]]), moved
+
+
 def train_tagger(texts: list[str]) -> Tagger:
-    """A tagger trained on windows of the texts, labelled by the patterns; all texts have an equal part in them."""
-    codes, tags = [], []
-    for text in texts:
-        own = _codes(text)
-        numbers = _windows(own)
-        codes.append(_cut(own, numbers))
-        tags.append(_cut(_span_tags(len(own), certain_spans(text)).astype(np.uint8), numbers))
+    """A tagger trained on windows of the texts, as the patterns label them and respelt; all texts have an equal part."""
+    random = np.random.default_rng(3)
+    codes, tags, owners = [], [], []
+    for owner, text in enumerate(texts):
+        spans = certain_spans(text)
+        for version, labelled in [(text, spans), respelt_text(text, spans, random)] if spans else [(text, spans)]:
+            own = _codes(version)
+            numbers = _windows(own, version)
+            codes.append(_cut(own, numbers))
+            tags.append(_cut(_span_tags(len(own), labelled).astype(np.uint8), numbers))
+            owners.append(np.full(len(numbers), owner))
     tagger = Tagger(128, 1 + 2 * len(KINDS))
     if sum(map(len, codes)):
         labels = np.concatenate(tags)
-        order = _drawn(np.repeat(np.arange(len(codes)), [len(c) for c in codes]), labels.any(axis=1))
+        order = _drawn(np.concatenate(owners), labels.any(axis=1))
         tagger.train(np.concatenate(codes)[order], labels[order], EPOCHS)
     return tagger
 
 
-def _plausible(piece: str, kind: int) -> bool:
-    digits = len(_digits(piece))
-    return (piece.count("@") == 1, 4 <= digits <= 12 and piece.count(".") == 3, 13 <= digits <= 19, 7 <= digits <= 15)[kind]
+def _fits(piece: str, kind: int) -> bool:
+    """Whether a piece that looks like its kind can be of it."""
+    digits = _digits(piece)
+    if kind == 1:
+        return all(int(part) <= 255 for part in re.findall("[0-9]+", piece))
+    return kind != 2 or _luhn(digits)
 
 
 def _added(text: str, tags: np.ndarray, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of the network's tags that touch no certain one and could be of their kind."""
+    """What the network tags, apart from certain spans, where it looks like its kind; the look sets the ends."""
     kinds = (tags + 1) // 2
-    edge = np.flatnonzero(np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (tags[1:] % 2 == 1), [True]]))
+    edge = np.flatnonzero(np.concatenate([[True], kinds[1:] != kinds[:-1], [True]]))
     taken = np.zeros(len(tags) + 1, bool)
     for start, end, _ in certain:
         taken[start:end] = True
     spans = []
     for start, end in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
-        if kinds[start] and not taken[start:end].any():
-            kind = int(kinds[start]) - 1
-            piece = text[start:end]
-            start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
-            while start and text[start].isdigit() and text[start - 1].isdigit() and not taken[start - 1]:
-                start -= 1
-            while end < len(text) and text[end - 1].isdigit() and text[end].isdigit() and not taken[end]:
-                end += 1
-            if _plausible(text[start:end], kind):
-                taken[start:end] = True
-                spans.append((start, end, kind))
+        if not kinds[start] or taken[start:end].any():
+            continue
+        kind = int(kinds[start]) - 1
+        for match in _LOOSE[kind].finditer(text, max(0, start - WINDOW), min(len(text), end + WINDOW)):
+            a, b = match.span()
+            if min(b, end) - max(a, start) > (b - a) / 2 and not taken[a:b].any() and _fits(match[0], kind):
+                taken[a:b] = True
+                spans.append((a, b, kind))
+                break
     return spans
 
 
 def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]]:
     """For each text the certain spans and those that the tagger adds."""
     codes = [_codes(text) for text in texts]
-    numbers = [_windows(own) for own in codes]
+    numbers = [_windows(own, text) for own, text in zip(codes, texts, strict=True)]
     cut = np.concatenate([*map(_cut, codes, numbers), np.empty((0, WINDOW), np.uint8)])
     decoded = np.concatenate([*(tagger.decode(cut[i : i + 2048]) for i in range(0, len(cut), 2048)), np.empty((0, WINDOW), np.int8)])
     found, first = [], 0
