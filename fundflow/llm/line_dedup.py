@@ -24,6 +24,8 @@ from fundflow.llm.words import SPACE, word_array
 
 #: Words from which on a repeated run of lines is deleted.
 MIN_WORDS = 50
+#: Names that more than one in this many repeated blocks share are broadcast; there are fewer of them than this.
+COMMON_SHARE = 1000
 
 
 def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -32,10 +34,21 @@ def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def _named(blocks: DataFrame, key: list[str]) -> DataFrame:
-    """``name``, the first position, for the blocks whose key occurs more than once."""
-    first = blocks.groupBy(*key).agg(F.min("at").alias("name"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return blocks.join(first, key).drop(*key)
+def _named(blocks: DataFrame, key: list[str], folder: str, step: str) -> DataFrame:
+    """``name``, the first position, for the blocks whose key occurs more than once.
+
+    Blocks with a common name get it from a broadcast and are then dealt by their
+    own position, so that no task receives all copies of a very common line.
+    """
+    first = blocks.groupBy(*key).agg(F.min("at").alias("name"), F.count("*").alias("n")).where("n > 1")
+    first = _written(first, folder, f"names-{step}")
+    common = F.col("n") * COMMON_SHARE > (first.agg(F.sum("n")).first()[0] or 0)
+    broadcast = F.broadcast(first.where(common).select(*key, F.col("name").alias("common_name")))
+    spread = F.when(F.col("common_name").isNull(), F.lit(0)).otherwise(F.xxhash64("at"))
+    dealt = blocks.join(broadcast, key, "left").withColumn("spread", spread)
+    others = first.where(~common).select(*key, "name", F.lit(0).cast("long").alias("spread"))
+    named = dealt.join(others, [*key, "spread"], "left").withColumn("name", F.coalesce("common_name", "name"))
+    return named.where("name IS NOT NULL").drop(*key, "common_name", "spread")
 
 
 def _lines(id_: Column, text: Column, docs: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     numbered = _written(numbered.withColumn("at", F.struct("id", "doc", "n")), folder, "lines")
 
     # Names of single lines; neighbouring repeated lines form stretches within which blocks can grow.
-    single = _named(numbered.select("at", "line_no", "words", "line"), ["line"])
+    single = _named(numbered.select("at", "line_no", "words", "line"), ["line"], folder, "0")
     order = Window.partitionBy("at.doc").orderBy("at.n")
     single = single.withColumn("stretch", F.col("at.n") - F.row_number().over(order))
     stretch = Window.partitionBy("at.doc", "stretch").orderBy("at.n")
@@ -98,7 +111,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         half = 1 << (level - 1)
         later = Window.partitionBy("at.doc", "stretch").orderBy("at.n").rangeBetween(half, half)
         pairs = blocks.withColumn("second", F.first("name").over(later)).where("second IS NOT NULL")
-        blocks = _written(_named(pairs.withColumnRenamed("name", "first"), ["first", "second"]), folder, f"blocks-{level}")
+        pairs = _written(pairs.withColumnRenamed("name", "first"), folder, f"pairs-{level}")
+        blocks = _written(_named(pairs, ["first", "second"], folder, str(level)), folder, f"blocks-{level}")
         levels.append(blocks.select(F.lit(level).alias("level"), "at", "name"))
     names = levels[0]
     for more in levels[1:]:
@@ -113,7 +127,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .join(last, ["level", "doc", "second_n"])
         .select(F.struct("id", "doc", "n").alias("at"), "m", F.col("m").alias("length"), "first", "second")
     )
-    later_copies = _named(known, ["length", "first", "second"]).where("name != at")
+    known = _written(known, folder, "known")
+    later_copies = _named(known, ["length", "first", "second"], folder, "runs").where("name != at")
     covered = later_copies.select(
         F.col("at.doc").alias("doc"), F.explode(F.expr("sequence(at.n, at.n + m - 1)")).alias("n")
     ).distinct()
