@@ -487,8 +487,10 @@ def yield_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.yield_rejects(_yields(spark, data_dir))
 
 
-def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    weekday_flow = yields.weekday_avg_flow(ledger.daily_totals(_ledger(spark, data_dir)))
+def _profile(spark: SparkSession, data_dir: str, daily_csv: str | None = None) -> DataFrame:
+    """The paired weekday profile, its flows taken from the daily-totals CSV at ``daily_csv`` if there is one."""
+    daily = read_daily_totals_csv(spark, daily_csv) if daily_csv else ledger.daily_totals(_ledger(spark, data_dir))
+    weekday_flow = yields.weekday_avg_flow(daily)
     return yields.weekday_yield_flow_profile(yields.weekday_avg_yield(_yields(spark, data_dir)), weekday_flow)
 
 
@@ -497,12 +499,15 @@ def weekday_yield_flow_profile_job(spark: SparkSession, data_dir: str) -> DataFr
     return _profile(spark, data_dir)
 
 
-def yield_flow_correlation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def yield_flow_correlation_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, daily_csv: str | None = None
+) -> DataFrame:
     """yield_metric, flow_metric, n, pearson_r: weekday yield means against weekday flow means.
 
-    With ``out_dir`` they are also written there, as CSV with a header.
+    With ``out_dir`` they are also written there, as CSV with a header.  ``daily_csv``
+    names an existing daily-totals CSV; without it the totals are summed from the ledger.
     """
-    result = yields.yield_flow_correlation(_profile(spark, data_dir))
+    result = yields.yield_flow_correlation(_profile(spark, data_dir, daily_csv))
     if out_dir is None:
         return result
     order = ["yield_metric", "flow_metric"]

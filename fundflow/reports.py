@@ -38,6 +38,7 @@ INPUTS: dict[str, tuple[str, str, str]] = {
     "daily_flow_alt_outflow": ("ledger_ingest", "ledger_lines", "ingested"),
     "weekday_avg_flow_from_lines": ("ledger_ingest", "ledger_lines", "ingested"),
     "weekday_avg_flow": ("daily_flow", "daily_flow", "daily_csv"),
+    "yield_flow_correlation": ("daily_flow", "daily_flow", "daily_csv"),
     "flow_forecast": ("daily_flow", "daily_flow", "daily_csv"),
 }
 

@@ -7,7 +7,7 @@ import pytest
 import tables as T
 from fundflow import jobs
 from fundflow.functions.dates import compact_date
-from fundflow.reports import csv_report_run, fund_report_run
+from fundflow.reports import INPUTS, csv_report_run, fund_report_run
 from fundflow.sources.sinks import write_csv, write_keyed_text
 from fundflow.sources.text import read_keyed_text, read_positional
 
@@ -145,3 +145,28 @@ def test_reports_from_csv_deliveries(spark, scratch):
     from_tables = {r.report: (r.n_rows, r.total) for r in fund_report_run(spark, f"{scratch}/tables", f"{scratch}/b").collect()}
     assert len(from_csv) == 12
     assert {r.report: (r.n_rows, r.total) for r in from_csv} == {r.report: from_tables[r.report] for r in from_csv}
+
+
+def test_correlation_report_reuses_the_written_daily_totals(spark, scratch):
+    """A run sums the ledger's days once: with the totals at hand the report needs no ledger."""
+    days = [(f"201408{d:02d}", d) for d in range(1, 15)]
+    yields = spark.createDataFrame(days, "day string, n int").selectExpr(
+        "to_date(day, 'yyyyMMdd') AS report_date", "n / 10D AS daily_yield", "n * n / 10D AS yield_7d"
+    )
+    # Amounts may be missing, and a day may have several rows.
+    rows = [(d % 3, day, None if d == 5 else 10 * d, d % 4) for day, d in days + days[:3]]
+    ledger = spark.createDataFrame(rows, "user_id long, day string, total_purchase_amt long, total_redeem_amt long").selectExpr(
+        "user_id", "to_date(day, 'yyyyMMdd') AS report_date", "total_purchase_amt", "total_redeem_amt",
+        *[f"0L AS {c}" for c in ["balance", "aux3_amt", "direct_purchase_amt", "aux6_amt", "aux7_amt", "alt_outflow_amt"]],
+        "TIMESTAMP_NTZ '2014-09-01 00:00:00' AS loaded_at",
+    )
+    yields.write.parquet(f"{scratch}/all/fund_yields.parquet")
+    ledger.write.parquet(f"{scratch}/all/fund_ledger.parquet")
+    yields.write.parquet(f"{scratch}/yields-only/fund_yields.parquet")
+    jobs.daily_flow_job(spark, f"{scratch}/all", f"{scratch}/totals")
+    summed = jobs.yield_flow_correlation_job(spark, f"{scratch}/all", f"{scratch}/a").collect()
+    reused = jobs.yield_flow_correlation_job(
+        spark, f"{scratch}/yields-only", f"{scratch}/b", daily_csv=f"{scratch}/totals/daily_flow"
+    ).collect()
+    assert len(summed) == 4 and reused == summed
+    assert INPUTS["yield_flow_correlation"] == ("daily_flow", "daily_flow", "daily_csv")
