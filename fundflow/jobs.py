word_headline_frequency: shuffle only the words of repeated ids

Symptom: To count each headline once per word, every word of every headline was shuffled together with its id.
Evidence: Over 1,313,133 headlines, 8,010,530 pairs of word and id (101 MB) went through the shuffle, though only 13,133 ids stand on more than one row.
Fix: The ids on several rows are found first, from the id column alone, and stored. Words of all other headlines are counted where they are read; only words of repeated ids are shuffled with their id. The list of repeated ids is broadcast up to one million ids; a longer one is joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 287 s, shuffle 1.04 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 1778 -> 991 s, shuffle 3.45 -> 0.59 GB, spill 2.68 -> 0.00 GB, read 1.23 -> 1.44 GB, longest task 56 -> 35 s, peak JVM execution memory of a task 1174 -> 570 MB; with hot keys, at 1 GB of input CPU 345 -> 237 s, shuffle 1.04 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 738 -> 134 MB.

@@ -667,7 +667,9 @@ def ticker_top_words_job(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 def word_headline_frequency_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """rank, word, n_headlines, occurrences: words found in the most distinct headlines."""
-    return news.word_headline_frequency(_headlines_to_tokenise(spark, data_dir), _stop_words(spark, data_dir), k)
+    repeated = _stored(news.repeated_ids(_headlines(spark, data_dir)), "repeated_ids")
+    headlines = _headlines_to_tokenise(spark, data_dir)
+    return news.word_headline_frequency(headlines, _stop_words(spark, data_dir), k, repeated)
 
 
 def duplicate_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:

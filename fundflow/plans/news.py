@@ -59,14 +59,27 @@ def ticker_mention_rank(headlines: DataFrame) -> DataFrame:
 
 
 def word_rows(
-    headlines: DataFrame, stop_words: DataFrame, fields: list[str], keep: list[str] | None = None
+    headlines: DataFrame,
+    stop_words: DataFrame,
+    fields: list[str],
+    keep: list[str] | None = None,
+    mark_first: bool = False,
 ) -> DataFrame:
-    """One row per kept token: the ``keep`` columns plus ``field`` and ``word``."""
+    """One row per kept token: the ``keep`` columns plus ``field`` and ``word``.
+
+    With ``mark_first``, ``is_first`` is true on one of the rows that a word has in a field.
+    """
     keep = keep or []
     per_field = [F.struct(F.lit(f).alias("field"), candidate_words(f).alias("tokens")) for f in fields]
-    tokens = headlines.select(*keep, F.explode(F.array(*per_field)).alias("_f")).select(
-        *keep, "_f.field", F.explode("_f.tokens").alias("word")
-    )
+    texts = headlines.select(*keep, F.explode(F.array(*per_field)).alias("_f"))
+    if mark_first:
+        # In sorted tokens a word is new where it differs from the one before it.
+        texts = texts.select(*keep, "_f.field", F.sort_array("_f.tokens").alias("_sorted"))
+        tokens = texts.select("*", F.posexplode("_sorted").alias("_pos", "word")).select(
+            *keep, "field", "word", (~F.get("_sorted", F.col("_pos") - 1).eqNullSafe(F.col("word"))).alias("is_first")
+        )
+    else:
+        tokens = texts.select(*keep, "_f.field", F.explode("_f.tokens").alias("word"))
     stops = stop_set(stop_words)
     if stops is not None:
         return tokens.filter(~F.col("word").isin(stops))
@@ -157,12 +170,30 @@ def ticker_top_words(headlines: DataFrame, stop_words: DataFrame, k: int = 5) ->
     return top.select("stock", "rank", "word", "occurrences").orderBy("stock", "rank")
 
 
-def word_headline_frequency(headlines: DataFrame, stop_words: DataFrame, k: int = 100) -> DataFrame:
-    """Words in the most distinct headlines (by id), with total occurrences."""
-    counts = (
-        word_rows(headlines, stop_words, ["headline"], keep=["headline_id"])
-        .groupBy("word")
-        .agg(F.countDistinct("headline_id").alias("n_headlines"), F.count(F.lit(1)).alias("occurrences"))
+def repeated_ids(headlines: DataFrame) -> DataFrame:
+    """headline_id: the ids that stand on several rows, unordered."""
+    rows_per_id = headlines.groupBy("headline_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows_per_id.filter(F.col("n_rows") > 1).select("headline_id")
+
+
+def word_headline_frequency(
+    headlines: DataFrame, stop_words: DataFrame, k: int = 100, repeated: DataFrame | None = None
+) -> DataFrame:
+    """Words in the most distinct headlines (by id), with total occurrences.
+
+    Most ids stand on one row, whose words are counted where they are read.  Only the
+    words of ids on several rows are shuffled with their id, to count each id once.
+    ``repeated`` holds the ``repeated_ids`` if they have been found before.
+    """
+    if repeated is None:
+        repeated = repeated_ids(headlines)
+    repeated = repeated.select("headline_id", F.col("headline_id").alias("repeated_id"))
+    marked = headlines.join(broadcast_if_small(repeated), "headline_id", "left")
+    words = word_rows(marked, stop_words, ["headline"], keep=["headline_id", "repeated_id"], mark_first=True)
+    on_one_row = F.col("headline_id").isNotNull() & F.col("repeated_id").isNull()
+    counts = words.groupBy("word").agg(
+        (F.count_if(on_one_row & F.col("is_first")) + F.countDistinct("repeated_id")).alias("n_headlines"),
+        F.count(F.lit(1)).alias("occurrences"),
     )
     top = top_k(counts, [F.desc("n_headlines"), F.desc("occurrences"), F.asc("word")], k)
     return top.select("rank", "word", "n_headlines", "occurrences").orderBy("rank")

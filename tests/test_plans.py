@@ -1,5 +1,7 @@
 """Physical plans: pushed filters, pruned columns, partial aggregation, no Python on hot paths."""
 
+import re
+
 import pytest
 
 from fundflow.plans import cities, ledger, news, users
@@ -48,6 +50,13 @@ def test_top_words_use_a_bounded_top_k(spark, data):
     assert "TakeOrderedAndProject" in plan(df)
 
 
+def test_headline_frequency_shuffles_words_with_repeated_ids_only(spark, data):
+    df = news.word_headline_frequency(read_table(spark, data, "news_headlines"), read_table(spark, data, "stop_words"))
+    p = plan(df)
+    assert re.search(r"hashpartitioning\(word#\d+, repeated_id#", p)
+    assert not re.search(r"hashpartitioning\(word#\d+, headline_id#", p)
+
+
 def test_day_filter_reaches_the_scan_for_city_balances(spark, data):
     df = cities.city_avg_balance(read_table(spark, data, "fund_ledger"), read_table(spark, data, "user_profiles"))
     assert "EqualTo(report_date,2014-03-01)" in plan(df)
