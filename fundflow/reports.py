@@ -61,6 +61,7 @@ def fund_report_run(
     out_dir: str | None = None,
     reports: list[str] | None = None,
     concurrency: int = 4,
+    only_named: bool = False,
 ) -> DataFrame:
     """Run every report job (or the named ones) and return a manifest of what was written.
 
@@ -69,18 +70,22 @@ def fund_report_run(
     start when what they read is written, so the export lines are parsed once
     and the daily totals summed once.  The manifest has one row per report: its
     name, its output folder, the number of result rows and the total of its
-    main column.
+    main column.  Reports that only ran because a named one reads them have a row
+    too, unless ``only_named`` is set; then their results are not read to total them.
     """
     out = out_dir or fresh_dir(spark, "fund_report_run")
     wanted = set(reports or REPORTS)
     unknown = wanted - set(REPORTS)
     if unknown:
         raise ValueError(f"no such reports: {', '.join(sorted(unknown))}")
+    named = set(wanted)
     wanted |= {INPUTS[name][0] for name in wanted if name in INPUTS}
 
-    def run(name: str, **inputs: str) -> tuple[str, str, int, float | None]:
+    def run(name: str, **inputs: str) -> tuple[str, str, int, float | None] | None:
         job, measure = REPORTS[name]
         result = job(spark, data_dir, out_dir=f"{out}/{name}", **inputs)
+        if only_named and name not in named:
+            return None
         n_rows, total = result.agg(F.count("*"), F.sum(measure).cast("double")).first()
         return name, f"{out}/{name}", n_rows, total
 
@@ -91,7 +96,7 @@ def fund_report_run(
                 futures[source].result()
                 futures[name] = pool.submit(run, name, **{argument: f"{out}/{source}/{folder}"})
         rows = [futures[name].result() for name in REPORTS if name in wanted]
-    return spark.createDataFrame(rows, MANIFEST)
+    return spark.createDataFrame([row for row in rows if row is not None], MANIFEST)
 
 
 def csv_report_run(
@@ -115,5 +120,5 @@ def csv_report_run(
     }
     for name, table in tables.items():
         table.write.parquet(f"{out}/tables/{name}.parquet")
-    manifest = fund_report_run(spark, f"{out}/tables", f"{out}/reports", CSV_RUN, concurrency)
-    return manifest.where(F.col("report").isin(CSV_RUN)).select("report", "n_rows", "total")
+    manifest = fund_report_run(spark, f"{out}/tables", f"{out}/reports", CSV_RUN, concurrency, only_named=True)
+    return manifest.select("report", "n_rows", "total")

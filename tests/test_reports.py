@@ -170,3 +170,13 @@ def test_correlation_report_reuses_the_written_daily_totals(spark, scratch):
     ).collect()
     assert len(summed) == 4 and reused == summed
     assert INPUTS["yield_flow_correlation"] == ("daily_flow", "daily_flow", "daily_csv")
+
+
+def test_a_run_totals_only_the_named_reports(spark, data_root, scratch):
+    data, named = f"{data_root}/sf0.001", ["daily_flow_alt_outflow"]
+    every = fund_report_run(spark, data, f"{scratch}/a", named).drop("path").collect()
+    only = fund_report_run(spark, data, f"{scratch}/b", named, only_named=True).drop("path").collect()
+    assert [r.report for r in every] == ["ledger_ingest", "daily_flow_alt_outflow"]
+    assert only == every[1:]
+    # The report that the named one reads is still written.
+    assert glob.glob(f"{scratch}/b/ledger_ingest/ledger_lines/kind=accepted/*.parquet")
